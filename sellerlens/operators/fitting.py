@@ -1,0 +1,429 @@
+"""Per-series numerical routines run inside ``applyInPandas`` tasks: least squares,
+ADF statistic with the MacKinnon p-value, ARMA by Hannan-Rissanen, exponential
+smoothing fitted with a small Nelder-Mead search.
+
+These are deterministic estimators chosen to run without SciPy; they follow the
+textbook definitions (Box and Jenkins 1970; Hannan and Rissanen 1982; MacKinnon
+1994; Hyndman et al. 2008) and are not claimed to match any library's fits to
+the last digit.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+Z95 = 1.959964
+
+# MacKinnon (1994) response-surface coefficients for the ADF test with a constant
+# and one series: statistic bounds, the switch point, and the small-p and large-p
+# polynomial coefficients (lowest order first) of the normal-quantile fit.
+ADF_C_TAU_MAX = 2.74
+ADF_C_TAU_MIN = -18.83
+ADF_C_TAU_STAR = -1.61
+ADF_C_SMALLP = (2.1659, 1.4412, 0.038269)
+ADF_C_LARGEP = (1.7339, 0.93202, -0.12745, -0.010368)
+
+
+def norm_cdf(x: float) -> float:
+    return 0.5 * (1.0 + math.erf(x / math.sqrt(2.0)))
+
+
+def mackinnon_p(stat: float) -> float:
+    """Approximate p-value of an ADF statistic, constant-only regression, one series."""
+    if stat > ADF_C_TAU_MAX:
+        return 1.0
+    if stat < ADF_C_TAU_MIN:
+        return 0.0
+    coef = ADF_C_SMALLP if stat <= ADF_C_TAU_STAR else ADF_C_LARGEP
+    return norm_cdf(sum(c * stat**i for i, c in enumerate(coef)))
+
+
+def ols(X: np.ndarray, y: np.ndarray):
+    """Least squares: coefficients, residual sum of squares and coefficient std errors."""
+    beta, *_ = np.linalg.lstsq(X, y, rcond=None)
+    resid = y - X @ beta
+    rss = float(resid @ resid)
+    dof = max(len(y) - X.shape[1], 1)
+    try:
+        cov = np.linalg.inv(X.T @ X) * (rss / dof)
+        se = np.sqrt(np.maximum(np.diag(cov), 0.0))
+    except np.linalg.LinAlgError:
+        se = np.full(X.shape[1], np.nan)
+    return beta, rss, se
+
+
+def adf(y: np.ndarray):
+    """Augmented Dickey-Fuller test with a constant; lag chosen by AIC up to
+    ``ceil(12 (n/100)^(1/4))``. Returns (statistic, p_value, used_lag, n_obs) or None."""
+    y = np.asarray(y, dtype=float)
+    n = len(y)
+    if n < 6 or np.all(y == y[0]):
+        return None
+    maxlag = min(int(math.ceil(12.0 * (n / 100.0) ** 0.25)), (n - 4) // 2)
+    if maxlag < 0:
+        return None
+    dy = np.diff(y)
+
+    def design(p: int, start: int):
+        rows = range(start, n - 1)
+        X = np.array([[1.0, y[j], *[dy[j - i] for i in range(1, p + 1)]] for j in rows])
+        return X, dy[start:]
+
+    best_p, best_aic = 0, math.inf
+    for p in range(maxlag + 1):
+        X, target = design(p, maxlag)
+        _, rss, _ = ols(X, target)
+        m = len(target)
+        aic = m * math.log(max(rss, 1e-300) / m) + 2 * X.shape[1]
+        if aic < best_aic - 1e-12:
+            best_p, best_aic = p, aic
+    X, target = design(best_p, best_p)
+    beta, _, se = ols(X, target)
+    if not np.isfinite(se[1]) or se[1] == 0:
+        return None
+    stat = float(beta[1] / se[1])
+    return stat, mackinnon_p(stat), best_p, len(target)
+
+
+# --- ARMA ---------------------------------------------------------------------------
+
+
+def _lagmat(x: np.ndarray, lags: int, start: int) -> np.ndarray:
+    return np.column_stack([x[start - i: len(x) - i] for i in range(1, lags + 1)]) if lags else np.empty((len(x) - start, 0))
+
+
+def arma_fit(x: np.ndarray, p: int, q: int, constant: bool = True):
+    """ARMA(p, q) by Hannan-Rissanen: a long autoregression estimates the innovations,
+    then one least-squares regression on lagged values and lagged innovations.
+    Returns a dict with mean, phi, theta, residuals, sigma2, aic, bic; None if unusable."""
+    x = np.asarray(x, dtype=float)
+    n = len(x)
+    mu = float(x.mean()) if constant else 0.0
+    z = x - mu
+    if n < max(p, q) + 10:
+        return None
+    if q > 0:
+        m = max(p + q + 1, min(int(round(math.log(n) ** 2)), n // 4))
+        if n - m < p + q + 5:
+            return None
+        b, _, _ = ols(_lagmat(z, m, m), z[m:])
+        e = np.zeros(n)
+        e[m:] = z[m:] - _lagmat(z, m, m) @ b
+        start = m + q
+    else:
+        e = np.zeros(n)
+        start = p
+    k = max(p, q)
+    start = max(start, k)
+    X = np.column_stack([_lagmat(z, p, start), _lagmat(e, q, start)]) if p + q else np.empty((n - start, 0))
+    if p + q:
+        coef, _, _ = ols(X, z[start:])
+    else:
+        coef = np.empty(0)
+    phi, theta = coef[:p], coef[p:]
+    resid = np.zeros(n)
+    for t in range(n):
+        ar = sum(phi[i] * z[t - 1 - i] for i in range(p) if t - 1 - i >= 0)
+        ma = sum(theta[j] * resid[t - 1 - j] for j in range(q) if t - 1 - j >= 0)
+        resid[t] = z[t] - ar - ma
+        if not math.isfinite(resid[t]) or abs(resid[t]) > 1e12:
+            return None
+    used = resid[k:]
+    sigma2 = float(np.mean(used**2)) if len(used) else math.nan
+    if not sigma2 > 0:
+        return None
+    nobs = len(used)
+    loglik = -0.5 * nobs * (math.log(2 * math.pi * sigma2) + 1.0)
+    npar = p + q + (1 if constant else 0) + 1
+    return {
+        "mean": mu, "phi": phi, "theta": theta, "resid": resid, "sigma2": sigma2, "nobs": nobs,
+        "aic": -2 * loglik + 2 * npar, "bic": -2 * loglik + npar * math.log(nobs), "z": z,
+    }
+
+
+def arma_forecast(fit: dict, h: int) -> np.ndarray:
+    z, e = list(fit["z"]), list(fit["resid"])
+    phi, theta = fit["phi"], fit["theta"]
+    out = []
+    for _ in range(h):
+        ar = sum(phi[i] * z[-1 - i] for i in range(len(phi)))
+        ma = sum(theta[j] * e[-1 - j] for j in range(len(theta)))
+        v = ar + ma
+        z.append(v)
+        e.append(0.0)
+        out.append(v + fit["mean"])
+    return np.array(out)
+
+
+def arima_fit(y: np.ndarray, p: int, d: int, q: int):
+    """ARIMA(p, d, q): ARMA on the d-th difference, with a constant when d < 2."""
+    x = np.asarray(y, dtype=float)
+    for _ in range(d):
+        x = np.diff(x)
+    fit = arma_fit(x, p, q, constant=d < 2)
+    if fit is not None:
+        fit.update({"order": (p, d, q), "y": np.asarray(y, dtype=float)})
+    return fit
+
+
+def arima_forecast(fit: dict, h: int) -> np.ndarray:
+    f = arma_forecast(fit, h)
+    d = fit["order"][1]
+    y = fit["y"]
+    for level in range(d, 0, -1):
+        base = y.copy()
+        for _ in range(level - 1):
+            base = np.diff(base)
+        f = base[-1] + np.cumsum(f)
+    return f
+
+
+def choose_d(y: np.ndarray, max_d: int = 2, alpha: float = 0.05) -> int:
+    """Differences needed until the ADF test rejects a unit root, at most ``max_d``."""
+    x = np.asarray(y, dtype=float)
+    for d in range(max_d + 1):
+        r = adf(x)
+        if r is None or r[1] < alpha or d == max_d:
+            return d
+        x = np.diff(x)
+    return max_d
+
+
+def auto_arima(y: np.ndarray, max_p: int = 3, max_q: int = 3):
+    """Stepwise order search by AIC (Hyndman and Khandakar 2008, non-seasonal): d by
+    ADF tests, start from four orders, then move p and q by one while AIC improves.
+    Failed fits are skipped. Returns (best fit, number of orders tried)."""
+    d = choose_d(y)
+    tried: dict[tuple[int, int], dict | None] = {}
+
+    def get(p: int, q: int):
+        if (p, q) not in tried:
+            tried[(p, q)] = arima_fit(y, p, d, q)
+        return tried[(p, q)]
+
+    start = [(2, 2), (0, 0), (1, 0), (0, 1)]
+    cands = [(get(p, q), (p, q)) for p, q in start if p <= max_p and q <= max_q]
+    cands = [c for c in cands if c[0] is not None]
+    if not cands:
+        return None, len(tried)
+    best, (bp, bq) = min(cands, key=lambda c: (c[0]["aic"], c[1]))
+    improved = True
+    while improved:
+        improved = False
+        for dp, dq in [(-1, 0), (1, 0), (0, -1), (0, 1), (-1, -1), (1, 1), (-1, 1), (1, -1)]:
+            p, q = bp + dp, bq + dq
+            if 0 <= p <= max_p and 0 <= q <= max_q:
+                f = get(p, q)
+                if f is not None and f["aic"] < best["aic"] - 1e-9:
+                    best, bp, bq, improved = f, p, q, True
+    return best, len(tried)
+
+
+# --- exponential smoothing ----------------------------------------------------------
+
+
+def nelder_mead(f, x0, step: float = 0.6, iters: int = 400, tol: float = 1e-10):
+    """Minimise ``f`` from ``x0`` with the Nelder-Mead simplex; a capped, deterministic search."""
+    x0 = np.asarray(x0, dtype=float)
+    k = len(x0)
+    pts = [x0] + [x0 + step * np.eye(k)[i] for i in range(k)]
+    vals = [f(p) for p in pts]
+    for _ in range(iters):
+        order = np.argsort(vals)
+        pts = [pts[i] for i in order]
+        vals = [vals[i] for i in order]
+        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol):
+            break
+        c = np.mean(pts[:-1], axis=0)
+        xr = c + (c - pts[-1])
+        fr = f(xr)
+        if fr < vals[0]:
+            xe = c + 2 * (c - pts[-1])
+            fe = f(xe)
+            pts[-1], vals[-1] = (xe, fe) if fe < fr else (xr, fr)
+        elif fr < vals[-2]:
+            pts[-1], vals[-1] = xr, fr
+        else:
+            xc = c + 0.5 * (pts[-1] - c)
+            fc = f(xc)
+            if fc < vals[-1]:
+                pts[-1], vals[-1] = xc, fc
+            else:
+                pts = [pts[0] + 0.5 * (p - pts[0]) for p in pts]
+                vals = [f(p) for p in pts]
+    i = int(np.argmin(vals))
+    return pts[i], vals[i]
+
+
+def _unit(v: float, lo: float = 1e-4, hi: float = 0.9999) -> float:
+    return lo + (hi - lo) / (1.0 + math.exp(-v))
+
+
+def ets_aaa_filter(y: np.ndarray, alpha: float, beta: float, gamma: float, m: int):
+    """Additive-error, additive-trend, additive-season recursion from heuristic starting
+    states; returns one-step errors and the final states."""
+    level = float(np.mean(y[:m]))
+    trend = float((np.mean(y[m:2 * m]) - np.mean(y[:m])) / m)
+    season = list(y[:m] - level)
+    errs = np.empty(len(y))
+    for t, v in enumerate(y):
+        s = season[t]
+        yhat = level + trend + s
+        e = v - yhat
+        errs[t] = e
+        level = level + trend + alpha * e
+        trend = trend + beta * e
+        season.append(s + gamma * e)
+    return errs, level, trend, season[-m:]
+
+
+def fit_ets_aaa(y: np.ndarray, m: int):
+    """ETS(A,A,A) / additive Holt-Winters with weights fitted by least squares."""
+    y = np.asarray(y, dtype=float)
+    if len(y) < 2 * m + 2:
+        return None
+
+    def params(v):
+        a = _unit(v[0])
+        b = a * _unit(v[1])
+        g = (1 - a) * _unit(v[2])
+        return a, b, g
+
+    def sse(v):
+        e, *_ = ets_aaa_filter(y, *params(v), m)
+        r = float(e @ e)
+        return r if math.isfinite(r) else 1e300
+
+    v, best = nelder_mead(sse, [0.0, -2.0, -2.0])
+    a, b, g = params(v)
+    e, level, trend, season = ets_aaa_filter(y, a, b, g, m)
+    n = len(y)
+    sigma2 = float(e @ e) / n
+    npar = 3 + 2 + m
+    loglik = -0.5 * n * (math.log(2 * math.pi * max(sigma2, 1e-300)) + 1)
+    return {"alpha": a, "beta": b, "gamma": g, "level": level, "trend": trend, "season": season, "m": m,
+            "resid": e, "sigma2": sigma2, "nobs": n, "aic": -2 * loglik + 2 * npar,
+            "bic": -2 * loglik + npar * math.log(n)}
+
+
+def forecast_ets_aaa(fit: dict, h: int):
+    """Mean forecast and 95% bounds: the error weights of ETS(A,A,A) are
+    ``c_j = alpha + beta j + gamma [j mod m == 0]``."""
+    m = fit["m"]
+    steps = np.arange(1, h + 1)
+    mean = np.array([fit["level"] + k * fit["trend"] + fit["season"][(k - 1) % m] for k in steps])
+    c = np.array([fit["alpha"] + fit["beta"] * j + (fit["gamma"] if j % m == 0 else 0.0) for j in range(1, h)])
+    var = fit["sigma2"] * (1 + np.concatenate([[0.0], np.cumsum(c**2)]))
+    half = Z95 * np.sqrt(var)
+    return mean, mean - half, mean + half
+
+
+ETS_FORMS = [("A", "N", False), ("A", "A", False), ("A", "A", True), ("M", "N", False), ("M", "A", False),
+             ("M", "A", True)]
+
+
+def _ets_filter(y, error, trend, damped, alpha, beta, phi):
+    level = float(y[0])
+    slope = float(np.mean(np.diff(y[: min(len(y), 10)]))) if trend == "A" else 0.0
+    phi = phi if damped else 1.0
+    e_sum, log_sum = 0.0, 0.0
+    errs = np.empty(len(y))
+    for t, v in enumerate(y):
+        yhat = level + phi * slope
+        if error == "A":
+            e = v - yhat
+            level = yhat + alpha * e
+            slope = phi * slope + beta * e
+        else:
+            if yhat <= 0:
+                return None
+            e = (v - yhat) / yhat
+            level = yhat * (1 + alpha * e)
+            slope = phi * slope + beta * yhat * e
+            log_sum += math.log(abs(yhat))
+        errs[t] = e
+        e_sum += e * e
+    return errs, e_sum, log_sum, level, slope, phi
+
+
+def fit_ets(y: np.ndarray, error: str, trend: str, damped: bool):
+    """One non-seasonal ETS form with weights fitted by its likelihood."""
+    y = np.asarray(y, dtype=float)
+    n = len(y)
+    if n < 10 or (error == "M" and np.any(y <= 0)):
+        return None
+
+    def params(v):
+        a = _unit(v[0])
+        b = a * _unit(v[1]) if trend == "A" else 0.0
+        ph = 0.8 + 0.18 * _unit(v[2]) if damped else 1.0
+        return a, b, ph
+
+    def crit(v):
+        r = _ets_filter(y, error, trend, damped, *params(v))
+        if r is None or not r[1] > 0:
+            return 1e300
+        return n * math.log(r[1]) + 2 * r[2]
+
+    v, lstar = nelder_mead(crit, [0.0, -2.0, 0.0])
+    if lstar >= 1e299:
+        return None
+    a, b, ph = params(v)
+    errs, e_sum, log_sum, level, slope, phi = _ets_filter(y, error, trend, damped, a, b, ph)
+    k = 1 + (1 if trend == "A" else 0) + (1 if damped else 0) + (2 if trend == "A" else 1) + 1
+    name = f"ETS({error},{trend}{'d' if damped else ''},N)"
+    return {"name": name, "alpha": a, "beta": b, "phi": phi, "level": level, "slope": slope, "trend": trend,
+            "resid": errs, "nobs": n, "bic": lstar + k * math.log(n), "aic": lstar + 2 * k}
+
+
+def forecast_ets(fit: dict, h: int) -> np.ndarray:
+    phi = fit["phi"]
+    damp = np.cumsum([phi**k for k in range(1, h + 1)])
+    return fit["level"] + damp * (fit["slope"] if fit["trend"] == "A" else 0.0)
+
+
+def auto_ets(y: np.ndarray):
+    """The non-seasonal ETS form with the least BIC, or None."""
+    fits = [f for f in (fit_ets(y, *form) for form in ETS_FORMS) if f is not None]
+    return min(fits, key=lambda f: f["bic"]) if fits else None
+
+
+def residual_stats(resid: np.ndarray, lags: int = 10) -> dict:
+    """Mean, std, skewness, excess kurtosis and the Ljung-Box Q of the residuals."""
+    r = np.asarray(resid, dtype=float)
+    n = len(r)
+    mu = float(r.mean())
+    c = r - mu
+    var = float(c @ c) / n
+    sd = math.sqrt(var)
+    skew = float(np.mean(c**3)) / sd**3 if sd > 0 else math.nan
+    kurt = float(np.mean(c**4)) / var**2 - 3.0 if var > 0 else math.nan
+    q = 0.0
+    if var > 0:
+        for k in range(1, min(lags, n - 1) + 1):
+            rk = float(c[k:] @ c[:-k]) / (n * var)
+            q += rk * rk / (n - k)
+        q *= n * (n + 2)
+    return {"resid_mean": mu, "resid_std": sd, "resid_skew": skew, "resid_kurt": kurt,
+            "ljung_box_q": q if var > 0 else math.nan, "ljung_box_lags": min(lags, n - 1)}
+
+
+def durbin_levinson(r: np.ndarray) -> np.ndarray:
+    """Partial autocorrelations from autocorrelations r_0..r_K (r_0 = 1)."""
+    K = len(r) - 1
+    out = np.empty(K + 1)
+    out[0] = 1.0
+    phi_prev = np.empty(0)
+    for k in range(1, K + 1):
+        num = r[k] - sum(phi_prev[j] * r[k - 1 - j] for j in range(k - 1))
+        den = 1.0 - sum(phi_prev[j] * r[j + 1] for j in range(k - 1))
+        pkk = num / den if den != 0 else math.nan
+        phi_new = np.empty(k)
+        for j in range(k - 1):
+            phi_new[j] = phi_prev[j] - pkk * phi_prev[k - 2 - j]
+        phi_new[k - 1] = pkk
+        phi_prev = phi_new
+        out[k] = pkk
+    return out

@@ -46,35 +46,55 @@ def latest_snapshot(snapshots: DataFrame, excluded_warehouse: str = EXCLUDED_WAR
     )
 
 
-def _last_run_partials(snapshots: DataFrame, excluded_warehouse: str, transit_weight: float) -> DataFrame:
-    """Pre-aggregate snapshots to (nm_id, day, minute, subject, org id, warehouse) before
-    the shuffle, then keep the minutes of the day's last run.
+def snapshot_partials(snapshots: DataFrame, transit_weight: float = TRANSIT_WEIGHT) -> DataFrame:
+    """Pre-aggregate snapshot rows to (nm_id, day, minute, subject, org id, warehouse).
 
-    The run test depends only on the minute-truncated timestamp, so partial sums per
-    minute give the same totals as filtering raw rows, while shipping one row per
-    minute and warehouse instead of one per barcode.
+    The last-run test depends only on the minute-truncated timestamp, so sums per
+    minute give the same totals as filtering raw rows while shipping one row per
+    minute and warehouse instead of one per barcode. Partials of different inputs
+    (for example stream batches) can be unioned and summed again.
     """
     eff = F.col("quantity") + F.col("in_way_from_client") + F.lit(transit_weight) * F.col("in_way_to_client")
-    pre = (
+    return (
         snapshots.select(
             "nm_id", "subject", "organization_id", "warehouse_name", "created_at", *_QTY,
             F.to_date("created_at").alias("day"), F.date_trunc("minute", "created_at").alias("minute"),
             eff.alias("eff"),
         )
-        .groupBy("nm_id", "day", "minute", "subject", "organization_id", "warehouse_name")
+        .groupBy(*PARTIAL_KEYS)
         .agg(
             F.max("created_at").alias("latest_in_minute"),
             *[F.sum(c).alias(c) for c in _QTY],
             F.sum("eff").alias("effective_stock"),
         )
     )
+
+
+PARTIAL_KEYS = ["nm_id", "day", "minute", "subject", "organization_id", "warehouse_name"]
+
+
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Combine partials with equal keys (sums of sums, max of maxima)."""
+    return partials.groupBy(*PARTIAL_KEYS).agg(
+        F.max("latest_in_minute").alias("latest_in_minute"),
+        *[F.sum(c).alias(c) for c in _QTY],
+        F.sum("effective_stock").alias("effective_stock"),
+    )
+
+
+def daily_from_partials(partials: DataFrame, excluded_warehouse: str = EXCLUDED_WAREHOUSE) -> DataFrame:
+    """Daily stock rows from minute partials: keep the minutes of each (nm_id, day)'s
+    last run, drop the excluded warehouse, label organisations and sum."""
     w = Window.partitionBy("nm_id", "day")
-    latest = F.max("latest_in_minute").over(w)
-    return (
-        pre.withColumn("_latest", latest)
+    kept = (
+        partials.withColumn("_latest", F.max("latest_in_minute").over(w))
         .filter(_same_run(F.col("minute"), F.col("_latest")))
         .filter(~F.col("warehouse_name").eqNullSafe(F.lit(excluded_warehouse)))
-        .drop("_latest", "latest_in_minute", "minute")
+    )
+    return (
+        kept.withColumn("organization", org_label("organization_id"))
+        .groupBy("day", "nm_id", "subject", "organization", "warehouse_name")
+        .agg(*[F.sum(c).alias(c) for c in _QTY], F.sum("effective_stock").alias("effective_stock"))
     )
 
 
@@ -87,15 +107,10 @@ def wb_stock_daily(
     rows of the day's last collection run.
 
     ``effective_stock`` adds on-hand, returning and ``transit_weight`` of outbound units.
-    Hash partitioning on (nm_id, day) from the run window already clusters the final
-    group, so the last aggregate needs no second shuffle.
+    Pre-aggregation runs map-side before the only wide shuffle; hash partitioning on
+    (nm_id, day) from the run window then already clusters the final group.
     """
-    parts = _last_run_partials(snapshots, excluded_warehouse, transit_weight)
-    return (
-        parts.withColumn("organization", org_label("organization_id"))
-        .groupBy("day", "nm_id", "subject", "organization", "warehouse_name")
-        .agg(*[F.sum(c).alias(c) for c in _QTY], F.sum("effective_stock").alias("effective_stock"))
-    )
+    return daily_from_partials(snapshot_partials(snapshots, transit_weight), excluded_warehouse)
 
 
 def observed_stock(stock_daily: DataFrame) -> DataFrame:

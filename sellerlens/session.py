@@ -3,6 +3,8 @@ checkpoint folder that jobs use to cut lineage or keep streaming state."""
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -28,15 +30,15 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs never invent a machine-local folder: on a cluster this setting names
-    storage every executor can reach. Callers that run without one (tests)
-    must set it first with :func:`ensure_checkpoint_dir`.
+    On a cluster this setting names storage every executor can reach, and a job
+    fails rather than invent a machine-local folder. Only a local-mode session
+    without the setting gets a fresh temporary folder of its own.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext._jsc.sc().conf().get(CHECKPOINT_CONF, "")
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, "")
     if not root:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a shared folder for checkpoints")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a shared folder for checkpoints")
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="sellerlens-ckpt-"))
     return root.rstrip("/")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sellerlens.functions.distributions import chi2_upper_p
 from sellerlens.operators import fitting as fit
+from sellerlens.session import ship_package
 
 Z95 = fit.Z95
 
@@ -64,6 +65,7 @@ def pacf(acf_rows: DataFrame, n_rows: DataFrame) -> DataFrame:
         band = np.where(np.isnan(vals), np.nan, band)
         return pd.DataFrame({"series": pdf["series"], "lag": pdf["lag"].astype("int32"), "pacf": vals, "band": band})
 
+    ship_package(rows.sparkSession)
     return rows.groupBy("series").applyInPandas(one, "series string, lag int, pacf double, band double")
 
 
@@ -83,6 +85,7 @@ def adf_test(series: DataFrame) -> DataFrame:
         return pd.DataFrame({"series": [s], "statistic": [r[0]], "p_value": [r[1]], "used_lag": [r[2]],
                              "n_obs": [r[3]]})
 
+    ship_package(series.sparkSession)
     return series.select("series", "ds", "y").groupBy("series").applyInPandas(
         one, "series string, statistic double, p_value double, used_lag int, n_obs bigint"
     )
@@ -121,6 +124,7 @@ def fixed_arima_forecasts(split: DataFrame, order=(0, 0, 12)) -> DataFrame:
             return _forecast_frame(s, name, test, None, "not fitted")
         return _forecast_frame(s, name, test, fit.arima_forecast(f, len(test)))
 
+    ship_package(split.sparkSession)
     return split.select("series", "ds", "y", "role").groupBy("series").applyInPandas(one, FORECAST_SCHEMA)
 
 
@@ -138,6 +142,7 @@ def auto_arima_orders(split: DataFrame) -> DataFrame:
         return pd.DataFrame({"series": [s], "p": [p], "d": [d], "q": [q], "aic": [best["aic"]],
                              "orders_tried": [tried], "status": ["ok"]})
 
+    ship_package(split.sparkSession)
     return split.select("series", "ds", "y", "role").groupBy("series").applyInPandas(
         one, "series string, p int, d int, q int, aic double, orders_tried int, status string"
     )
@@ -158,6 +163,7 @@ def smoothing_forecasts(split: DataFrame, kind: str, period: int = 24) -> DataFr
         return _forecast_frame(s, f["name"] if f else "auto_ets", test,
                                fit.forecast_ets(f, len(test)) if f else None, "ok" if f else "not fitted")
 
+    ship_package(split.sparkSession)
     return split.select("series", "ds", "y", "role").groupBy("series").applyInPandas(one, FORECAST_SCHEMA)
 
 
@@ -180,6 +186,7 @@ def interval_forecasts(split: DataFrame, period: int = 24) -> DataFrame:
                              "ds": test["ds"].to_numpy(), "yhat": mean, "lower": lo, "upper": hi,
                              "status": [status] * h})
 
+    ship_package(split.sparkSession)
     return split.select("series", "ds", "y", "role").groupBy("series").applyInPandas(
         one, "series string, step int, ds date, yhat double, lower double, upper double, status string"
     )
@@ -226,5 +233,6 @@ def model_summaries(split: DataFrame, period: int = 24) -> DataFrame:
                          "status": "not fitted"})
         return pd.DataFrame(rows)
 
+    ship_package(split.sparkSession)
     res = split.select("series", "ds", "y", "role").groupBy("series").applyInPandas(one, SUMMARY_SCHEMA)
     return res.withColumn("ljung_box_p", chi2_upper_p(F.col("ljung_box_q"), F.col("ljung_box_lags").cast("double")))

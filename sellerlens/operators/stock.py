@@ -159,6 +159,48 @@ def interpolate_daily(
     )
 
 
+def stock_segments(observed: DataFrame, key: str, value: str = "stock") -> DataFrame:
+    """Each observed day with the next observed day and value of its key: the
+    pieces of the gap-filled series (linear up to the next observation, flat after
+    the last one)."""
+    w = Window.partitionBy(key).orderBy("day")
+    return (
+        observed.select(key, "day", F.col(value).cast("double").alias("v"))
+        .withColumn("next_day", F.lead("day").over(w))
+        .withColumn("next_v", F.lead("v").over(w))
+    )
+
+
+def closing_and_average(observed: DataFrame, key: str, period: Period,
+                        start: dt.date = STOCK_CALENDAR_START) -> DataFrame:
+    """Closing stock on the period's last day and mean daily stock over every
+    calendar day of the period, per key, equal to aggregating the gap-filled
+    calendar of :func:`interpolate_daily` with ``through = date_to``.
+
+    Each piece is summed in closed form over its overlap with the period (a linear
+    piece over k days sums to ``k * (v + slope * mean offset)``), so the dense
+    key-by-day calendar is never built. Days before a key's first observation and
+    before ``start`` count as 0.
+    """
+    seg = stock_segments(observed, key)
+    day, nxt = F.col("day"), F.col("next_day")
+    slope = F.when(nxt.isNotNull(), (F.col("next_v") - F.col("v")) / F.datediff(nxt, day).cast("double")).otherwise(
+        F.lit(0.0)
+    )
+    lo = F.greatest(day, F.lit(period.date_from), F.lit(start))
+    hi_ = F.least(F.coalesce(F.date_sub(nxt, 1), F.lit(period.date_to)), F.lit(period.date_to))
+    k = F.datediff(hi_, lo) + 1
+    mean_offset = (F.datediff(lo, day) + F.datediff(hi_, day)).cast("double") / 2.0
+    piece_sum = F.when(k > 0, k.cast("double") * (F.col("v") + slope * mean_offset)).otherwise(F.lit(0.0))
+    to = F.lit(period.date_to)
+    covers = (day <= to) & (nxt.isNull() | (nxt > to)) & (to >= F.lit(start))
+    closing_piece = F.when(covers, F.col("v") + slope * F.datediff(to, day).cast("double"))
+    return seg.groupBy(key).agg(
+        F.coalesce(F.sum(closing_piece), F.lit(0.0)).alias("closing_stock"),
+        (F.sum(piece_sum) / F.lit(float(period.n_days))).alias("average_stock"),
+    )
+
+
 def wb_stock_interpolated(stock_daily: DataFrame, through: dt.date) -> DataFrame:
     """Per-product daily WB stock on the full calendar, gaps filled linearly."""
     return interpolate_daily(observed_stock(stock_daily), "nm_id", through)

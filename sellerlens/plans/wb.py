@@ -36,14 +36,19 @@ def wb_stock_interpolated(spark: SparkSession, data_dir: str, through=CURRENT.da
     return stock.wb_stock_interpolated(daily, through)
 
 
+def _stock_summary(t: Tables, period: Period) -> DataFrame:
+    daily = stock.wb_stock_daily(t.wb_stock_snapshots)
+    return stock.closing_and_average(stock.observed_stock(daily), "nm_id", period)
+
+
 def wb_closing_stock(spark: SparkSession, data_dir: str, period: Period = CURRENT) -> DataFrame:
-    """WB stock per product on the last day of the period."""
-    return stock.closing_stock(wb_stock_interpolated(spark, data_dir, period.date_to), "nm_id", period.date_to)
+    """WB stock per product on the last day of the period (gap-filled series)."""
+    return _stock_summary(Tables(spark, data_dir), period).select("nm_id", "closing_stock")
 
 
 def wb_average_stock(spark: SparkSession, data_dir: str, period: Period = CURRENT) -> DataFrame:
     """Mean daily WB stock per product over every calendar day of the period."""
-    return stock.average_stock_calendar(wb_stock_interpolated(spark, data_dir, period.date_to), "nm_id", period)
+    return _stock_summary(Tables(spark, data_dir), period).select("nm_id", "average_stock")
 
 
 # --- fees -------------------------------------------------------------------------------
@@ -67,8 +72,9 @@ def wb_fee_week_lookup(spark: SparkSession, data_dir: str, period: Period = CURR
 
 def _fee_allocation(t: Tables, period: Period) -> DataFrame:
     daily = stock.wb_stock_daily(t.wb_stock_snapshots)
-    products = stock.observed_stock(daily).select("nm_id").distinct()
-    return allocation.fee_allocation(_observed_by_org(daily), products, t.weekly_fees, period)
+    by_org = _observed_by_org(daily)
+    products = by_org.select("nm_id").distinct()
+    return allocation.fee_allocation(by_org, products, t.weekly_fees, period)
 
 
 def wb_fee_allocation(spark: SparkSession, data_dir: str, period: Period = CURRENT) -> DataFrame:
@@ -231,9 +237,13 @@ def _product_sides(t: Tables, period: Period) -> DataFrame:
     shuffle per join.
     """
     daily = stock.wb_stock_daily(t.wb_stock_snapshots)
-    products = stock.observed_stock(daily).select("nm_id").distinct()
-    fees = allocation.fee_allocation(_observed_by_org(daily), products, t.weekly_fees, period)
-    interp = stock.wb_stock_interpolated(daily, period.date_to)
+    by_org = _observed_by_org(daily)
+    # Closing and average stock in one aggregate, one row per observed product, which
+    # is also the product list the fee allocation reports on.
+    stock_summary = stock.closing_and_average(
+        by_org.groupBy("nm_id", "day").agg(F.sum("stock").alias("stock")), "nm_id", period
+    )
+    fees = allocation.fee_allocation(by_org, stock_summary.select("nm_id"), t.weekly_fees, period)
     ads = marketing.wb_ad_spend(_ad_daily(t, period.date_from), period)
     ext = marketing.wb_external_spend(marketing.parse_sheet_dates(t.marketing_spend), period)
 
@@ -248,8 +258,8 @@ def _product_sides(t: Tables, period: Period) -> DataFrame:
         side(fees, "nm_id", {"transit": "transit", "intake_allocated": "intake", "storage": "storage"}, True),
         side(ads, "nm_id", {"internal_ads": "internal_ads"}, True),
         side(ext, "sku", {"external_total": "external_total"}, False),
-        side(stock.closing_stock(interp, "nm_id", period.date_to), "nm_id", {"closing_stock": "closing_stock"}, True),
-        side(stock.average_stock_calendar(interp, "nm_id", period), "nm_id", {"average_stock": "average_stock"}, False),
+        side(stock_summary, "nm_id", {"closing_stock": "closing_stock"}, True),
+        side(stock_summary, "nm_id", {"average_stock": "average_stock"}, False),
     ]
     u = parts[0]
     for p in parts[1:]:

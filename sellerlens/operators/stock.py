@@ -32,17 +32,19 @@ def latest_snapshot(snapshots: DataFrame, excluded_warehouse: str = EXCLUDED_WAR
     For every (nm_id, day) the latest ``created_at`` over all its rows sets the run;
     rows in the same hour and under five minute boundaries before it are kept. The
     excluded warehouse is dropped only afterwards, so it still sets the run time.
-    The window is keyed by product *and* day, so one very popular product is spread
-    over as many groups as it has days.
+
+    The latest time comes from a partial aggregate joined back on (nm_id, day)
+    rather than a window over raw rows: AQE broadcasts the small side when it is
+    small, and splits a hot (nm_id, day) partition with its skew-join handling when
+    one product dominates, which a window could not do.
     """
-    day = F.to_date("created_at")
-    w = Window.partitionBy("nm_id", "day")
+    rows = snapshots.withColumn("day", F.to_date("created_at"))
+    latest = rows.groupBy("nm_id", "day").agg(F.max("created_at").alias("_latest"))
     return (
-        snapshots.withColumn("day", day)
-        .withColumn("_latest", F.max("created_at").over(w))
+        rows.join(latest, ["nm_id", "day"])
         .filter(_same_run(F.col("created_at"), F.col("_latest")))
         .filter(~F.col("warehouse_name").eqNullSafe(F.lit(excluded_warehouse)))
-        .drop("_latest")
+        .select(*snapshots.columns, "day")
     )
 
 

@@ -227,7 +227,7 @@ _SIDE_COLUMNS = ["transit", "intake_allocated", "storage", "internal_ads", "exte
                  "average_stock"]
 
 
-def _product_sides(t: Tables, period: Period) -> DataFrame:
+def _product_sides(t: Tables, period: Period, daily: DataFrame | None = None) -> DataFrame:
     """Every per-product input of the report merged into one row per sku.
 
     Each input has one row per product, so a chain of outer joins on sku equals one
@@ -236,7 +236,7 @@ def _product_sides(t: Tables, period: Period) -> DataFrame:
     attach (the left-joined ones). One shuffle of small per-product rows replaces a
     shuffle per join.
     """
-    daily = stock.wb_stock_daily(t.wb_stock_snapshots)
+    daily = daily if daily is not None else stock.wb_stock_daily(t.wb_stock_snapshots)
     by_org = _observed_by_org(daily)
     # Closing and average stock in one aggregate, one row per observed product, which
     # is also the product list the fee allocation reports on.
@@ -272,17 +272,17 @@ def z(c) -> F.Column:
     return F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(0.0))
 
 
-def wb_report_rows(t: Tables, period: Period) -> DataFrame:
+def wb_report_rows(t: Tables, period: Period, daily: DataFrame | None = None) -> DataFrame:
     """The WB report for a period, one row per finance row and catalogue match.
 
     Starts from the finance roll-up; products known only from fees, ads or stock
     join in with empty finance; products with only external spend are lost. The
     organisation is the finance label, else the catalogue's. Unassigned penalties
     are spread by revenue share over these joined rows, then the unassigned sku 0
-    is dropped.
+    is dropped. ``daily`` may pass an already materialised daily stock table.
     """
     fin = finance.finance_rollup(t.wb_finance, period).withColumn("_fin", F.lit(True))
-    sides = _product_sides(t, period)
+    sides = _product_sides(t, period, daily)
     # One outer join; rows of attach-only products without finance rows are dropped.
     j = fin.join(sides, "sku", "full").filter(F.coalesce("_fin", F.lit(False)) | F.coalesce("_core", F.lit(False)))
     j = j.drop("_fin", "_core")

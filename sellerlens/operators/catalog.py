@@ -26,3 +26,31 @@ def catalog_per_product(catalog: DataFrame) -> DataFrame:
     return catalog.groupBy("nm_id").agg(F.min(F.struct("subcategory", "subject")).alias("c")).select(
         "nm_id", F.col("c.subject").alias("subject"), F.col("c.subcategory").alias("subcategory")
     )
+
+
+def supplier_articles(market_articles: DataFrame, supplier_products: DataFrame, counterparties: DataFrame,
+                      marketplaces: DataFrame) -> DataFrame:
+    """Distinct (supplier, marketplace article, marketplace) for products that have a
+    supplier article.
+
+    ``market_articles`` (product_id, marketplace_id, marketplace_article),
+    ``supplier_products`` (product_id, counterparty_id, supplier_article),
+    ``counterparties`` and ``marketplaces`` (id, name). Keeping only rows with a
+    supplier article turns the outer join of articles and supplier products into a
+    right join; names are looked up with left joins. The article is returned as text
+    without surrounding white space.
+    """
+    sp = supplier_products.filter(F.col("supplier_article").isNotNull())
+    j = market_articles.join(sp, "product_id", "right")
+    cp = counterparties.select(F.col("id").alias("counterparty_id"), F.col("name").alias("supplier_name"))
+    mk = marketplaces.select(F.col("id").alias("marketplace_id"), F.col("name").alias("marketplace"))
+    return (
+        j.join(cp, "counterparty_id", "left")
+        .join(mk, "marketplace_id", "left")
+        .select(
+            "supplier_name",
+            F.regexp_replace(F.col("marketplace_article").cast("string"), r"(?U)^\s+|\s+$", "").alias("sku"),
+            "marketplace",
+        )
+        .distinct()
+    )

@@ -19,6 +19,10 @@ from sellerlens.functions.distributions import chi2_upper_p, student_t_two_sided
 from sellerlens.functions.rules import ISSUED_STATUSES
 from sellerlens.sources.schemas import RULES
 
+# Ranks compare statistics rounded to this many decimals, so values equal up to
+# floating-point summation noise tie and fall back to the name order.
+RANK_DIGITS = 12
+
 OUTCOME_METRICS = ["main_debt", "ext_score", "is_issued", "fpd_30", "surplus_60", "ltv_60", "dpd_20_75"]
 
 
@@ -248,7 +252,8 @@ def screen_rules(counts: DataFrame, min_n: dict[str, int], alpha: float = 0.05)
                                      F.col("h").alias("statistic"), "p_value")
     tests = welch.unionByName(kw)
     j = eligible.join(tests, ["population", "rule"])
-    w = Window.partitionBy("population").orderBy(F.col("p_value").asc_nulls_last(), rule_number(F.col("rule")))
+    w = Window.partitionBy("population").orderBy(F.round("p_value", RANK_DIGITS).asc_nulls_last(),
+                                                 rule_number(F.col("rule")))
     return j.select(
         "population", "rule", F.col("num_categories").cast("int").alias("num_categories"), "test", "statistic",
         "p_value", F.coalesce(F.col("p_value") < alpha, F.lit(False)).alias("significant"),
@@ -286,7 +291,7 @@ def information_value(woe: DataFrame, strong_above: float = 0.2) -> DataFrame:
     iv = woe.groupBy("rule").agg(
         F.when(F.count("iv_part") > 0, F.sum("iv_part")).alias("iv")
     )
-    w = Window.orderBy(F.col("iv").desc_nulls_last(), rule_number(F.col("rule")))
+    w = Window.orderBy(F.round("iv", RANK_DIGITS).desc_nulls_last(), rule_number(F.col("rule")))
     return iv.select(
         "rule", "iv", F.coalesce(F.col("iv") > strong_above, F.lit(False)).alias("strong"),
         F.row_number().over(w).alias("rank"),
@@ -322,6 +327,7 @@ def target_correlations(base: DataFrame, features: Sequence[str], rank_target: s
     r1, _ = pearson(F.col("v"), F.col(rank_target).cast("double"))
     r2, _ = pearson(F.col("v"), F.col(other_target).cast("double"))
     corr = long.groupBy("feature").agg(r2.alias(f"corr_{other_target}"), r1.alias(f"corr_{rank_target}"))
-    top = corr.orderBy(F.col(f"corr_{rank_target}").desc_nulls_last(), F.col("feature")).limit(k)
-    w = Window.orderBy(F.col(f"corr_{rank_target}").desc_nulls_last(), F.col("feature"))
+    key = F.round(f"corr_{rank_target}", RANK_DIGITS).desc_nulls_last()
+    top = corr.orderBy(key, F.col("feature")).limit(k)
+    w = Window.orderBy(key, F.col("feature"))
     return top.withColumn("rank", F.row_number().over(w))

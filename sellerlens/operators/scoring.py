@@ -162,12 +162,33 @@ def unpivot_rules(df: DataFrame, ids: Sequence[str], rules: Sequence[str] = RULE
     return df.select(*ids, *rules).unpivot(list(ids), list(rules), "rule", "value")
 
 
-def rule_target_counts(base: DataFrame, target: str, populations: Sequence[str]) -> DataFrame:
-    """Rows per (population, rule, value, target), non-NULL values only; target may be
-    NULL. The only wide step: a partial aggregate right after the unpivot."""
-    pop = with_populations(base.select(*RULES, "loan_serial_number", target), populations)
-    long = unpivot_rules(pop, ["population", target]).filter(F.col("value").isNotNull())
-    return long.groupBy("population", "rule", "value", F.col(target).alias("y")).agg(F.count(F.lit(1)).alias("c"))
+def rule_target_counts(base: DataFrame, target: str, populations: Sequence[str],
+                       rules: Sequence[str] = RULES) -> DataFrame:
+    """Rows per (population, rule, value, target), non-NULL values only; the target
+    may be NULL.
+
+    The only wide step. Each application is unpivoted once with ``posexplode`` over
+    an array of its rule values and counted per loan segment (first or repeat) with
+    map-side partial aggregation; populations are then sums of segments ('all' is
+    both), computed on the small count table rather than by repeating rows.
+    """
+    segment = F.when(F.coalesce(first_loan(), F.lit(False)), F.lit("first")).otherwise(F.lit("repeat"))
+    long = base.select(
+        segment.alias("segment"), F.col(target).alias("y"),
+        F.posexplode(F.array(*[F.col(r).cast("int") for r in rules])).alias("pos", "value"),
+    ).filter(F.col("value").isNotNull())
+    seg_counts = long.groupBy("segment", "pos", "value", "y").agg(F.count(F.lit(1)).alias("c"))
+    member = []
+    for p in populations:
+        cond = {"all": F.lit(True), "first": F.col("segment") == "first", "repeat": F.col("segment") == "repeat"}[p]
+        member.append(F.when(cond, F.lit(p)))
+    names = F.array(*[F.lit(r) for r in rules])
+    return (
+        seg_counts.withColumn("population", F.explode(F.array_compact(F.array(*member))))
+        .groupBy("population", "pos", "value", "y")
+        .agg(F.sum("c").alias("c"))
+        .select("population", F.element_at(names, F.col("pos") + 1).alias("rule"), "value", "y", "c")
+    )
 
 
 def welch_tests(counts: DataFrame) -> DataFrame:

@@ -42,6 +42,12 @@ class Period:
         c = F.col(day) if isinstance(day, str) else day
         return c.between(self.lo(), self.hi())
 
+    def within(self, start: Column | str, end: Column | str) -> Column:
+        """True for intervals that lie wholly inside the period."""
+        s = F.col(start) if isinstance(start, str) else start
+        e = F.col(end) if isinstance(end, str) else end
+        return (s >= self.lo()) & (e <= self.hi())
+
     @property
     def label(self) -> str:
         return f"{self.date_from.isoformat()}_{self.date_to.isoformat()}"

@@ -76,7 +76,7 @@ def _summary_of(spark: SparkSession, out_dir: str, period: Period) -> DataFrame:
 def publish_reports(spark: SparkSession, data_dir: str, out_dir: str, current: Period = CURRENT,
                     past: Period = PAST, run_date: dt.date | None = None) -> DataFrame:
     """One run: current channel reports and checks, both periods' summaries and the
-    comparison of the two, all from the same inputs. Returns the comparison."""
+    comparison of the two, all from the same inputs. Returns the written comparison."""
     t = Tables(spark, data_dir)
     daily = shared_daily_stock(spark, t)
     publish_period(spark, t, out_dir, current, daily, run_date, channel_reports=True)
@@ -85,4 +85,7 @@ def publish_reports(spark: SparkSession, data_dir: str, out_dir: str, current: P
     pst = _summary_of(spark, out_dir, past)
     comparison = compare_periods(cur, pst).withColumn("past_period", F.lit(past.label))
     write_partitions(stamp_period(comparison, current, run_date), f"{out_dir}/period_comparison", ["period"])
-    return comparison
+    # Return the written partition, not the plan: the summary partitions it was built
+    # from may be replaced by a later run.
+    written = spark.read.parquet(f"{out_dir}/period_comparison")
+    return written.filter(F.col("period") == current.label)

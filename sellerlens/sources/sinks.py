@@ -1,4 +1,4 @@
-"""Table sinks: period partitions replaced in place, key-deduplicated appends, CSV."""
+"""Table sinks: period partitions replaced in place, whole-table overwrites, CSV."""
 
 from __future__ import annotations
 
@@ -44,31 +44,13 @@ def write_report(df: DataFrame, path: str, period: Period, channel_column: bool
     write_partitions(stamp_period(df, period, run_date), path, parts)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[str]) -> DataFrame:
-    """Append rows whose keys are not yet in the table at ``path`` and return them.
-
-    The new rows are found with an anti join against the landed keys and written
-    before they are returned, so the result reads back the written files, not a
-    plan that would now exclude itself.
-    """
-    if _exists(spark, path):
-        landed = spark.read.parquet(path).select(*keys)
-        new = df.join(landed, keys, "left_anti")
-    else:
-        new = df
-    batch_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    new.withColumn("_landed_batch", F.lit(batch_id)).write.mode("append").partitionBy("_landed_batch").parquet(path)
-    schema = new.schema.add("_landed_batch", "string")
-    written = spark.read.schema(schema).parquet(path)
-    return written.filter(F.col("_landed_batch") == batch_id).drop("_landed_batch")
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """Headered CSV export."""
     df.write.mode("overwrite").option("header", True).csv(path)

@@ -115,14 +115,18 @@ def duplicates(report: DataFrame, channel: str, article: str, columns: list[str]
     """Second and later rows of each article in a channel report, with occurrence.
 
     Rows of an article are ordered by organisation, then sku as text, then every other
-    column, NULLs last; the window is keyed by article, whose groups are small.
+    column, NULLs last. Articles are counted first with a partial aggregate and only
+    articles that occur more than once reach the window, so unique articles (the
+    usual case) never go through the sort.
     """
     sku = F.col("sku").cast("string") if "sku" in columns else F.lit("")
     rest = [c for c in columns if c not in (article, "organization", "sku", "channel")]
     order = [F.col("organization").asc_nulls_last(), sku.asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in rest]]
     w = Window.partitionBy(article).orderBy(*order)
+    repeated = report.groupBy(article).count().filter(F.col("count") > 1).select(F.col(article).alias("_a"))
+    candidates = report.join(repeated, report[article].eqNullSafe(repeated["_a"]), "left_semi")
     return (
-        report.withColumn("occurrence", F.row_number().over(w))
+        candidates.withColumn("occurrence", F.row_number().over(w))
         .filter(F.col("occurrence") > 1)
         .select(F.lit(channel).alias("channel"), F.col(article).alias("article"), "organization",
                 sku.alias("sku"), "occurrence")

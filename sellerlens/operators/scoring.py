@@ -342,9 +342,10 @@ def target_correlations(base: DataFrame, features: Sequence[str], rank_target: s
                         k: int = 15) -> DataFrame:
     """Features ranked by their signed correlation with ``rank_target`` (NULL last, ties
     by name), the first ``k`` kept, with the correlation with ``other_target`` beside."""
+    names = F.array(*[F.lit(f) for f in features])
     long = base.select(
-        rank_target, other_target, *[F.col(f).cast("double").alias(f) for f in features]
-    ).unpivot([rank_target, other_target], list(features), "feature", "v")
+        rank_target, other_target, F.posexplode(F.array(*[F.col(f).cast("double") for f in features])).alias("_p", "v")
+    ).withColumn("feature", F.element_at(names, F.col("_p") + 1)).drop("_p")
     r1, _ = pearson(F.col("v"), F.col(rank_target).cast("double"))
     r2, _ = pearson(F.col("v"), F.col(other_target).cast("double"))
     corr = long.groupBy("feature").agg(r2.alias(f"corr_{other_target}"), r1.alias(f"corr_{rank_target}"))

@@ -133,8 +133,8 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order search, then the fixed-order ARIMA forecast of the hold-out with its errors.
 
-    As in the analysis this follows, the fixed order (0,0,12) is used for the forecast
-    and the order found is reported beside it.
+    The forecast uses the fixed order (0,0,12); the order the search finds is reported
+    beside it, so the two can be compared.
     """
     split = S.split_fraction(_series(spark, data_dir))
     fc = models.fixed_arima_forecasts(split, (0, 0, 12)).filter(F.col("status") == "ok")

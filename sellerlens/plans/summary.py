@@ -142,3 +142,19 @@ def duplicate_rows(t: Tables, period: Period) -> DataFrame:
 def duplicate_articles(spark: SparkSession, data_dir: str, period: Period = CURRENT) -> DataFrame:
     """Report rows whose article already appeared earlier in the same channel report."""
     return duplicate_rows(Tables(spark, data_dir), period)
+
+
+def margins(summary: DataFrame) -> DataFrame:
+    """Per article and channel: what stays after expenses, ads and tax, and that
+    margin as a share of net revenue (NULL when net revenue is 0)."""
+    c = F.col
+    margin = c("revenue_netto") - c("expenses") - c("ads") - c("tax")
+    return summary.select(
+        "channel", "organization", "article", "revenue_netto", "expenses", "ads", "tax",
+        margin.alias("margin"), F.try_divide(margin, c("revenue_netto")).alias("margin_share"),
+    )
+
+
+def channel_margin_report(spark: SparkSession, data_dir: str, period: Period = CURRENT) -> DataFrame:
+    """Margin after expenses, ads and tax per article for both channels."""
+    return margins(summary_rows(Tables(spark, data_dir), period))

@@ -81,15 +81,18 @@ def allocation_rows(observed_org: DataFrame, weekly_fees: DataFrame, period: Per
     """Per observed (day, nm_id, organisation) row of the period: its share of the
     organisation's stock that day times the day's rates.
 
-    Day totals per organisation come from an aggregate joined back (days x labels
-    rows), and the day-rate table is bounded by days x organisations, so both small
-    sides are broadcast while the stock rows stay put.
+    Day totals per organisation come from an aggregate joined back; organisation
+    labels are the five mapped accounts, so that table has at most five rows per day
+    and is broadcast. The day-rate table is keyed by the invoices' own organisation
+    text, whose size is not fixed by construction, so its join is left to AQE, which
+    broadcasts it only when its measured size is under the threshold and sort-merges
+    otherwise.
     """
     obs = observed_org.filter(period.contains("day") & F.col("organization").isNotNull())
     totals = obs.groupBy("day", "organization").agg(F.sum("stock").alias("org_day_stock"))
     rates = _day_rates(weekly_fees, period)
     joined = obs.join(F.broadcast(totals), ["day", "organization"], "inner").join(
-        F.broadcast(rates), ["day", "organization"], "inner"
+        rates, ["day", "organization"], "inner"
     )
     s = share(F.col("stock"), F.col("org_day_stock"))
     return joined.select(

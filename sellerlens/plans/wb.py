@@ -322,3 +322,18 @@ def wb_report_rows(t: Tables, period: Period, daily: DataFrame | None = None) ->
 def wb_unit_economics_report(spark: SparkSession, data_dir: str, period: Period = CURRENT) -> DataFrame:
     """The WB channel report for a period (see :func:`wb_report_rows`)."""
     return wb_report_rows(Tables(spark, data_dir), period)
+
+
+def stock_cover(report: DataFrame, period: Period) -> DataFrame:
+    """Days the closing stock lasts at the period's average daily net sales; NULL
+    when nothing was sold net."""
+    daily_units = F.col("sales_with_return") / F.lit(float(period.n_days))
+    return report.select(
+        "organization", "article", "sku", "closing_stock", "average_stock", daily_units.alias("daily_units"),
+        F.when(daily_units > 0, F.col("closing_stock") / daily_units).alias("cover_days"),
+    )
+
+
+def wb_stock_cover(spark: SparkSession, data_dir: str, period: Period = CURRENT) -> DataFrame:
+    """Days of stock cover per WB product at the period's net sales rate."""
+    return stock_cover(wb_report_rows(Tables(spark, data_dir), period), period)

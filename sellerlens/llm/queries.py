@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlens.llm import packing, quality, simhash, token_files
+from sellerlens.llm import mixing, packing, quality, simhash, token_files
 from sellerlens.llm.staging import new_folder
 from sellerlens.sources.tables import table_path
 
@@ -51,3 +51,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _read(spark, data_dir, "documents")
     model = quality.fit_quality(docs, _read(spark, data_dir, "labels"))
     return model.apply(docs.select("doc_id", "text")).select("doc_id", "quality.*")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the mix takes from every document, with its source's target."""
+    documents, pieces = mixing.mixed_pieces(_read(spark, data_dir, "documents"))
+    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
+    return documents.join(taken, "row", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlens.llm import mixing, packing, quality, simhash, token_files
+from sellerlens.llm import mixing, packing, personal_data, quality, simhash, token_files
 from sellerlens.llm.staging import new_folder
 from sellerlens.sources.tables import table_path
 
@@ -59,3 +59,12 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
     return documents.join(taken, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts by fixed kind, a digest of those spans, all spans."""
+    found = personal_data.personal_data(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    fixed = list(personal_data.PATTERNS)
+    return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in fixed],
+                        F.sha2(personal_data.span_text(fixed), 256).alias("base_sha256"),
+                        personal_data.span_text(personal_data.KINDS).alias("spans"))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlens.llm import mixing, packing, personal_data, quality, simhash, token_files
+from sellerlens.llm import mixing, packing, page_text, personal_data, quality, simhash, token_files, url_rules
 from sellerlens.llm.staging import new_folder
 from sellerlens.sources.tables import table_path
 
@@ -68,3 +68,15 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in fixed],
                         F.sha2(personal_data.span_text(fixed), 256).alias("base_sha256"),
                         personal_data.span_text(personal_data.KINDS).alias("spans"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length in code points."""
+    found = page_text.main_text(_read(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path and verdict of every page's URL, with the rule or pattern behind it."""
+    judged = url_rules.judge_urls(_read(spark, data_dir, "pages").select("page_id", "url"))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")

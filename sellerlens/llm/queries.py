@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlens.llm import mixing, packing, page_text, personal_data, quality, simhash, token_files, url_rules
+from sellerlens.llm import mixing, near_vectors, packing, page_text, personal_data, quality, simhash, token_files, url_rules
 from sellerlens.llm.staging import new_folder
 from sellerlens.sources.tables import table_path
 
@@ -80,3 +80,8 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path and verdict of every page's URL, with the rule or pattern behind it."""
     judged = url_rules.judge_urls(_read(spark, data_dir, "pages").select("page_id", "url"))
     return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and component of every embedding at cosine 0.98 within its label."""
+    return near_vectors.near_vectors(_read(spark, data_dir, "embeddings"), threshold=0.98)

@@ -85,3 +85,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     names = rooted.groupBy("root").agg(F.min("smallest").alias("component_id"))
     named = staged(rooted.join(names, "root").select("fingerprint", "component_id"), "components")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """``docs`` with one document of each component: the one with the smallest doc_id, once if
+    it is repeated. Rows without doc_id can't be told apart by name and all stay."""
+    found = near_duplicates(docs, shingle_words, max_bits)
+    kept = found.filter("doc_id = component_id").select("doc_id").distinct()
+    named = docs.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi")
+    return named.select(*docs.columns).unionByName(docs.filter("doc_id IS NULL"))

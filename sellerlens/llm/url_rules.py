@@ -18,12 +18,12 @@ from sellerlens.session import ship_package
 
 #: (host, path, verdict): a rule fits its host and all subdomains where the path starts so.
 HOST_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
-#: Blocked patterns: * is any text, ^ a character between tokens or the end, | the URL's start or end.
+#: Blocked patterns: * is any text, ^ a character that is no letter or digit, or the end, | the URL's start or end.
 PATTERNS = [
-    "/wp-login.php^", "/wp-admin/", "/cgi-bin/", "/xmlrpc.php^", "/cart/checkout^", "/user/register^", "/account/login^",
-    "^doubleclick.net^", "^adserver.*/banner^", "/affiliate/*/click^", "^utm_campaign=*coupon^", "/search?*^sort=*^page=",
-    "/casino/*bonus", "/poker/*deposit", "/porn/", "/xxx/", "/escort/", "/torrent/*download^", "/warez/", "/keygen^",
-    "/calendar/*/day/", "^sessionid=", "^phpsessid=", ".exe|", ".apk|", ".zip|", ".iso|",
+    "^casino^", "^poker^", "^bets^", "^betting^", "^jackpot^", "^pills^", "^viagra^", "^pharmacy^*^discount^", "^adult^", "^porn^", "^xxx^",
+    "^escort^", "^warez^", "^keygen^", "^torrent^*^download^", "^spam^", "^payday^loan", "^replica^watches^", "^doubleclick^", "^adserver^",
+    "^ads^", "^adclick^", "^affiliate^*^click^", "/wp-login.php^", "/wp-admin/", "/cgi-bin/", "/xmlrpc.php^", "/cart/checkout^",
+    "/user/register^", "/account/login^", "^sessionid=", "^phpsessid=", ".exe|", ".apk|", ".zip|", ".iso|",
 ]
 _TOKEN = re.compile("[a-z0-9]+")
 
@@ -34,7 +34,7 @@ def literal_tokens(pattern: str) -> list[str]:
 
 
 def pattern_regex(pattern: str) -> re.Pattern:
-    special = {"*": ".*", "^": "(?:[^a-z0-9%._-]|$)"}
+    special = {"*": ".*", "^": "(?:[^a-z0-9]|$)"}
     start, end, body = pattern.startswith("|"), pattern.endswith("|"), pattern.strip("|")
     return re.compile(("^" if start else "") + "".join(special.get(c, re.escape(c)) for c in body.lower()) + ("$" if end else ""), re.S)
 

@@ -14,8 +14,10 @@ import re
 
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+#: Texts for which cutting at single spaces and line feeds gives other pieces.
+_UNEVEN = re.compile(f"[{_SPACE}]{{2}}|[\\0\t\r\v\f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 #: Pieces a worker remembers before it starts afresh (about 200 bytes each).
-CACHED_PIECES = 700_000
+CACHED_PIECES = 900_000
 _BATCH = 200
 
 _tokenizers: dict = {}
@@ -32,17 +34,23 @@ def _load(path: str):
     return _tokenizers[path]
 
 
+def _pieces(text: str) -> list[str]:
+    if _UNEVEN.search(text):
+        return _PIECES.findall(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+
+
 def encode_texts(texts: list[str | None], path: str) -> list[bytes]:
     """Each text's ids as little-endian unsigned 32-bit integers; a null text has none."""
     import numpy as np
 
     tok, known = _load(path)
-    pieces = [_PIECES.findall(t) if t else [] for t in texts]
+    pieces = [_pieces(t) if t else [] for t in texts]
     new = set().union(*pieces)
     if len(known) + len(new) > CACHED_PIECES:
         known.clear()
     missing = sorted(new.difference(known))
-    blank = [p for p in missing if p[-1] in "\n\r\t\v\f" or not p.strip()]
+    blank = [p for p in missing if not p.strip()]
     for p, e in zip(blank, tok.encode_batch_fast(blank, add_special_tokens=False)):
         known[p] = np.array(e.ids, dtype="<u4").tobytes()
     words = [p for p in missing if p not in known]

@@ -3,10 +3,10 @@
 Format. A file set is a folder with two Parquet tables. ``table`` holds one frequency
 per token id, summing to 2^20 and shared by all blocks. ``blocks`` holds independent
 blocks of whole documents in ascending doc_id order; ``part`` and ``block`` give that
-order, ``before`` the ids that its part holds ahead of a block. A block's ids are coded by a static range asymmetric numeral system with 1024
-interleaved 64-bit coders: id i belongs to coder i mod 1024. ``words`` are the coders'
+order, ``before`` the ids that its part holds ahead of a block. A block's ids are coded by a static range asymmetric numeral system with 4096
+interleaved 64-bit coders: id i belongs to coder i mod 4096. ``words`` are the coders'
 32-bit outputs in reading order, ``states`` the coders' states at the block's start and
-then at a checkpoint every 2^18 ids, ``positions`` the first word each state set needs.
+then at a checkpoint every 2^19 ids, ``positions`` the first word each state set needs.
 Any checkpoint can therefore be decoded on its own. ``crc32`` covers the decoded ids.
 """
 
@@ -22,8 +22,8 @@ from sellerlens.llm.tokens import encode_texts
 from sellerlens.session import ship_package
 
 SCALE_BITS = 20
-LANES = 1024
-CHECKPOINT_IDS = 1 << 18
+LANES = 4096
+CHECKPOINT_IDS = 1 << 19
 BLOCK_IDS = 1 << 20
 BLOCKS = ("part int, block int, before long, doc_ids array<long>, lengths array<long>, n_ids long, words binary, "
           "states binary, positions array<long>, crc32 long")

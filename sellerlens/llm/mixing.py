@@ -25,6 +25,8 @@ SHARD_SLOTS = 1024
 #: A document is taken at most so many times.
 MAX_REPEATS = 3
 BUCKET_ROWS = 4000
+#: Slots that one task lays out.
+TASK_SLOTS = 100_000
 _ROUNDS = 20
 
 
@@ -116,13 +118,14 @@ def mixed_pieces(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     here = F.least(F.lit(SHARD_SLOTS), F.lit(slots) - F.col("shard") * SHARD_SLOTS)
     drawn = drawn.withColumn("n", _below(F.col("high"), here, F.col("shard"), seed) - _below(F.col("low"), here, F.col("shard"), seed))
     taken = F.sum("n").over(Window.partitionBy("key").orderBy("shard")) - F.col("n")
-    drawn = drawn.withColumn("taken", taken).filter("n > 0").select(
+    drawn = drawn.withColumn("taken", taken).filter("n > 0").repartition(1 + slots // TASK_SLOTS, "key", "shard").select(
         "key", "blocks", "shard", "taken", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("slot"))
     rank = F.col("taken") + F.col("slot")
     drawn = drawn.withColumn("epoch", F.floor(rank / F.col("blocks"))).filter(F.col("epoch") < MAX_REPEATS).select(
         "key", "shard", "slot", "epoch",
         permuted(rank % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("key"), F.col("epoch")).alias("block"))
-    return documents, cut.join(drawn, ["key", "block"]).drop("key", "block")
+    # Spark takes the slots for as small as the draws they come from, and would broadcast them.
+    return documents, cut.join(drawn.hint("merge"), ["key", "block"]).drop("key", "block")
 
 
 def document_hash(docs: DataFrame) -> Column:

@@ -84,7 +84,7 @@ class Page:
         top = self._open[-1]
         if text:
             self.blocks.append([text, top[1], top[2], self._linked])
-            top[3].append(re.sub(r"\d+", "0", text))
+            top[3].append(text)
             if not self.headline and any(x[0] == "h1" for x in self._open):
                 self.headline = text
         self._text, self._linked = [], 0
@@ -189,5 +189,5 @@ def main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame
     def extract(html, template):
         return html.combine(template, lambda h, t: Page(h or "").text(set() if t is None else set(t)))
 
-    ready = pages.withColumn("_host", url_host(F.col("url"))).join(templates.withColumnRenamed("host", "_host"), "_host", "left")
-    return ready.withColumn("text", extract(F.col("html").cast("string"), "template")).drop("_host", "template")
+    ready = pages.withColumn("_host", url_host(F.col("url"))).join(templates.toDF("_host", "_template"), "_host", "left")
+    return ready.withColumn("text", extract(F.col("html").cast("string"), "_template")).drop("_host", "_template")

@@ -99,7 +99,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
     Columns ``email``, ``ip``, ``card``, ``phone`` hold what the fixed patterns find and
     ``identifier`` what learned contexts add; the latter never overlaps the former. Empty
-    texts, repeated rows and tables without finds are ordinary cases with empty arrays.
+    texts, repeated rows and tables without finds are ordinary cases with empty arrays. A
+    column of ``docs`` that is named like a kind is replaced.
     """
     rows = staged(found_spans(docs).drop("text"), "personal-data").withColumn("_row", F.monotonically_increasing_id())
     base = F.concat(*[F.col(k) for k in PATTERNS])
@@ -131,7 +132,7 @@ def span_text(kinds: list[str]) -> Column:
 def masked(docs: DataFrame) -> DataFrame:
     """``docs`` with every found span of its text replaced by its kind in brackets; of spans
     that overlap, the first and longest names the mask. ``n_chars`` follows the text."""
-    found = personal_data(docs.withColumn("_document", F.xxhash64(*docs.columns)))
+    found = personal_data(docs.select("text", F.xxhash64(*docs.columns).alias("_document")))
     spans = _labelled(KINDS, lambda s, n: (s["start"], (-s["stop"]).alias("until")))
     spans = found.groupBy("_document").agg(F.first(F.array_sort(spans)).alias("_spans")).filter(F.size("_spans") > 0)
 

@@ -90,4 +90,5 @@ def judge_urls(urls: DataFrame, host_rules=HOST_RULES, patterns=PATTERNS) -> Dat
         return pd.DataFrame(list(map(one, url, host, path)), columns=["rule", "pattern", "verdict"], dtype=object)
 
     placed = urls.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-    return placed.withColumn("_judged", judge("url", "host", "path")).select("*", "_judged.*").drop("_judged")
+    judged = placed.withColumn("_judged", judge("url", "host", "path"))
+    return judged.withColumns({c: F.col(f"_judged.{c}") for c in ("rule", "pattern", "verdict")}).drop("_judged")

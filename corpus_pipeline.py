@@ -16,7 +16,7 @@ from sellerlens.sources.tables import table_path
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     model = quality.fit_quality(docs, spark.read.parquet(table_path(data_dir, "labels")))
-    return model.apply(docs).filter("quality.kept").select(*docs.columns)
+    return model.apply(docs, "_quality").filter("_quality.kept").select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

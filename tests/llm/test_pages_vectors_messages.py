@@ -19,8 +19,8 @@ def test_recurring_subtrees_go_and_articles_stay(spark):
     shared = "<nav>m</nav><article><h1>Head %d</h1><p>Shared passage</p></article><aside>more</aside>"
     rows += [(300 + k, "http://news.example/", shared % k) for k in range(20)]
     found = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "1 AS template")).collect()}
-    story = "Story {0}\nOwn text& more{0} x yz\none\ntwo"
-    assert found[7] == story.format(7) and found[99] == "Call us any time\n" + story.format(99)
+    story = "Story {0}\nOwn text& more{0} x yz"  # the list below it is the same on every page of the large site
+    assert found[7] == story.format(7) and found[99] == "Call us any time\n" + story.format(99) + "\none\ntwo"
     assert (found[200], found[201], found[202], found[203]) == ("", "", "plain <text> < 5 <", "ok")
     assert found[305] == "Head 5\nShared passage" and len(found) == len(rows)
 

@@ -28,29 +28,13 @@ def catalog_per_product(catalog: DataFrame) -> DataFrame:
     )
 
 
-def supplier_articles(market_articles: DataFrame, supplier_products: DataFrame, counterparties: DataFrame,
-                      marketplaces: DataFrame) -> DataFrame:
-    """Distinct (supplier, marketplace article, marketplace) for products that have a
-    supplier article.
-
-    ``market_articles`` (product_id, marketplace_id, marketplace_article),
-    ``supplier_products`` (product_id, counterparty_id, supplier_article),
-    ``counterparties`` and ``marketplaces`` (id, name). Keeping only rows with a
-    supplier article turns the outer join of articles and supplier products into a
-    right join; names are looked up with left joins. The article is returned as text
-    without surrounding white space.
+def supplier_articles(market_articles: DataFrame, supplier_products: DataFrame, counterparties: DataFrame) -> DataFrame:
+    """Distinct (supplier_name, sku, marketplace) for products that have a supplier article.
+
+    A product sold nowhere keeps its supplier with NULL sku and marketplace, and a supplier
+    that is not in ``counterparties`` has a NULL name. The sku is text.
     """
-    sp = supplier_products.filter(F.col("supplier_article").isNotNull())
-    j = market_articles.join(sp, "product_id", "right")
-    cp = counterparties.select(F.col("id").alias("counterparty_id"), F.col("name").alias("supplier_name"))
-    mk = marketplaces.select(F.col("id").alias("marketplace_id"), F.col("name").alias("marketplace"))
-    return (
-        j.join(cp, "counterparty_id", "left")
-        .join(mk, "marketplace_id", "left")
-        .select(
-            "supplier_name",
-            F.regexp_replace(F.col("marketplace_article").cast("string"), r"(?U)^\s+|\s+$", "").alias("sku"),
-            "marketplace",
-        )
-        .distinct()
-    )
+    delivered = supplier_products.filter("supplier_article <> ''").select("product_id", "counterparty_id").distinct()
+    sold = market_articles.filter("product_id IS NOT NULL").distinct()
+    named = delivered.join(counterparties, "counterparty_id", "left").join(sold, "product_id", "left")
+    return named.select(F.col("name").alias("supplier_name"), F.col("marketplace_article").cast("string").alias("sku"), "marketplace").distinct()

@@ -19,10 +19,17 @@ from sellerlens.functions.distributions import chi2_upper_p, student_t_two_sided
 from sellerlens.functions.rules import ISSUED_STATUSES
 from sellerlens.sources.schemas import RULES
 
-# Ranks compare statistics rounded to this many decimals, so values equal up to
-# floating-point summation noise tie and fall back to the name order.
+# Ranks compare statistics rounded to this many decimals, and p-values to as many
+# significant digits, so values equal up to floating-point summation noise tie and fall
+# back to the name order.
 RANK_DIGITS = 12
 
+
+def _significant(p: Column, digits: int = RANK_DIGITS) -> Column:
+    """``p`` rounded to significant digits, which keeps the smallest p-values apart."""
+    return F.when(p.isNotNull(), F.format_string(f"%.{digits - 1}e", p).cast("double"))
+
+
 OUTCOME_METRICS = ["main_debt", "ext_score", "is_issued", "fpd_30", "surplus_60", "ltv_60", "dpd_20_75"]
 
 
@@ -31,6 +38,14 @@ def scoring_base(applications: DataFrame, outcomes: DataFrame) -> DataFrame:
     return applications.join(outcomes, applications.application_id == outcomes.id, "left")
 
 
+def mask_outcomes(outcomes: DataFrame) -> DataFrame:
+    """``outcomes`` with repayment outcomes kept only for issued loans, and ``is_issued``
+    set by the loan's status."""
+    issued = F.coalesce(F.col("status").isin(*ISSUED_STATUSES), F.lit(False))
+    masked = {c: F.when(issued, F.col(c)) for c in ("fpd_30", "surplus_60", "ltv_60", "dpd_20_75")}
+    return outcomes.withColumns(masked | {"is_issued": issued.cast("int")})
+
+
 def first_loan() -> Column:
     return F.col("loan_serial_number") == 0
 
@@ -273,7 +288,7 @@ def screen_rules(counts: DataFrame, min_n: dict[str, int], alpha: float = 0.05)
                                      F.col("h").alias("statistic"), "p_value")
     tests = welch.unionByName(kw)
     j = eligible.join(tests, ["population", "rule"])
-    w = Window.partitionBy("population").orderBy(F.round("p_value", RANK_DIGITS).asc_nulls_last(),
+    w = Window.partitionBy("population").orderBy(_significant(F.col("p_value")).asc_nulls_last(),
                                                  rule_number(F.col("rule")))
     return j.select(
         "population", "rule", F.col("num_categories").cast("int").alias("num_categories"), "test", "statistic",

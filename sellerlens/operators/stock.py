@@ -17,13 +17,10 @@ _QTY = ["quantity", "quantity_full", "in_way_from_client", "in_way_to_client"]
 
 
 def _same_run(ts, latest):
-    """True when ``ts`` lies in the same hour as ``latest`` and fewer than five minute
-    boundaries before it (minute-truncated difference under five minutes)."""
-    m_ts = F.date_trunc("minute", ts)
-    m_latest = F.date_trunc("minute", latest)
-    return (F.date_trunc("hour", ts) == F.date_trunc("hour", latest)) & (
-        m_ts > m_latest - F.expr(f"INTERVAL {_RUN_MINUTES} MINUTES")
-    )
+    """True when ``ts``, on the same day as ``latest``, lies in the same hour and fewer than
+    five minute boundaries before it. Hours and minutes are compared as numbers, which no
+    clock change of the session's time zone can move."""
+    return (F.hour(ts) == F.hour(latest)) & (F.minute(ts) > F.minute(latest) - _RUN_MINUTES)
 
 
 def latest_snapshot(snapshots: DataFrame, excluded_warehouse: str = EXCLUDED_WAREHOUSE) -> DataFrame:

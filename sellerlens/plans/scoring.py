@@ -23,6 +23,11 @@ def _base(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.scoring_base(t.applications, t.loan_outcomes)
 
 
+def mask_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan outcomes cleared of repayment values of loans that were never issued."""
+    return S.mask_outcomes(Tables(spark, data_dir).loan_outcomes)
+
+
 def score_band_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome metrics per 50-point score band, for all applications and first loans."""
     pop = S.with_populations(_base(spark, data_dir), ("all", "first"))

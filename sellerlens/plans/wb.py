@@ -162,6 +162,12 @@ def flatten_wb_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
     return api_pages.flatten_wb_adverts(Tables(spark, data_dir).api_pages)
 
 
+def supplier_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which supplier delivers which article of which marketplace."""
+    t = Tables(spark, data_dir)
+    return catalog.supplier_articles(t.market_articles, t.supplier_products, t.counterparties)
+
+
 def wb_card_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct WB catalogue with manager and keyword subcategory."""
     return catalog.wb_card_catalog(api_pages.flatten_wb_cards(Tables(spark, data_dir).api_pages))

@@ -1,8 +1,9 @@
-"""Landed API pages: parse JSON bodies with declared shapes and flatten them into
-typed catalogue, acceptance, campaign and product tables.
+"""Landed API pages: parse JSON bodies and flatten them into typed catalogue,
+acceptance, campaign and product tables.
 
-A body counts as valid only when it parses as a whole (a corrupt-record column
-catches truncated text) and has the container its endpoint promises.
+A body counts as valid when it is one strict JSON value as a whole and has the container
+its endpoint promises. Fields are read one by one, so a field of an unexpected type is
+NULL and costs neither its row nor its page.
 """
 
 from __future__ import annotations
@@ -13,49 +14,45 @@ from pyspark.sql import functions as F
 from sellerlens.functions.columns import org_label
 from sellerlens.functions.rules import NO_MANAGER
 
-CORRUPT = "_corrupt"
-
-CARD = (
-    "struct<nmID: bigint, vendorCode: string, subjectName: string, brand: string, title: string, "
-    "createdAt: string, updatedAt: string, tags: array<struct<id: bigint, name: string, color: string>>>"
-)
-
-# Declared body shape per endpoint, with the container that makes a page valid.
-BODY_SCHEMAS: dict[str, str] = {
-    "wb_cards": f"cards array<{CARD}>, cursor string, {CORRUPT} string",
-    "wb_acceptance": f"report array<struct<nmID: bigint, total: double, giCreateDate: string>>, {CORRUPT} string",
-    "wb_adverts": f"adverts array<struct<advertId: bigint, type: int, status: int, changeTime: string>>, {CORRUPT} string",
-    "oz_product_list": (
-        f"result struct<items: array<struct<product_id: bigint, offer_id: string>>, total: bigint, last_id: string>, "
-        f"{CORRUPT} string"
-    ),
-    "oz_product_info": (
-        "product_id bigint, result struct<id: bigint, name: string, offer_id: string, sku: bigint, "
-        f"price: string, currency_code: string>, {CORRUPT} string"
-    ),
+# Fields that each endpoint's rows have, and where its list or object lies.
+ITEM_FIELDS: dict[str, dict[str, str]] = {
+    "wb_cards": {"nmID": "bigint", "vendorCode": "string", "subjectName": "string", "brand": "string", "title": "string",
+                 "createdAt": "string", "updatedAt": "string", "tags": "array<variant>"},
+    "wb_acceptance": {"nmID": "bigint", "total": "double", "giCreateDate": "string"},
+    "wb_adverts": {"advertId": "bigint", "type": "int", "status": "int", "changeTime": "string"},
+    "oz_product_list": {"product_id": "bigint", "offer_id": "string"},
+    "oz_product_info": {"name": "string", "sku": "bigint"},
 }
+CONTAINERS = {"wb_cards": "$.cards", "wb_acceptance": "$.report", "wb_adverts": "$.adverts",
+              "oz_product_list": "$.result.items", "oz_product_info": "$.result"}
 
-_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
-
-def parse_body(pages: DataFrame, endpoint: str) -> DataFrame:
-    """Pages of one endpoint with the parsed body in column ``j``."""
-    return pages.filter(F.col("endpoint") == endpoint).withColumn(
-        "j", F.from_json("body", BODY_SCHEMAS[endpoint], _OPTS)
-    )
+def _fields(item: Column, endpoint: str) -> Column:
+    return F.struct(*[F.try_variant_get(item, f"$.{name}", kind).alias(name) for name, kind in ITEM_FIELDS[endpoint].items()])
 
 
-def _valid(container: Column) -> Column:
-    return F.col(f"j.{CORRUPT}").isNull() & container.isNotNull()
+def parse_body(pages: DataFrame, endpoint: str) -> DataFrame:
+    """Pages of one endpoint with their container in column ``items``: an array of rows, or
+    one row for a product detail; NULL when the body is not valid."""
+    # Inside brackets, text after the closing brace makes the whole invalid or a second element.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    alone = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    body = F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
+    p = pages.filter(F.col("endpoint") == endpoint).withColumn("j", body)
+    if endpoint == "oz_product_info":
+        found = F.try_variant_get("j", CONTAINERS[endpoint], "variant")
+        return p.withColumn("items", F.when(F.schema_of_variant(found).startswith("OBJECT"), _fields(found, endpoint)))
+    found = F.try_variant_get("j", CONTAINERS[endpoint], "array<variant>")
+    return p.withColumn("items", F.transform(found, lambda x: _fields(x, endpoint)))
 
 
 def flatten_wb_cards(pages: DataFrame) -> DataFrame:
     """One row per card of every valid card page (a page fetched twice yields its cards
     twice); the manager is the first tag's name, or the no-manager label."""
-    p = parse_body(pages, "wb_cards").filter(_valid(F.col("j.cards")))
-    cards = p.select("page_id", "organization_id", F.explode("j.cards").alias("c"))
+    p = parse_body(pages, "wb_cards")
+    cards = p.select("page_id", "organization_id", F.explode("items").alias("c"))
     first_tag = F.get(F.col("c.tags"), 0)
-    manager = F.when(F.size("c.tags") > 0, first_tag["name"]).otherwise(F.lit(NO_MANAGER))
+    manager = F.when(F.size("c.tags") > 0, F.try_variant_get(first_tag, "$.name", "string")).otherwise(F.lit(NO_MANAGER))
     return cards.select(
         "page_id",
         org_label("organization_id").alias("organization"),
@@ -72,8 +69,8 @@ def flatten_wb_cards(pages: DataFrame) -> DataFrame:
 
 def flatten_wb_acceptance(pages: DataFrame) -> DataFrame:
     """One row per entry of every valid paid-acceptance report page."""
-    p = parse_body(pages, "wb_acceptance").filter(_valid(F.col("j.report")))
-    rows = p.select("page_id", "organization_id", F.explode("j.report").alias("r"))
+    p = parse_body(pages, "wb_acceptance")
+    rows = p.select("page_id", "organization_id", F.explode("items").alias("r"))
     return rows.select(
         "page_id", "organization_id",
         F.col("r.nmID").alias("nm_id"),
@@ -84,8 +81,8 @@ def flatten_wb_acceptance(pages: DataFrame) -> DataFrame:
 
 def flatten_wb_adverts(pages: DataFrame) -> DataFrame:
     """Campaign list: one row per listed campaign with the page's organisation."""
-    p = parse_body(pages, "wb_adverts").filter(_valid(F.col("j.adverts")))
-    rows = p.select("organization_id", F.explode("j.adverts").alias("a"))
+    p = parse_body(pages, "wb_adverts")
+    rows = p.select("organization_id", F.explode("items").alias("a"))
     return rows.select(
         F.col("a.advertId").alias("external_id"), "organization_id",
         F.col("a.type").alias("type"), F.col("a.status").alias("status"),
@@ -94,8 +91,8 @@ def flatten_wb_adverts(pages: DataFrame) -> DataFrame:
 
 
 def oz_listed_products(pages: DataFrame) -> DataFrame:
-    p = parse_body(pages, "oz_product_list").filter(_valid(F.col("j.result.items")))
-    rows = p.select("organization_id", F.explode("j.result.items").alias("i"))
+    p = parse_body(pages, "oz_product_list")
+    rows = p.select("organization_id", F.explode("items").alias("i"))
     return rows.select("organization_id", F.col("i.product_id").alias("product_id"),
                        F.col("i.offer_id").alias("seller_article"))
 
@@ -109,12 +106,8 @@ def oz_product_details(pages: DataFrame) -> DataFrame:
     ``max_by`` aggregate rather than a window.
     """
     p = parse_body(pages, "oz_product_info")
-    pid = F.coalesce(F.col("j.product_id"), F.get_json_object("body", "$.product_id").try_cast("bigint"))
-    ok = F.col(f"j.{CORRUPT}").isNull() & F.col("j.result").isNotNull()
-    detail = F.struct(
-        F.when(ok, F.col("j.result.name")).alias("name"),
-        F.when(ok, F.col("j.result.sku")).alias("sku"),
-    )
+    pid = F.coalesce(F.try_variant_get("j", "$.product_id", "bigint"), F.get_json_object("body", "$.product_id").try_cast("bigint"))
+    detail = F.struct(F.col("items.name").alias("name"), F.col("items.sku").alias("sku"))
     d = p.select("organization_id", pid.alias("product_id"), "page_id", detail.alias("d")).filter(
         F.col("product_id").isNotNull()
     )
@@ -139,14 +132,10 @@ def page_status(pages: DataFrame) -> DataFrame:
     ``quarantined``; ``items`` is the list length of ok list pages, 1 for an ok product
     detail, 0 otherwise. Unknown endpoints are quarantined."""
     parts = []
-    containers = {
-        "wb_cards": "j.cards", "wb_acceptance": "j.report", "wb_adverts": "j.adverts",
-        "oz_product_list": "j.result.items", "oz_product_info": "j.result",
-    }
-    for endpoint, path in containers.items():
+    for endpoint in CONTAINERS:
         p = parse_body(pages, endpoint)
-        ok = _valid(F.col(path))
-        n = F.lit(1) if endpoint == "oz_product_info" else F.size(path)
+        ok = F.col("items").isNotNull()
+        n = F.lit(1) if endpoint == "oz_product_info" else F.size("items")
         parts.append(
             p.select(
                 "page_id", "endpoint",
@@ -154,7 +143,7 @@ def page_status(pages: DataFrame) -> DataFrame:
                 F.when(ok, n).otherwise(F.lit(0)).cast("int").alias("items"),
             )
         )
-    others = pages.filter(~F.coalesce(F.col("endpoint").isin(*containers), F.lit(False))).select(
+    others = pages.filter(~F.coalesce(F.col("endpoint").isin(*CONTAINERS), F.lit(False))).select(
         "page_id", "endpoint", F.lit("quarantined").alias("status"), F.lit(0).alias("items")
     )
     out = parts[0]

@@ -84,6 +84,10 @@ DAILY_SALES = _schema(
     ("storage_sum", _D), ("logistics_sum", _D), ("penalties_sum", _D), ("ad_cost_sum", _D), ("stock", _L),
 )
 
+SUPPLIER_PRODUCTS = _schema(("product_id", _L), ("counterparty_id", _L), ("supplier_article", _S))
+MARKET_ARTICLES = _schema(("marketplace_article", _L), ("product_id", _L), ("marketplace", _S))
+COUNTERPARTIES = _schema(("counterparty_id", _L), ("name", _S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "wb_stock_snapshots": WB_STOCK_SNAPSHOTS,
     "wb_finance": WB_FINANCE,
@@ -94,6 +98,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "oz_ledger": OZ_LEDGER,
     "oz_stock": OZ_STOCK,
     "oz_unit_costs": OZ_UNIT_COSTS,
+    "supplier_products": SUPPLIER_PRODUCTS,
+    "market_articles": MARKET_ARTICLES,
+    "counterparties": COUNTERPARTIES,
     "applications": APPLICATIONS,
     "loan_outcomes": LOAN_OUTCOMES,
     "daily_sales": DAILY_SALES,

@@ -4,6 +4,7 @@ gap-filled daily calendar, closing and average stock (both channels)."""
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from sellerlens.functions.rules import EXCLUDED_WAREHOUSE, TRANSIT_WEIGHT
 from sellerlens.periods import STOCK_CALENDAR_START, Period
 
 _RUN_MINUTES = 5
+EXACT = "decimal(28,4)"
 _QTY = ["quantity", "quantity_full", "in_way_from_client", "in_way_to_client"]
 
 
@@ -53,18 +55,19 @@ def snapshot_partials(snapshots: DataFrame, transit_weight: float = TRANSIT_WEIG
     minute and warehouse instead of one per barcode. Partials of different inputs
     (for example stream batches) can be unioned and summed again.
     """
-    eff = F.col("quantity") + F.col("in_way_from_client") + F.lit(transit_weight) * F.col("in_way_to_client")
+    # A decimal sum is exact, so partial sums give the same total in any order.
+    eff = (F.col("quantity") + F.col("in_way_from_client") + F.lit(Decimal(str(transit_weight))) * F.col("in_way_to_client")).cast(EXACT)
     return (
         snapshots.select(
             "nm_id", "subject", "organization_id", "warehouse_name", "created_at", *_QTY,
-            F.to_date("created_at").alias("day"), F.date_trunc("minute", "created_at").alias("minute"),
+            F.to_date("created_at").alias("day"), F.expr("created_at - make_dt_interval(0, 0, 0, extract(SECOND FROM created_at))").alias("minute"),
             eff.alias("eff"),
         )
         .groupBy(*PARTIAL_KEYS)
         .agg(
             F.max("created_at").alias("latest_in_minute"),
             *[F.sum(c).alias(c) for c in _QTY],
-            F.sum("eff").alias("effective_stock"),
+            F.sum("eff").cast(EXACT).alias("effective_stock"),
         )
     )
 
@@ -77,7 +80,7 @@ def merge_partials(partials: DataFrame) -> DataFrame:
     return partials.groupBy(*PARTIAL_KEYS).agg(
         F.max("latest_in_minute").alias("latest_in_minute"),
         *[F.sum(c).alias(c) for c in _QTY],
-        F.sum("effective_stock").alias("effective_stock"),
+        F.sum("effective_stock").cast(EXACT).alias("effective_stock"),
     )
 
 
@@ -87,13 +90,13 @@ def daily_from_partials(partials: DataFrame, excluded_warehouse: str = EXCLUDED_
     w = Window.partitionBy("nm_id", "day")
     kept = (
         partials.withColumn("_latest", F.max("latest_in_minute").over(w))
-        .filter(_same_run(F.col("minute"), F.col("_latest")))
+        .filter(_same_run(F.col("latest_in_minute"), F.col("_latest")))
         .filter(~F.col("warehouse_name").eqNullSafe(F.lit(excluded_warehouse)))
     )
     return (
         kept.withColumn("organization", org_label("organization_id"))
         .groupBy("day", "nm_id", "subject", "organization", "warehouse_name")
-        .agg(*[F.sum(c).alias(c) for c in _QTY], F.sum("effective_stock").alias("effective_stock"))
+        .agg(*[F.sum(c).alias(c) for c in _QTY], F.sum("effective_stock").cast("double").alias("effective_stock"))
     )
 
 

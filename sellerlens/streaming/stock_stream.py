@@ -33,9 +33,9 @@ OUTPUT_SCHEMA = (
     "quantity_full bigint, in_way_from_client bigint, in_way_to_client bigint, effective_stock double, month date"
 )
 PARTIALS_SCHEMA = (
-    "nm_id bigint, minute timestamp, subject string, organization_id int, warehouse_name string, "
+    "nm_id bigint, minute timestamp_ntz, subject string, organization_id int, warehouse_name string, "
     "latest_in_minute timestamp_ntz, quantity bigint, quantity_full bigint, in_way_from_client bigint, "
-    "in_way_to_client bigint, effective_stock double, day date, month date, batch_id bigint"
+    f"in_way_to_client bigint, effective_stock {stock.EXACT}, day date, month date, batch_id bigint"
 )
 
 
@@ -69,7 +69,9 @@ def process_batch(spark: SparkSession, paths: StockStreamPaths, batch: DataFrame
     touched = all_parts.filter(F.col("batch_id") == batch_id).select("month").distinct()
     months = all_parts.join(F.broadcast(touched), "month", "left_semi").drop("batch_id", "month")
     daily = stock.daily_from_partials(stock.merge_partials(months)).withColumn("month", _month())
-    _write_partitions(daily.select(*OUTPUT_COLUMNS, "month"), paths.output, ["month"])
+    # A row with only its month replaces a month that late rows left without stock.
+    daily = daily.select(*OUTPUT_COLUMNS, "month").unionByName(touched, allowMissingColumns=True)
+    _write_partitions(daily, paths.output, ["month"])
 
 
 def start(spark: SparkSession, source: str, paths: StockStreamPaths, available_now: bool = True,
@@ -92,7 +94,7 @@ def start(spark: SparkSession, source: str, paths: StockStreamPaths, available_n
 
 def read_daily(spark: SparkSession, paths: StockStreamPaths) -> DataFrame:
     """The daily stock table the stream maintains, in its column order."""
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(paths.output).select(*OUTPUT_COLUMNS)
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(paths.output).filter("day IS NOT NULL").select(*OUTPUT_COLUMNS)
 
 
 def run_to_end(spark: SparkSession, source: str, paths: StockStreamPaths,

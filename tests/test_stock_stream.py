@@ -1,11 +1,14 @@
 """The streaming daily-stock job converges to the batch table whatever the file
 order, batch sizes and restarts."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
+from sellerlens.functions.rules import EXCLUDED_WAREHOUSE
 from sellerlens.operators import stock
+from sellerlens.sources.schemas import SCHEMAS
 from sellerlens.sources.tables import read_table
 from sellerlens.streaming import stock_stream as ss
 from tests.conftest import data_dir
@@ -49,7 +52,31 @@ def test_stream_matches_batch_with_restarts(spark, scratch):
     # A rerun with nothing new leaves the table as it is.
     again = ss.run_to_end(spark, incoming, stream)
     want = stock.wb_stock_daily(read_table(spark, src, "wb_stock_snapshots"))
-    got, again, want = (d.withColumn("effective_stock", F.round("effective_stock", 6)) for d in (got, again, want))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
+
+
+def _rows(spark, rows):
+    """Made-up snapshots: (created_at, warehouse, units)."""
+    full = [(dt.datetime.fromisoformat(at), 1, 12, "b", place, "s", n, n, 0, 0) for at, place, n in rows]
+    return spark.createDataFrame(full, SCHEMAS["wb_stock_snapshots"].names).select(
+        *[F.col(f.name).cast(f.dataType) for f in SCHEMAS["wb_stock_snapshots"]])
+
+
+def test_a_late_row_can_empty_a_month(spark, scratch):
+    paths = ss.StockStreamPaths(os.path.join(scratch, "stream"))
+    ss.process_batch(spark, paths, _rows(spark, [("2024-03-05T10:00:00", "A", 5)]), 0)
+    assert ss.read_daily(spark, paths).count() == 1
+    ss.process_batch(spark, paths, _rows(spark, [("2024-03-05T12:00:00", EXCLUDED_WAREHOUSE, 3)]), 1)
+    assert ss.read_daily(spark, paths).count() == 0
+
+
+def test_clock_changes_do_not_move_runs(spark):
+    rows = _rows(spark, [("2024-03-31T02:59:00", "A", 7), ("2024-03-31T03:01:00", "A", 5)])
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        assert [r.quantity for r in stock.latest_snapshot(rows).collect()] == [5]
+        assert [r.quantity for r in stock.wb_stock_daily(rows).collect()] == [5]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

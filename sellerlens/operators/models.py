@@ -1,9 +1,5 @@
-"""Per-series diagnostics and model fits as grouped-map jobs.
-
-Each series is one group of ``applyInPandas``: Spark shuffles rows by series and
-a worker fits one series at a time with the routines of ``fitting``. A series
-that cannot be fitted (too short, constant, a failed fit) yields a status row
-instead of failing the job. The autocorrelation function itself stays in the JVM.
+"""Per-series diagnostics: autocorrelation in DataFrame functions, partial autocorrelation
+and the unit-root test as grouped-map jobs over one short series at a time.
 """
 
 from __future__ import annotations
@@ -15,8 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellerlens.functions.distributions import chi2_upper_p
-from sellerlens.operators import fitting as fit
+from sellerlens.operators import regression as fit
 from sellerlens.session import ship_package
 
 Z95 = fit.Z95
@@ -89,150 +84,3 @@ def adf_test(series: DataFrame) -> DataFrame:
     return series.select("series", "ds", "y").groupBy("series").applyInPandas(
         one, "series string, statistic double, p_value double, used_lag int, n_obs bigint"
     )
-
-
-FORECAST_SCHEMA = "series string, model string, step int, ds date, y double, yhat double, status string"
-
-
-def _forecast_frame(s, model, test: pd.DataFrame, yhat, status="ok") -> pd.DataFrame:
-    h = len(test)
-    return pd.DataFrame({
-        "series": [s] * h, "model": [model] * h, "step": np.arange(1, h + 1, dtype="int32"),
-        "ds": test["ds"].to_numpy(), "y": test["y"].to_numpy(dtype=float),
-        "yhat": np.asarray(yhat, dtype=float) if yhat is not None else np.full(h, np.nan),
-        "status": [status] * h,
-    })
-
-
-def _split(pdf: pd.DataFrame):
-    pdf = pdf.sort_values("ds")
-    train = pdf[pdf["role"] == "train"]
-    test = pdf[pdf["role"] == "test"]
-    return train["y"].to_numpy(dtype=float), test
-
-
-def fixed_arima_forecasts(split: DataFrame, order=(0, 0, 12)) -> DataFrame:
-    """Fit one fixed ARIMA order to each series' training rows and forecast its test rows."""
-    p, d, q = order
-    name = f"ARIMA({p},{d},{q})"
-
-    def one(pdf: pd.DataFrame) -> pd.DataFrame:
-        y, test = _split(pdf)
-        s = pdf["series"].iloc[0]
-        f = fit.arima_fit(y, p, d, q) if len(y) else None
-        if f is None or len(test) == 0:
-            return _forecast_frame(s, name, test, None, "not fitted")
-        return _forecast_frame(s, name, test, fit.arima_forecast(f, len(test)))
-
-    ship_package(split.sparkSession)
-    return split.select("series", "ds", "y", "role").groupBy("series").applyInPandas(one, FORECAST_SCHEMA)
-
-
-def auto_arima_orders(split: DataFrame) -> DataFrame:
-    """Stepwise ARIMA order search by AIC on each series' training rows."""
-
-    def one(pdf: pd.DataFrame) -> pd.DataFrame:
-        y, _ = _split(pdf)
-        s = pdf["series"].iloc[0]
-        best, tried = fit.auto_arima(y) if len(y) > 20 else (None, 0)
-        if best is None:
-            return pd.DataFrame({"series": [s], "p": [None], "d": [None], "q": [None], "aic": [np.nan],
-                                 "orders_tried": [tried], "status": ["not fitted"]})
-        p, d, q = best["order"]
-        return pd.DataFrame({"series": [s], "p": [p], "d": [d], "q": [q], "aic": [best["aic"]],
-                             "orders_tried": [tried], "status": ["ok"]})
-
-    ship_package(split.sparkSession)
-    return split.select("series", "ds", "y", "role").groupBy("series").applyInPandas(
-        one, "series string, p int, d int, q int, aic double, orders_tried int, status string"
-    )
-
-
-def smoothing_forecasts(split: DataFrame, kind: str, period: int = 24) -> DataFrame:
-    """Holt-Winters additive (``kind='holt_winters'``) or automatic non-seasonal ETS
-    (``kind='auto_ets'``) fitted to training rows, forecasting the test rows."""
-
-    def one(pdf: pd.DataFrame) -> pd.DataFrame:
-        y, test = _split(pdf)
-        s = pdf["series"].iloc[0]
-        if kind == "holt_winters":
-            f = fit.fit_ets_aaa(y, period)
-            return _forecast_frame(s, "holt_winters", test, fit.forecast_ets_aaa(f, len(test))[0] if f else None,
-                                   "ok" if f else "not fitted")
-        f = fit.auto_ets(y)
-        return _forecast_frame(s, f["name"] if f else "auto_ets", test,
-                               fit.forecast_ets(f, len(test)) if f else None, "ok" if f else "not fitted")
-
-    ship_package(split.sparkSession)
-    return split.select("series", "ds", "y", "role").groupBy("series").applyInPandas(one, FORECAST_SCHEMA)
-
-
-def interval_forecasts(split: DataFrame, period: int = 24) -> DataFrame:
-    """ETS(A,A,A) with a ``period``-day season: mean forecast and 95% bounds over the
-    test rows (as many steps as test rows)."""
-
-    def one(pdf: pd.DataFrame) -> pd.DataFrame:
-        y, test = _split(pdf)
-        s = pdf["series"].iloc[0]
-        h = len(test)
-        f = fit.fit_ets_aaa(y, period)
-        if f is None:
-            nan = np.full(h, np.nan)
-            mean, lo, hi, status = nan, nan, nan, "not fitted"
-        else:
-            mean, lo, hi = fit.forecast_ets_aaa(f, h)
-            status = "ok"
-        return pd.DataFrame({"series": [s] * h, "step": np.arange(1, h + 1, dtype="int32"),
-                             "ds": test["ds"].to_numpy(), "yhat": mean, "lower": lo, "upper": hi,
-                             "status": [status] * h})
-
-    ship_package(split.sparkSession)
-    return split.select("series", "ds", "y", "role").groupBy("series").applyInPandas(
-        one, "series string, step int, ds date, yhat double, lower double, upper double, status string"
-    )
-
-
-SUMMARY_SCHEMA = (
-    "series string, model string, param_names array<string>, params array<double>, n_obs bigint, "
-    "sigma2 double, aic double, bic double, resid_mean double, resid_std double, resid_skew double, "
-    "resid_kurt double, ljung_box_q double, ljung_box_lags int, status string"
-)
-
-
-def model_summaries(split: DataFrame, period: int = 24) -> DataFrame:
-    """One row per (series, model) for the fixed-order ARIMA, Holt-Winters and the
-    automatic ETS: coefficients, information criteria and residual diagnostics, with
-    the Ljung-Box p-value computed in the JVM."""
-
-    def one(pdf: pd.DataFrame) -> pd.DataFrame:
-        y, _ = _split(pdf)
-        s = pdf["series"].iloc[0]
-        out = []
-        a = fit.arima_fit(y, 0, 0, 12)
-        if a is not None:
-            names = ["mean"] + [f"ma{j}" for j in range(1, 13)]
-            params = [a["mean"], *a["theta"]]
-            out.append(("ARIMA(0,0,12)", names, params, a["nobs"], a["sigma2"], a["aic"], a["bic"], a["resid"][12:]))
-        h = fit.fit_ets_aaa(y, period)
-        if h is not None:
-            out.append(("holt_winters", ["alpha", "beta", "gamma"], [h["alpha"], h["beta"], h["gamma"]], h["nobs"],
-                        h["sigma2"], h["aic"], h["bic"], h["resid"]))
-        e = fit.auto_ets(y)
-        if e is not None:
-            out.append((e["name"], ["alpha", "beta", "phi"], [e["alpha"], e["beta"], e["phi"]], e["nobs"],
-                        float(np.mean(e["resid"] ** 2)), e["aic"], e["bic"], e["resid"]))
-        rows = []
-        for model, names, params, nobs, s2, aic, bic, resid in out:
-            st = fit.residual_stats(resid)
-            rows.append({"series": s, "model": model, "param_names": names, "params": [float(v) for v in params],
-                         "n_obs": int(nobs), "sigma2": s2, "aic": aic, "bic": bic, **st, "status": "ok"})
-        if not rows:
-            rows.append({"series": s, "model": None, "param_names": [], "params": [], "n_obs": len(y),
-                         "sigma2": np.nan, "aic": np.nan, "bic": np.nan, "resid_mean": np.nan, "resid_std": np.nan,
-                         "resid_skew": np.nan, "resid_kurt": np.nan, "ljung_box_q": np.nan, "ljung_box_lags": 0,
-                         "status": "not fitted"})
-        return pd.DataFrame(rows)
-
-    ship_package(split.sparkSession)
-    res = split.select("series", "ds", "y", "role").groupBy("series").applyInPandas(one, SUMMARY_SCHEMA)
-    return res.withColumn("ljung_box_p", chi2_upper_p(F.col("ljung_box_q"), F.col("ljung_box_lags").cast("double")))

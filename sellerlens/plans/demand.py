@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlens.operators import baselines, models, series as S
+from sellerlens.operators import baselines, models, series as S, smoothing
 from sellerlens.sources.tables import Tables
 
 HOLDOUT = 48
@@ -100,58 +100,36 @@ def adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.adf_test(_series(spark, data_dir))
 
 
-def forecast_arima(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ARIMA(0,0,12) with a constant fitted to the 90% training split, forecasting the test dates."""
-    return models.fixed_arima_forecasts(S.split_fraction(_series(spark, data_dir)), (0, 0, 12))
-
-
-def auto_arima(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stepwise ARIMA order search per series on the 90% training split."""
-    return models.auto_arima_orders(S.split_fraction(_series(spark, data_dir)))
-
-
 def holt_winters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Additive Holt-Winters per series forecasting the 48 test days."""
-    return models.smoothing_forecasts(S.split_last(_series(spark, data_dir), HOLDOUT), "holt_winters", SEASON)
+    """Additive trend and 24-day season with fitted weights, forecasting each series' last 48 days."""
+    split = S.split_last(_series(spark, data_dir), HOLDOUT)
+    return smoothing.forecasts(split, smoothing.fitted(split, SEASON)).drop("lower", "upper")
 
 
 def auto_ets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best non-seasonal ETS form per series by BIC, forecasting the 48 test days."""
-    return models.smoothing_forecasts(S.split_last(_series(spark, data_dir), HOLDOUT), "auto_ets", SEASON)
+    """The error, trend and damping form with the least BIC per series, forecasting its last 48 days."""
+    split = S.split_last(_series(spark, data_dir), HOLDOUT)
+    return smoothing.forecasts(split, smoothing.fitted(split)).drop("lower", "upper")
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ETS(A,A,A) with a 24-day season: 48-day mean forecast with 95% bounds."""
-    return models.interval_forecasts(S.split_last(_series(spark, data_dir), HOLDOUT), SEASON)
+    """Additive smoothing with a 24-day season: 48-day mean forecast with 95% bounds."""
+    split = S.split_last(_series(spark, data_dir), HOLDOUT)
+    return smoothing.forecasts(split, smoothing.fitted(split, SEASON))
 
 
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coefficients, information criteria and residual diagnostics per series model."""
-    return models.model_summaries(S.split_last(_series(spark, data_dir), HOLDOUT), SEASON)
-
-
-def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order search, then the fixed-order ARIMA forecast of the hold-out with its errors.
-
-    The forecast uses the fixed order (0,0,12); the order the search finds is reported
-    beside it, so the two can be compared.
-    """
-    split = S.split_fraction(_series(spark, data_dir))
-    fc = models.fixed_arima_forecasts(split, (0, 0, 12)).filter(F.col("status") == "ok")
-    errors = baselines.forecast_errors(fc)
-    orders = models.auto_arima_orders(split).select(
-        "series", F.col("p").alias("found_p"), F.col("d").alias("found_d"), F.col("q").alias("found_q"),
-        F.col("aic").alias("found_aic"),
-    )
-    return errors.join(orders, "series", "left")
+    """Weights, information criteria and error diagnostics of both smoothing fits per series."""
+    split = S.split_last(_series(spark, data_dir), HOLDOUT)
+    return smoothing.summaries(smoothing.fitted(split, SEASON)).unionByName(smoothing.summaries(smoothing.fitted(split)))
 
 
 def demand_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive, mean, seasonal naive, Holt-Winters and automatic ETS scored on the same
     48-day hold-out of every series."""
     split = S.split_last(_series(spark, data_dir), HOLDOUT)
-    base = baselines.baseline_forecasts(split, HOLDOUT, 48, SEASON)
-    smooth = models.smoothing_forecasts(split, "holt_winters", SEASON).unionByName(
-        models.smoothing_forecasts(split, "auto_ets", SEASON).withColumn("model", F.lit("auto_ets"))
-    ).filter(F.col("status") == "ok").select("series", "model", "step", "yhat")
-    return baselines.score_on_test(split, base.unionByName(smooth))
+    parts = [baselines.baseline_forecasts(split, HOLDOUT, 48, SEASON)]
+    for name, season in (("holt_winters", SEASON), ("auto_ets", None)):
+        found = smoothing.forecasts(split, smoothing.fitted(split, season))
+        parts.append(found.select("series", F.lit(name).alias("model"), "step", "yhat"))
+    return baselines.score_on_test(split, parts[0].unionByName(parts[1]).unionByName(parts[2]))

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from sellerlens.operators import fitting
+from sellerlens.operators import regression
 from sellerlens.plans import demand
 from tests.conftest import data_dir
 
@@ -46,7 +46,7 @@ def test_adf_query_matches_direct_fit(spark, folder):
     d = data_dir(folder)
     got = demand.adf_test(spark, d).toPandas().set_index("series")
     for name, y in _series(spark, d).items():
-        want = fitting.adf(y)
+        want = regression.adf(y)
         row = got.loc[name]
         if want is None:
             assert pd.isna(row["statistic"])

@@ -1,94 +1,97 @@
-"""Per-series model routines: parameter recovery, closed forms, interval coverage,
-and grouped jobs that report bad series instead of failing."""
+"""Series diagnostics against hand-computed values, and smoothing fits against a plain loop."""
 
 import datetime as dt
+import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from sellerlens.operators import fitting as fit
-from sellerlens.operators import models
+from sellerlens.operators import models, regression, smoothing
 from sellerlens.operators.series import split_last
 
+DAY = dt.date(2024, 1, 1)
+
+
+def _frame(spark, series: dict):
+    rows = [(name, DAY + dt.timedelta(days=i), float(v)) for name, ys in series.items() for i, v in enumerate(ys)]
+    return spark.createDataFrame(rows, "series string, ds date, y double")
+
 
 def test_mackinnon_p_is_monotone_and_bounded():
-    ps = [fit.mackinnon_p(s) for s in np.linspace(-25, 5, 61)]
+    ps = [regression.mackinnon_p(s) for s in np.linspace(-25, 5, 61)]
     assert all(0 <= p <= 1 for p in ps)
     assert all(a <= b + 1e-12 for a, b in zip(ps, ps[1:]))
-    assert fit.mackinnon_p(-2.86) == pytest.approx(0.05, abs=0.01)
+    # Published 5% and 1% critical values of the test with a constant, for long series.
+    assert regression.mackinnon_p(-2.8615) == pytest.approx(0.05, abs=0.002)
+    assert regression.mackinnon_p(-3.4304) == pytest.approx(0.01, abs=0.001)
 
 
 def test_adf_separates_random_walk_from_noise():
     rng = np.random.default_rng(1)
-    walk = np.cumsum(rng.normal(size=400))
-    noise = rng.normal(size=400)
-    assert fit.adf(walk)[1] > 0.1
-    assert fit.adf(noise)[1] < 0.01
-    assert fit.adf(np.ones(50)) is None
-
+    assert regression.adf(np.cumsum(rng.normal(size=400)))[1] > 0.1
+    assert regression.adf(rng.normal(size=400))[1] < 0.01
 
-def test_ma_parameter_recovery():
-    rng = np.random.default_rng(2)
-    e = rng.normal(size=3000)
-    x = 5 + e[1:] + 0.5 * e[:-1]
-    f = fit.arma_fit(x, 0, 1)
-    assert f["theta"][0] == pytest.approx(0.5, abs=0.08)
-    assert f["mean"] == pytest.approx(5, abs=0.1)
 
-
-def test_random_walk_without_constant_is_naive():
-    y = np.array([3.0, 5.0, 4.0, 8.0, 7.0] * 6)
-    f = fit.arima_fit(y, 0, 2, 0)
-    assert f is not None
-    x = np.diff(y)
-    g = fit.arma_fit(x, 0, 0, constant=False)
-    g.update({"order": (0, 1, 0), "y": y})
-    assert np.allclose(fit.arima_forecast(g, 4), y[-1])
+def test_adf_of_very_short_series(spark):
+    # By hand for 1, 3, 2, 5: slope -3/2, squared errors 25/6 with one degree of freedom, spread of x 2.
+    got = {r.series: r for r in models.adf_test(_frame(spark, {
+        "four": [1, 3, 2, 5], "five": [1, 3, 2, 5, 1], "flat": [4] * 9, "three": [1, 3, 2]})).collect()}
+    assert got["four"].statistic == pytest.approx(-1.5 / math.sqrt(25 / 12), rel=1e-9)
+    assert (got["four"].used_lag, got["four"].n_obs) == (0, 3)
+    assert got["five"].statistic is not None and got["five"].n_obs == 4
+    assert got["flat"].statistic is None and got["three"].statistic is None
 
 
 def test_durbin_levinson_matches_yule_walker_solve():
     r = np.array([1.0, 0.6, 0.3, 0.1, -0.05])
-    pacf = fit.durbin_levinson(r)
+    pacf = regression.durbin_levinson(r)
     for k in range(1, len(r)):
         R = np.array([[r[abs(i - j)] for j in range(k)] for i in range(k)])
-        phi = np.linalg.solve(R, r[1:k + 1])
-        assert pacf[k] == pytest.approx(phi[-1], abs=1e-12)
-
-
-def test_ets_intervals_cover_held_out_values():
+        assert pacf[k] == pytest.approx(np.linalg.solve(R, r[1:k + 1])[-1], abs=1e-12)
+
+
+def _plain_holt_winters(y, m, h):
+    """The same grid in a plain loop: (squared errors, forecasts) of the best weights."""
+    best = None
+    for _, a, b, g, _, _ in smoothing.SEASONAL_GRID:
+        level = np.mean(y[:m])
+        trend = (np.mean(y[m:2 * m]) - level) / m
+        season, total = [v - level for v in y[:m]], 0.0
+        for t, v in enumerate(y):
+            e = v - level - trend - season[t % m]
+            level, trend, total = level + trend + a * e, trend + b * e, total + e * e
+            season[t % m] += g * e
+        if best is None or total < best[0]:
+            best = total, [level + k * trend + season[(len(y) + k - 1) % m] for k in range(1, h + 1)]
+    return best
+
+
+def test_seasonal_fit_equals_a_plain_loop_and_bounds_cover(spark):
     rng = np.random.default_rng(3)
-    t = np.arange(400)
-    y = 20 + 0.05 * t + 4 * np.sin(2 * np.pi * t / 24) + rng.normal(scale=1.0, size=400)
-    f = fit.fit_ets_aaa(y[:352], 24)
-    mean, lo, hi = fit.forecast_ets_aaa(f, 48)
-    inside = np.mean((y[352:] >= lo) & (y[352:] <= hi))
-    assert inside >= 0.85
-    assert np.all(hi - lo > 0) and np.all(np.diff(hi - lo) >= -1e-9)
-
-
-def test_auto_ets_prefers_trend_on_trending_data():
-    t = np.arange(200, dtype=float)
-    y = 10 + 0.5 * t + np.random.default_rng(4).normal(scale=0.3, size=200)
-    assert fit.auto_ets(y)["name"] in ("ETS(A,A,N)", "ETS(A,Ad,N)", "ETS(M,A,N)", "ETS(M,Ad,N)")
-
-
-def test_grouped_fits_report_bad_series(spark):
-    # Made-up series for the test: a seasonal one, a constant one and a very short one.
-    rows = []
-    start = dt.date(2024, 1, 1)
-    for i in range(200):
-        rows.append(("good", start + dt.timedelta(days=i), int(10 + 3 * np.sin(2 * np.pi * i / 24) + (i % 5))))
-        rows.append(("flat", start + dt.timedelta(days=i), 4))
-    for i in range(60):
-        rows.append(("short", start + dt.timedelta(days=i), i % 3))
-    s = spark.createDataFrame(rows, "series string, ds date, y bigint")
-    split = split_last(s, 48)
-    hw = models.smoothing_forecasts(split, "holt_winters", 24).toPandas()
-    assert set(hw["series"]) == {"good", "flat", "short"}
-    assert (hw[hw.series == "short"]["status"] == "not fitted").all()
-    assert (hw[hw.series == "good"]["status"] == "ok").all() and len(hw[hw.series == "good"]) == 48
-    adf = models.adf_test(s).toPandas().set_index("series")
-    assert np.isnan(adf.loc["flat", "statistic"])
-    summ = models.model_summaries(split, 24)
-    assert summ.filter(F.col("series") == "good").count() >= 2
+    t = np.arange(200)
+    y = 20 + 0.05 * t + 4 * np.sin(2 * np.pi * t / 24) + rng.normal(size=200)
+    split = split_last(_frame(spark, {"a": y}), 48)
+    fits = smoothing.fitted(split, 24)
+    got = smoothing.forecasts(split, fits).orderBy("step").toPandas()
+    squares, want = _plain_holt_winters(y[:152], 24, 48)
+    assert fits.first().s.squares == pytest.approx(squares)
+    assert np.allclose(got.yhat, want)
+    width = (got.upper - got.lower).to_numpy()
+    assert np.all(np.diff(width) >= 0) and width[0] > 0
+    assert np.mean((got.y >= got.lower) & (got.y <= got.upper)) >= 0.85
+
+
+def test_form_follows_the_data_and_every_series_gets_forecasts(spark):
+    rng = np.random.default_rng(4)
+    series = {"trend": 10 + 0.5 * np.arange(200) + rng.normal(scale=0.3, size=200), "noise": rng.normal(size=200),
+              "flat": [4] * 60, "one": range(49), "zero": [0] * 70}
+    split = split_last(_frame(spark, series), 48)
+    for season in (None, 24):
+        fits = smoothing.fitted(split, season)
+        rows = smoothing.forecasts(split, fits).toPandas()
+        assert rows.groupby("series").size().to_dict() == dict.fromkeys(series, 48)
+        assert rows.yhat.notna().all() and np.allclose(rows[rows.series == "flat"].yhat, 4)
+        if season is None:
+            model = {r.series: r.model for r in fits.collect()}
+            assert model["trend"] in ("ETS(A,A,N)", "ETS(M,A,N)", "ETS(A,Ad,N)", "ETS(M,Ad,N)") and model["noise"] == "ETS(A,N,N)"
+        assert smoothing.summaries(fits).filter("bic IS NULL").isEmpty()

@@ -97,34 +97,34 @@ def oz_listed_products(pages: DataFrame) -> DataFrame:
                        F.col("i.offer_id").alias("seller_article"))
 
 
-def oz_product_details(pages: DataFrame) -> DataFrame:
-    """The latest detail page per (organization_id, product_id).
+def oz_detail_pages(pages: DataFrame) -> DataFrame:
+    """One row per detail page that names its product.
 
     The product id is read from the body's top level even when the rest of the body
     is broken; name and sku come from ``result`` only when the whole body is valid
-    and ``result`` is an object. Latest is the greatest page_id, chosen with a
-    ``max_by`` aggregate rather than a window.
+    and ``result`` is an object.
     """
     p = parse_body(pages, "oz_product_info")
     pid = F.coalesce(F.try_variant_get("j", "$.product_id", "bigint"), F.get_json_object("body", "$.product_id").try_cast("bigint"))
-    detail = F.struct(F.col("items.name").alias("name"), F.col("items.sku").alias("sku"))
-    d = p.select("organization_id", pid.alias("product_id"), "page_id", detail.alias("d")).filter(
-        F.col("product_id").isNotNull()
-    )
-    return d.groupBy("organization_id", "product_id").agg(F.max_by("d", "page_id").alias("d")).select(
-        "organization_id", "product_id", F.col("d.name").alias("name"), F.col("d.sku").alias("sku")
+    return p.select("organization_id", pid.alias("product_id"), "page_id", F.col("items.name").alias("name"),
+                    F.col("items.sku").alias("sku")).filter(F.col("product_id").isNotNull())
+
+
+def join_oz_products(listed: DataFrame, detail_pages: DataFrame) -> DataFrame:
+    """Listed products with name and sku of their latest detail page: the one with the
+    greatest page_id, chosen with a ``max_by`` aggregate rather than a window."""
+    keys = ["organization_id", "product_id"]
+    details = detail_pages.groupBy(*keys).agg(F.max_by(F.struct("name", "sku"), "page_id").alias("d"))
+    return listed.join(details, keys, "left").select(
+        "organization_id", org_label("organization_id").alias("organization"), "product_id",
+        "seller_article", F.col("d.name").alias("name"), F.col("d.sku").alias("sku"),
     )
 
 
 def flatten_oz_products(pages: DataFrame) -> DataFrame:
     """Each listed OZ product with its seller article and, from its latest detail page,
     name and OZ sku (NULL when the detail is missing or malformed)."""
-    listed = oz_listed_products(pages)
-    details = oz_product_details(pages)
-    return listed.join(details, ["organization_id", "product_id"], "left").select(
-        "organization_id", org_label("organization_id").alias("organization"), "product_id",
-        "seller_article", "name", "sku",
-    )
+    return join_oz_products(oz_listed_products(pages), oz_detail_pages(pages))
 
 
 def page_status(pages: DataFrame) -> DataFrame:

@@ -51,6 +51,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def written_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders below ``path`` that a finished write has marked as whole."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return sorted(f.getPath().getParent().getName() for f in found or [])
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Headered CSV export."""
     df.write.mode("overwrite").option("header", True).csv(path)

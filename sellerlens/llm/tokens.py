@@ -18,7 +18,7 @@ _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _UNEVEN = re.compile(f"[{_SPACE}]{{2}}|[\\0\t\r\v\f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 #: Pieces a worker remembers before it starts afresh (about 200 bytes each).
 CACHED_PIECES = 900_000
-_BATCH = 200
+_BATCH = 32
 
 _tokenizers: dict = {}
 
@@ -30,6 +30,7 @@ def _load(path: str):
 
         tok = Tokenizer.from_file(path)
         tok.encode_special_tokens = True  # their strings inside a text are ordinary text
+        tok.model._resize_cache(0)  # every piece comes once, so the library's own cache only costs time
         _tokenizers[path] = (tok, {})
     return _tokenizers[path]
 

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlens.operators import scoring as S
+from sellerlens.plans.publish import new_output
 from sellerlens.sources.schemas import RULES
+from sellerlens.sources.sinks import overwrite_table
 from sellerlens.sources.tables import Tables
 
 TARGET = "dpd_20_75"
@@ -103,18 +105,16 @@ def target_correlations(spark: SparkSession, data_dir: str, k: int = 15) -> Data
     )
 
 
-def rule_screening_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 170 rules screened for all, first-loan and repeat-loan applications."""
-    return S.screen_rules(_counts(spark, data_dir), MIN_GROUP)
+def rule_screening_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All 170 rules screened for all, first-loan and repeat-loan applications.
 
-
-def publish_rule_screening(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the significant rules per population, the IV table and the target
-    correlations; returns the full screening table."""
-    screened = rule_screening_report(spark, data_dir)
-    screened.filter("significant").write.mode("overwrite").partitionBy("population").parquet(
-        f"{out_dir}/significant_rules"
-    )
-    information_value(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/information_value")
-    target_correlations(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/target_correlations")
+    Writes the screening, its significant rules per population, the information values and
+    the target correlations as tables; returns the written screening.
+    """
+    out = out_dir or new_output(spark)
+    overwrite_table(S.screen_rules(_counts(spark, data_dir), MIN_GROUP), f"{out}/rule_screening")
+    screened = spark.read.parquet(f"{out}/rule_screening")
+    screened.filter("significant").write.mode("overwrite").partitionBy("population").parquet(f"{out}/significant_rules")
+    overwrite_table(information_value(spark, data_dir), f"{out}/information_value")
+    overwrite_table(target_correlations(spark, data_dir), f"{out}/target_correlations")
     return screened

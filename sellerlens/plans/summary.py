@@ -83,24 +83,29 @@ def _exact_sum(c: str) -> F.Column:
     return F.coalesce(F.sum(F.col(c).cast("decimal(38,6)")), F.lit(0).cast("decimal(38,6)"))
 
 
-def reconcile(t: Tables, period: Period) -> DataFrame:
-    """Revenue conservation per channel: WB after-discount revenue of the finance
-    roll-up against the report, rounded half to even to whole roubles; OZ own-price
-    revenue of the ledger against the report, exactly."""
-    wb_src = finance.finance_rollup(t.wb_finance, period).agg(_exact_sum("revenue_spp").alias("s"))
-    wb_rep = wb_report_rows(t, period).agg(_exact_sum("revenue_spp").alias("r"))
-    oz_src = ledger.ledger_measures(t.oz_ledger, period, ledger.REVENUE_MEASURES).agg(_exact_sum("revenue_op").alias("s"))
-    oz_rep = oz_report_rows(t, period).agg(_exact_sum("revenue_op").alias("r"))
-    wb = _pair(wb_src, wb_rep)
-    oz = _pair(oz_src, oz_rep)
-    wb = wb.select(F.lit("WB").alias("channel"), "s", "r", (F.bround("s", 0) == F.bround("r", 0)).alias("conserved"))
-    oz = oz.select(F.lit("OZ").alias("channel"), "s", "r", (F.col("s") == F.col("r")).alias("conserved"))
-    return wb.unionByName(oz).select(
-        "channel", F.col("s").cast("double").alias("source_total"), F.col("r").cast("double").alias("report_total"),
-        (F.col("r") - F.col("s")).cast("double").alias("difference"), "conserved",
+def reconcile_channel(t: Tables, period: Period, channel: str, report: DataFrame) -> DataFrame:
+    """Revenue conservation of one channel's ``report``: for WB the after-discount revenue of
+    the finance roll-up, rounded half to even to whole roubles; for OZ the own-price revenue
+    of the ledger, exactly."""
+    if channel == "WB":
+        source, revenue = finance.finance_rollup(t.wb_finance, period), "revenue_spp"
+        conserved = F.bround("s", 0) == F.bround("r", 0)
+    else:
+        source, revenue = ledger.ledger_measures(t.oz_ledger, period, ledger.REVENUE_MEASURES), "revenue_op"
+        conserved = F.col("s") == F.col("r")
+    totals = _pair(source.agg(_exact_sum(revenue).alias("s")), report.agg(_exact_sum(revenue).alias("r")))
+    return totals.select(
+        F.lit(channel).alias("channel"), F.col("s").cast("double").alias("source_total"), F.col("r").cast("double").alias("report_total"),
+        (F.col("r") - F.col("s")).cast("double").alias("difference"), conserved.alias("conserved"),
     )
 
 
+def reconcile(t: Tables, period: Period) -> DataFrame:
+    """Revenue conservation of both channel reports against their sources."""
+    return reconcile_channel(t, period, "WB", wb_report_rows(t, period)).unionByName(
+        reconcile_channel(t, period, "OZ", oz_report_rows(t, period)))
+
+
 def _pair(one_row_a: DataFrame, one_row_b: DataFrame) -> DataFrame:
     """Put two one-row aggregates side by side with an equi-join on a constant key."""
     return one_row_a.withColumn("_k", F.lit(1)).join(F.broadcast(one_row_b.withColumn("_k", F.lit(1))), "_k").drop("_k")

@@ -1,12 +1,14 @@
 """Personal data in texts: fixed patterns first, then contexts learned from their finds.
 
 Four kinds have a fixed form: e-mail addresses, IPv4 addresses, payment cards and phone
-numbers. Other identifiers (account, customer or document numbers) have none, but people
-introduce them with the same words. So the two words before every identifier-like token
-of the corpus form a graph of contexts and tokens. Tokens that the fixed patterns found
-are seeds; a context scores by the share of trusted tokens it introduces, a token by the
-contexts that introduce it, and both are scored again for a few rounds. Contexts that
-end above a threshold mark the unseen identifiers that follow them.
+numbers. Other identifiers (account, customer or document numbers, keys) have none, but
+people write them in the same places. So the one and two words on either side of every
+identifier-like token of the corpus are its contexts. Tokens that the fixed patterns found
+are seeds. A context scores by the trust in the tokens it holds, and a token that is no
+seed is judged by the words on its other side, so a phrase that only ever introduces
+account numbers qualifies through what follows them. Tokens in a context that passes the
+threshold count as seeds from then on, until scores settle; those contexts mark the unseen
+identifiers in them.
 
 All steps are DataFrame functions. Positions count code points; ends are exclusive.
 """
@@ -30,9 +32,14 @@ KINDS = [*PATTERNS, "identifier"]
 #: A run of six or more such characters with a digit or an @ in it.
 IDENTIFIER = r"(?<![A-Za-z0-9@._%+-])(?=[A-Za-z._%+-]*+[0-9@])[A-Za-z0-9@._%+-]{6,}+"
 _BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-SPANS = "array<struct<start:int,stop:int,value:string,before:string>>"
-#: A context needs so many different seeds, and this score, to mark tokens.
-MIN_SEEDS, MIN_SCORE, ROUNDS = 5, 0.8, 3
+SPANS = "array<struct<start:int,stop:int,value:string,before:string,after:string>>"
+#: A context needs trust in so many different tokens, and this score, to mark tokens.
+MIN_SEEDS, MIN_SCORE = 5, 0.8
+#: Scores have settled when none moves further than this in a round; most corpora need 4 to 8 rounds.
+SETTLED, MAX_ROUNDS = 0.05, 20
+#: The last two words before a token and the first two after it.
+_LEFT = r"(?:([^\s0-9]++)\s++)?([^\s0-9]++)[\s\"'(<]*+$"
+_RIGHT = r"^[\s\"')>.,;:]*+([^\s0-9]++)(?:\s++([^\s0-9]++))?"
 
 
 def _valid(kind: str):
@@ -50,14 +57,16 @@ def _tests(value: Column) -> dict[str, Column]:
 
 
 def _spans(matches: Column, gaps: Column) -> Column:
-    """Positions of ``matches`` from the texts between them, with the end of each such text."""
+    """Positions of ``matches`` from the texts between them, with the ends of the texts around each."""
     def step(done: Column, x: Column) -> Column:
         start = done["at"] + F.length(x["gap"])
         stop = start + F.length(x["match"])
-        one = F.struct(start.alias("start"), stop.alias("stop"), x["match"].alias("value"), F.right(x["gap"], F.lit(80)).alias("before"))
+        one = F.struct(start.alias("start"), stop.alias("stop"), x["match"].alias("value"),
+                       F.right(x["gap"], F.lit(80)).alias("before"), F.left(x["next"], F.lit(80)).alias("after"))
         return F.struct(stop.alias("at"), F.concat(done["spans"], F.array(one)).alias("spans"))
 
-    pairs = F.zip_with(matches, F.slice(gaps, 1, F.size(matches)), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
+    around = F.zip_with(F.slice(gaps, 1, F.size(matches)), F.slice(gaps, 2, F.size(matches)), lambda g, n: F.struct(g.alias("gap"), n.alias("next")))
+    pairs = F.zip_with(matches, around, lambda m, g: F.struct(m.alias("match"), g["gap"].alias("gap"), g["next"].alias("next")))
     return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")), step, lambda done: done["spans"])
 
 
@@ -74,24 +83,43 @@ def found_spans(docs: DataFrame) -> DataFrame:
                               .otherwise(F.array().cast(SPANS)) for k, p in patterns.items()}).drop(*[f"_{k}" for k in patterns])
 
 
+def contexts_of(token: Column) -> Column:
+    """The words beside a span: ``<`` and the one or two before it, ``>`` and the one or two after it."""
+    before, after = F.lower(token["before"]), F.lower(token["after"])
+    far, near = (F.regexp_extract(before, _LEFT, k) for k in (1, 2))
+    first, second = (F.regexp_extract(after, _RIGHT, k) for k in (1, 2))
+    return F.array_compact(F.array(
+        F.when(near != "", F.concat(F.lit("<"), near)), F.when(far != "", F.concat(F.lit("<"), far, F.lit(" "), near)),
+        F.when(first != "", F.concat(F.lit(">"), first)), F.when(second != "", F.concat(F.lit(">"), first, F.lit(" "), second))))
+
+
 def learned_contexts(tokens: DataFrame) -> DataFrame:
-    """Contexts that introduce identifiers, from (context, value, seed boolean).
+    """Contexts that hold identifiers, from (context, value, seed boolean).
 
-    A token's trust is 1 for a seed, else the chance that at least one of its contexts is
-    right. A context's score is the mean trust of its different tokens, with one untrusted
-    token added, so that rare contexts score low.
+    A context's score is the mean trust in its different tokens, with one untrusted token
+    added, so that rare contexts score low. Trust is 1 for seeds and for tokens in a context
+    that passes, else the mean score of the token's contexts on the other side; tokens
+    without such a score say nothing.
     """
     pairs = staged(tokens.groupBy("context", "value").agg(F.max("seed").alias("seed")), "contexts")
-    trust = pairs.withColumn("trust", F.col("seed").cast("double"))
-    for k in range(ROUNDS):
-        scores = trust.groupBy("context").agg((F.sum("trust") / (F.count("*") + 1)).alias("score"),
-                                              F.count_if("seed").alias("seeds"))
-        if k == ROUNDS - 1:
-            return staged(scores.filter((F.col("seeds") >= MIN_SEEDS) & (F.col("score") >= MIN_SCORE)).select("context"), "context-scores")
-        scored = staged(pairs.join(scores, "context"), "context-scores")
-        doubt = scored.groupBy("value").agg(F.exp(F.sum(F.log1p(-F.col("score")))).alias("doubt"))
-        trust = scored.select("context", "value", "seed").join(doubt, "value").withColumn(
-            "trust", F.when(F.col("seed"), 1.0).otherwise(1 - F.col("doubt")))
+    common = pairs.groupBy("context").agg(F.count("*").alias("n"), F.count_if("seed").cast("double").alias("trusted")).filter(F.col("n") >= MIN_SEEDS)
+    scores = staged(common.select("context", "trusted", (F.col("trusted") / (F.col("n") + 1)).alias("score")), "context-scores")
+    pairs = staged(pairs.join(scores.select("context"), "context"), "contexts")
+    passes = (F.col("trusted") >= MIN_SEEDS) & (F.col("score") >= MIN_SCORE)
+    left = F.col("context").startswith("<")
+    for _ in range(MAX_ROUNDS):
+        scored = pairs.join(scores, "context")
+        views = scored.groupBy("value").agg(F.avg(F.when(left, F.col("score"))).alias("by_left"), F.avg(F.when(~left, F.col("score"))).alias("by_right"),
+                                            F.max(F.col("seed") | passes).alias("sure"))
+        trust = F.when(F.col("sure"), 1.0).when(left, F.col("by_right")).otherwise(F.col("by_left"))
+        judged = scored.join(views, "value").groupBy("context").agg(
+            F.coalesce(F.sum(trust), F.lit(0.0)).alias("trusted"), F.count(trust).alias("n"), F.max("score").alias("last"))
+        scores = staged(judged.select("context", "trusted", (F.col("trusted") / (F.col("n") + 1)).alias("score"), "last"), "context-scores")
+        settled = scores.filter(F.abs(F.col("score") - F.col("last")) > SETTLED).isEmpty()
+        scores = scores.drop("last")
+        if settled:
+            break
+    return scores.filter(passes).select("context")
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -106,11 +134,10 @@ def personal_data(docs: DataFrame) -> DataFrame:
     base = F.concat(*[F.col(k) for k in PATTERNS])
     tokens = rows.filter(F.size("identifier") > 0).select("_row", F.explode("identifier").alias("t"), base.alias("base"))
     seed = F.exists("base", lambda s: (s["start"] < F.col("t.stop")) & (s["stop"] > F.col("t.start")))
-    words = F.regexp_extract(F.lower("t.before"), r"([^\s0-9]++)\s++([^\s0-9]++)[\s\"'(<]*+$", 0)
-    tokens = staged(tokens.select("_row", "t", seed.alias("seed"), F.trim(F.regexp_replace(words, r"\s+", " ")).alias("context"))
-                    .filter("context <> ''"), "identifiers")
-    contexts = learned_contexts(tokens.select("context", F.col("t.value").alias("value"), "seed"))
-    added = tokens.filter("NOT seed").join(contexts, "context").groupBy("_row").agg(F.collect_list("t").alias("added"))
+    tokens = staged(tokens.select("_row", "t", seed.alias("seed"), contexts_of(F.col("t")).alias("contexts")), "identifiers")
+    placed = tokens.withColumn("context", F.explode("contexts"))
+    contexts = learned_contexts(placed.select("context", F.col("t.value").alias("value"), "seed"))
+    added = placed.filter("NOT seed").join(contexts, "context").groupBy("_row").agg(F.collect_set("t").alias("added"))
     return rows.drop("identifier").join(added, "_row", "left").withColumn(
         "identifier", F.coalesce("added", F.array().cast(SPANS))).drop("_row", "added")
 

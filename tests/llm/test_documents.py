@@ -220,3 +220,12 @@ def test_contexts_find_unseen_identifiers(spark, docs):
     masked = {r.doc_id: r.text for r in personal_data.masked(made_up).collect()}
     assert masked[0] == "Some words. My account number is [identifier] thanks" and masked[1] == masked[0].replace("identifier", "email")
     assert masked[101] == rows[61][1] and personal_data.masked(docs).count() == len(ROWS)
+
+
+def test_contexts_without_any_seed_are_learned(spark):
+    # Made-up addresses and account numbers: no address ever follows "customer account".
+    rows = [(k, f"Write to u{k}@mail.org for details w{'abcdefgh'[k % 8]}") for k in range(40)]
+    rows += [(100 + k, f"Her customer account ZX{k * 7919:06d} {'for details' if k % 2 else 'x' + chr(97 + k)} was closed") for k in range(20)]
+    rows += [(200 + k, f"Part catalogue item code AB{k:05d} is sold out") for k in range(40)]
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).filter(F.size("identifier") > 0)
+    assert sorted((r.doc_id, r.identifier[0].value) for r in found.collect()) == [(100 + k, f"ZX{k * 7919:06d}") for k in range(20)]

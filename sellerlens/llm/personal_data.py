@@ -130,7 +130,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
     texts, repeated rows and tables without finds are ordinary cases with empty arrays. A
     column of ``docs`` that is named like a kind is replaced.
     """
-    rows = staged(found_spans(docs).drop("text"), "personal-data").withColumn("_row", F.monotonically_increasing_id())
+    # Numbers are written with their rows: a later read may split the files in other ways.
+    rows = staged(found_spans(docs).drop("text").withColumn("_row", F.monotonically_increasing_id()), "personal-data")
     base = F.concat(*[F.col(k) for k in PATTERNS])
     tokens = rows.filter(F.size("identifier") > 0).select("_row", F.explode("identifier").alias("t"), base.alias("base"))
     seed = F.exists("base", lambda s: (s["start"] < F.col("t.stop")) & (s["stop"] > F.col("t.start")))

@@ -229,3 +229,17 @@ def test_contexts_without_any_seed_are_learned(spark):
     rows += [(200 + k, f"Part catalogue item code AB{k:05d} is sold out") for k in range(40)]
     found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).filter(F.size("identifier") > 0)
     assert sorted((r.doc_id, r.identifier[0].value) for r in found.collect()) == [(100 + k, f"ZX{k * 7919:06d}") for k in range(20)]
+
+
+def test_identifiers_stay_with_their_documents_when_files_split_anew(spark):
+    # Made-up addresses and account numbers.
+    rows = [(k, f"My account number is {f'u{k}@mail.org' if k % 5 else f'ZX{k * 7919:06d}'} thanks") for k in range(160)]
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string").repartition(8, "doc_id"))
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "4m")  # one file to a task from here on
+    try:
+        got = {r.doc_id: [x.value for x in r.identifier] for r in found.collect()}
+    finally:
+        spark.conf.set(key, before)
+    assert got == {k: [] if k % 5 else [f"ZX{k * 7919:06d}"] for k in range(160)}

@@ -1,11 +1,11 @@
 """Main text of web pages, without what a site's template repeats.
 
 Elements that are never article text (menus, footers, forms, scripts and the like) go by
-their name or by words in their class, id or role. A site's own boilerplate has no fixed
-names, but it recurs: every element's subtree is hashed, Spark counts each hash per host
-over pages with different headlines, and subtrees that recur on many of them are deleted
-from all pages of that host. Copies of one article share its headline and count once, and
-paragraphs of a marked article never count, so shared passages stay.
+their name or by words in their class, id or role. A site's own
+boilerplate has no fixed names, but it recurs: every element's subtree is hashed, Spark
+counts each hash per host over different articles, and subtrees that recur in enough of
+them are deleted from all pages of that host. Copies of one article share its headline and
+count once, and paragraphs of a marked article never count, so shared passages stay.
 """
 
 from __future__ import annotations
@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from sellerlens.llm.staging import staged
 from sellerlens.session import ship_package
 
-#: A subtree is boilerplate on at least so many headlines and this share of a host's. The
-#: share bounds the deleted subtrees per host by the mean elements of a page over it.
-MIN_HEADLINES, MIN_SHARE = 8, 0.1
+#: A subtree is boilerplate in so many different articles of a host, however large the host is.
+MIN_ARTICLES = 8
 
 _RAW = "script|style|noscript|template|textarea|svg|iframe|title"
 _TAGS = re.compile(
@@ -44,22 +43,25 @@ _CLOSES = {"li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"),
 class Page:
     """Text blocks of one page and the subtrees that hold them.
 
-    ``blocks``: [text, dropped, inside an article, characters inside links]. ``subtrees``:
-    (hash, first block, end block), without those that hold or belong to article prose.
+    ``blocks``: [text, dropped, inside an article, characters inside links]. ``subtrees``: (hash, first block, end block), without those
+    that hold or belong to article prose.
     """
 
     def __init__(self, html: str):
         import xxhash
 
         self._hash = xxhash.xxh64_intdigest
-        self.blocks, self.subtrees, self.headline = [], [], ""
+        self.blocks, self.subtrees, self.headline, self._title = [], [], "", ""
         self._text, self._linked = [], 0
-        # [name, dropped, in article, parts of the hash, first block]
+        # [name, dropped by its name, in article, parts of the hash, first block]
         self._open = [["", False, False, [], 0]]
+        self._named = []  # (first block, end block) of elements to drop
         at = 0
         for m in _TAGS.finditer(html):
             self._add(html[at:m.start()])
             at = m.end()
+            if m[1] and m[1].lower() == "title":
+                self._title = self._title or m[0]
             name = (m[3] or "").lower()
             if not name:
                 continue
@@ -71,6 +73,14 @@ class Page:
         self._block()
         while len(self._open) > 1:
             self._pop()
+        for first, end in self._named:
+            for k in range(first, end):
+                self.blocks[k][1] = True
+        self.subtrees = [x for x in self.subtrees if not all(b[1] for b in self.blocks[x[1]:x[2]])]
+
+    def article(self) -> str:
+        """What copies of one article share: its headline, else the title and the longest block."""
+        return self.headline or self._title + max((b[0] for b in self.blocks), key=len, default="")
 
     def _add(self, raw: str) -> None:
         if raw:
@@ -83,7 +93,7 @@ class Page:
         text = " ".join("".join(self._text).split())
         top = self._open[-1]
         if text:
-            self.blocks.append([text, top[1], top[2], self._linked])
+            self.blocks.append([text, False, top[2], self._linked])
             top[3].append(text)
             if not self.headline and any(x[0] == "h1" for x in self._open):
                 self.headline = text
@@ -101,8 +111,9 @@ class Page:
             self._close_implied(name)
         top = self._open[-1]
         article = top[2] or name in ("article", "main")
-        words = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
-        dropped = (top[1] or name in _DROPPED or (name == "header" and not article) or (name not in ("html", "body", "main") and bool(words & _BOILERPLATE)))
+        names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
+        dropped = (name in _DROPPED or (name == "header" and not article)
+                   or (name not in ("html", "body", "main") and not names.isdisjoint(_BOILERPLATE)))
         self._open.append([name, dropped, article, [name], len(self.blocks)])
 
     def _close_implied(self, name: str) -> None:
@@ -129,7 +140,9 @@ class Page:
         end = len(self.blocks)
         digest = self._hash("\x00".join(parts))
         self._open[-1][3].append(str(digest))
-        if end > first and not dropped and name not in ("html", "body", "main", "article") and not (article and name in _PROSE):
+        if dropped and end > first:
+            self._named.append((first, end))
+        if end > first and name not in ("html", "body", "main", "article") and not (article and name in _PROSE):
             self.subtrees.append((digest - (digest >> 63 << 64), first, end))
 
     def text(self, template: set[int]) -> str:
@@ -150,8 +163,12 @@ def url_host(url: Column) -> Column:
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def template_subtrees(pages: DataFrame) -> DataFrame:
-    """(host, template): hashes of the subtrees that recur over the pages of each host."""
+def _page_key() -> Column:
+    return F.xxhash64(url_host(F.col("url")), F.col("html").cast("string"))
+
+
+def page_subtrees(pages: DataFrame) -> DataFrame:
+    """(host, page, subtree, article): the subtrees of every page, which a hash of its content names."""
     ship_package(pages.sparkSession)
 
     def subtrees(batches):
@@ -160,20 +177,22 @@ def template_subtrees(pages: DataFrame) -> DataFrame:
 
         for batch in batches:
             rows = []
-            for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for host, key, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 page = Page(html.as_py() or "")
-                headline = xxhash.xxh32_intdigest(page.headline)
-                rows += [(host, h, headline) for h in {0, *(s[0] for s in page.subtrees)}]  # 0 counts the page itself
-            columns = list(zip(*rows)) or [[], [], []]
-            yield pa.record_batch({"host": pa.array(columns[0], pa.string()), "subtree": pa.array(columns[1], pa.int64()),
-                                   "headline": pa.array(columns[2], pa.int64())})
+                article = xxhash.xxh32_intdigest(page.article())
+                rows += [(host, key, h, article) for h in {s[0] for s in page.subtrees}]
+            columns = list(zip(*rows)) or [[], [], [], []]
+            yield pa.record_batch({"host": pa.array(columns[0], pa.string()), **{
+                name: pa.array(values, pa.int64()) for name, values in zip(("page", "subtree", "article"), columns[1:])}})
+
+    seen = pages.select(url_host(F.col("url")).alias("host"), _page_key().alias("page"), F.col("html").cast("string"))
+    return staged(seen.mapInArrow(subtrees, "host string, page long, subtree long, article long"), "subtrees")
+
 
-    seen = pages.select(url_host(F.col("url")).alias("host"), F.col("html").cast("string"))
-    seen = seen.mapInArrow(subtrees, "host string, subtree long, headline long").distinct()
-    counts = staged(seen.groupBy("host", "subtree").agg(F.count("*").alias("n")).filter((F.col("subtree") == 0) | (F.col("n") >= MIN_HEADLINES)), "subtrees")
-    hosts = counts.filter("subtree = 0").select("host", F.col("n").alias("headlines"))
-    often = counts.filter("subtree <> 0").join(hosts, "host").filter(F.col("n") >= MIN_SHARE * F.col("headlines"))
-    return staged(often.groupBy("host").agg(F.collect_set("subtree").alias("template")), "templates")
+def template_subtrees(subtrees: DataFrame) -> DataFrame:
+    """(host, subtree): those of ``page_subtrees`` that recur in different articles of their host."""
+    seen = subtrees.select("host", "subtree", "article").distinct()
+    return staged(seen.groupBy("host", "subtree").count().filter(F.col("count") >= MIN_ARTICLES).select("host", "subtree"), "templates")
 
 
 def main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -183,11 +202,13 @@ def main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame
     empty page gives an empty text; pages without a host form a host of their own; repeated
     rows stay. ``templates`` defaults to those of the same pages.
     """
-    templates = template_subtrees(pages) if templates is None else templates
+    subtrees = page_subtrees(pages)
+    templates = template_subtrees(subtrees) if templates is None else templates
+    repeated = subtrees.join(templates, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("_template"))
 
     @F.pandas_udf("string")
     def extract(html, template):
         return html.combine(template, lambda h, t: Page(h or "").text(set() if t is None else set(t)))
 
-    ready = pages.withColumn("_host", url_host(F.col("url"))).join(templates.toDF("_host", "_template"), "_host", "left")
-    return ready.withColumn("text", extract(F.col("html").cast("string"), "_template")).drop("_host", "_template")
+    ready = pages.withColumn("_page", _page_key()).join(repeated.withColumnRenamed("page", "_page"), "_page", "left")
+    return ready.withColumn("text", extract(F.col("html").cast("string"), "_template")).drop("_page", "_template")

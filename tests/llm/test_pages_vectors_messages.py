@@ -25,6 +25,14 @@ def test_recurring_subtrees_go_and_articles_stay(spark):
     assert found[305] == "Head 5\nShared passage" and len(found) == len(rows)
 
 
+def test_templates_of_a_section_and_of_pages_without_headlines_go(spark):
+    note = "<div><p>Section note</p></div>"
+    rows = [(k, "http://large.example/", f"<div><h1>Story {k}</h1><p>Own {k}</p></div>{note if k < 10 else ''}") for k in range(200)]
+    rows += [(300 + k, "http://bare.example/", f"<title>Site</title><div><p>A story of its own {k}</p></div>{note}") for k in range(10)]
+    found = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[3] == "Story 3\nOwn 3" and found[305] == "A story of its own 5"
+
+
 def test_url_rules_and_patterns(spark):
     urls = {"HTTP://Www.A.NET/x?y": ("www.a.net", "/x", "net/", "block"), "http://example.net/en/a#b": ("example.net", "/en/a", "example.net/en/", "allow"),
             "http://sub.example.com/de/": ("sub.example.com", "/de/", "example.com/de/", "block"), "http://a.net": ("a.net", "", None, "allow"),

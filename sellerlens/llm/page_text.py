@@ -1,7 +1,7 @@
 """Main text of web pages, without what a site's template repeats.
 
 Elements that are never article text (menus, footers, forms, scripts and the like) go by
-their name or by words in their class, id or role. A site's own
+their name or by a whole class, id or role, unless they hold the article. A site's own
 boilerplate has no fixed names, but it recurs: every element's subtree is hashed, Spark
 counts each hash per host over different articles, and subtrees that recur in enough of
 them are deleted from all pages of that host. Copies of one article share its headline and
@@ -52,10 +52,11 @@ class Page:
 
         self._hash = xxhash.xxh64_intdigest
         self.blocks, self.subtrees, self.headline, self._title = [], [], "", ""
+        self._heading = None  # block of the headline
         self._text, self._linked = [], 0
         # [name, dropped by its name, in article, parts of the hash, first block]
         self._open = [["", False, False, [], 0]]
-        self._named = []  # (first block, end block) of elements to drop
+        self._named = []  # (first block, end block) of elements to drop unless they hold the article
         at = 0
         for m in _TAGS.finditer(html):
             self._add(html[at:m.start()])
@@ -74,14 +75,21 @@ class Page:
         while len(self._open) > 1:
             self._pop()
         for first, end in self._named:
-            for k in range(first, end):
-                self.blocks[k][1] = True
+            if not self._holds_article(first, end):
+                for k in range(first, end):
+                    self.blocks[k][1] = True
         self.subtrees = [x for x in self.subtrees if not all(b[1] for b in self.blocks[x[1]:x[2]])]
 
     def article(self) -> str:
         """What copies of one article share: its headline, else the title and the longest block."""
         return self.headline or self._title + max((b[0] for b in self.blocks), key=len, default="")
 
+    def _holds_article(self, first: int, end: int) -> bool:
+        """Whether the blocks are the headline with text below it, or without one most of the page."""
+        if self._heading is not None:
+            return first <= self._heading < end - 1
+        return 2 * sum(len(b[0]) for b in self.blocks[first:end]) > sum(len(b[0]) for b in self.blocks)
+
     def _add(self, raw: str) -> None:
         if raw:
             text = unescape(raw)
@@ -96,7 +104,7 @@ class Page:
             self.blocks.append([text, False, top[2], self._linked])
             top[3].append(text)
             if not self.headline and any(x[0] == "h1" for x in self._open):
-                self.headline = text
+                self.headline, self._heading = text, len(self.blocks) - 1
         self._text, self._linked = [], 0
 
     def _start(self, name: str, attributes: str) -> None:
@@ -111,9 +119,9 @@ class Page:
             self._close_implied(name)
         top = self._open[-1]
         article = top[2] or name in ("article", "main")
-        names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
+        names = {w for m in _NAMES.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split()}
         dropped = (name in _DROPPED or (name == "header" and not article)
-                   or (name not in ("html", "body", "main") and not names.isdisjoint(_BOILERPLATE)))
+                   or (name not in ("html", "body", "main", "article") and not names.isdisjoint(_BOILERPLATE)))
         self._open.append([name, dropped, article, [name], len(self.blocks)])
 
     def _close_implied(self, name: str) -> None:

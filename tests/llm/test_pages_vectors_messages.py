@@ -33,6 +33,13 @@ def test_templates_of_a_section_and_of_pages_without_headlines_go(spark):
     assert found[3] == "Story 3\nOwn 3" and found[305] == "A story of its own 5"
 
 
+@pytest.mark.parametrize("start, end", [('<div class="content has-sidebar">', "</div>"), ('<article class="post share-enabled">', "</article>"),
+                                        ('<div class="page sidebar">', "</div>")])
+def test_no_class_name_drops_the_article(start, end):
+    html = f"{start}<h1>Head</h1><p>Story</p>{end}<div class='left sidebar'><p>Other</p></div>"
+    assert page_text.Page(html).text(set()) == "Head\nStory"
+
+
 def test_url_rules_and_patterns(spark):
     urls = {"HTTP://Www.A.NET/x?y": ("www.a.net", "/x", "net/", "block"), "http://example.net/en/a#b": ("example.net", "/en/a", "example.net/en/", "allow"),
             "http://sub.example.com/de/": ("sub.example.com", "/de/", "example.com/de/", "block"), "http://a.net": ("a.net", "", None, "allow"),

@@ -43,7 +43,7 @@ _CLOSES = {"li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"),
 class Page:
     """Text blocks of one page and the subtrees that hold them.
 
-    ``blocks``: [text, dropped, inside an article, characters inside links]. ``subtrees``: (hash, first block, end block), without those
+    ``blocks``: [text, dropped]. ``subtrees``: (hash, first block, end block), without those
     that hold or belong to article prose.
     """
 
@@ -101,7 +101,9 @@ class Page:
         text = " ".join("".join(self._text).split())
         top = self._open[-1]
         if text:
-            self.blocks.append([text, False, top[2], self._linked])
+            # Bare links outside prose are a menu.
+            menu = 2 * self._linked > len(text) and not any(x[2] or x[0] in _PROSE - _INLINE for x in self._open)
+            self.blocks.append([text, menu])
             top[3].append(text)
             if not self.headline and any(x[0] == "h1" for x in self._open):
                 self.headline, self._heading = text, len(self.blocks) - 1
@@ -154,15 +156,12 @@ class Page:
             self.subtrees.append((digest - (digest >> 63 << 64), first, end))
 
     def text(self, template: set[int]) -> str:
-        """The kept blocks. A page that marks an article gives its blocks only; elsewhere a
-        block that is mostly links counts as a menu."""
+        """The blocks that neither their element's name nor ``template`` drops."""
         for digest, first, end in self.subtrees:
             if digest in template:
                 for k in range(first, end):
                     self.blocks[k][1] = True
-        kept = [b for b in self.blocks if not b[1]]
-        marked = [b[0] for b in kept if b[2]]
-        return "\n".join(marked or [b[0] for b in kept if 2 * b[3] <= len(b[0])])
+        return "\n".join(b[0] for b in self.blocks if not b[1])
 
 
 def url_host(url: Column) -> Column:

@@ -40,6 +40,11 @@ def test_no_class_name_drops_the_article(start, end):
     assert page_text.Page(html).text(set()) == "Head\nStory"
 
 
+def test_story_beside_marked_teasers_and_linked_paragraphs_stay():
+    html = "<div><h1>Head</h1><p>Story</p><p><a href='/x'>A linked paragraph</a></p></div><article><h3>Teaser</h3></article>"
+    assert page_text.Page(html).text(set()) == "Head\nStory\nA linked paragraph\nTeaser"
+
+
 def test_url_rules_and_patterns(spark):
     urls = {"HTTP://Www.A.NET/x?y": ("www.a.net", "/x", "net/", "block"), "http://example.net/en/a#b": ("example.net", "/en/a", "example.net/en/", "allow"),
             "http://sub.example.com/de/": ("sub.example.com", "/de/", "example.com/de/", "block"), "http://a.net": ("a.net", "", None, "allow"),

@@ -19,10 +19,14 @@ from sellerlens.session import ship_package
 #: (host, path, verdict): a rule fits its host and all subdomains where the path starts so.
 HOST_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 #: Blocked patterns: * is any text, ^ a character that is no letter or digit, or the end, | the URL's start or end.
+#: Every ^ takes a character of its own, so words that may share one separator have a second pattern.
 PATTERNS = [
-    "^casino^", "^poker^", "^bets^", "^betting^", "^jackpot^", "^pills^", "^viagra^", "^pharmacy^*^discount^", "^adult^", "^porn^", "^xxx^",
-    "^escort^", "^warez^", "^keygen^", "^torrent^*^download^", "^spam^", "^payday^loan", "^replica^watches^", "^doubleclick^", "^adserver^",
-    "^ads^", "^adclick^", "^affiliate^*^click^", "/wp-login.php^", "/wp-admin/", "/cgi-bin/", "/xmlrpc.php^", "/cart/checkout^",
+    "^casino^", "^poker^", "^bets^", "^betting^", "^jackpot^", "^pills^", "^viagra^", "^pharmacy^discount^", "^pharmacy^*^discount^",
+    "^adult^", "^porn^", "^xxx^",
+    "^escort^", "^warez^", "^keygen^", "^torrent^download^", "^torrent^*^download^",
+    "^spam^", "^payday^loan", "^replica^watches^", "^doubleclick^", "^adserver^",
+    "^ads^", "^adclick^", "^affiliate^click^", "^affiliate^*^click^",
+    "/wp-login.php^", "/wp-admin/", "/cgi-bin/", "/xmlrpc.php^", "/cart/checkout^",
     "/user/register^", "/account/login^", "^sessionid=", "^phpsessid=", ".exe|", ".apk|", ".zip|", ".iso|",
 ]
 _TOKEN = re.compile("[a-z0-9]+")

@@ -55,6 +55,13 @@ def test_url_rules_and_patterns(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in url_rules.judge_urls(rows).collect()} == urls
 
 
+@pytest.mark.parametrize("url, blocked", [
+    ("http://a.com/torrent/download/", True), ("http://pharmacy-discount.com/", True), ("http://a.com/affiliate?click=1", True),
+    ("http://a.com/torrent/x/download", True), ("http://a.com/torrent/downloads/", False), ("http://a.com/torrentdownload/", False)])
+def test_two_words_may_share_a_separator(url, blocked):
+    assert any(url_rules.pattern_regex(p).search(url) for p in url_rules.PATTERNS) == blocked
+
+
 def test_index_finds_what_running_every_pattern_finds(spark):
     draw = np.random.default_rng(0)
     words = ["a", "casino", "ads", "cgi", "bin", "torrent", "download", "zip", "x1", "payday", "loans"]

@@ -35,7 +35,7 @@ _BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 SPANS = "array<struct<start:int,stop:int,value:string,before:string,after:string>>"
 #: A context needs trust in so many different tokens, and this score, to mark tokens.
 MIN_SEEDS, MIN_SCORE = 5, 0.8
-#: Scores have settled when none moves further than this in a round; most corpora need 4 to 8 rounds.
+#: Scores have settled when none moves further than this in a round.
 SETTLED, MAX_ROUNDS = 0.05, 20
 #: The last two words before a token and the first two after it.
 _LEFT = r"(?:([^\s0-9]++)\s++)?([^\s0-9]++)[\s\"'(<]*+$"

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlens.llm import mixing, near_vectors, packing, page_text, personal_data, quality, simhash, token_files, url_rules
+from sellerlens.llm import (mixing, near_vectors, packing, page_text, personal_data, quality, simhash, spelling, token_files, toxicity, url_rules,
+                            whitening)
 from sellerlens.llm.staging import new_folder
 from sellerlens.sources.tables import table_path
 
@@ -85,3 +86,32 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and component of every embedding at cosine 0.98 within its label."""
     return near_vectors.near_vectors(_read(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str, components: int = 32) -> DataFrame:
+    """Every embedding on the first whitened components, one row per vector and component,
+    with the component's share of the variance and the worst error of the whole whitening."""
+    vectors = _read(spark, data_dir, "embeddings")
+    model = whitening.fit_whitening(vectors, components)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    error = whitening.identity_error(vectors, model)
+    rows = model.apply(vectors).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    shares = F.array(*[F.lit(float(x)) for x in model.explained])
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                       "whitened", F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score and prediction of every document. A quarter of the ids is held out:
+    their labels are never learnt from."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = _read(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(docs, _read(spark, data_dir, "labels").filter(~held_out))
+    scored = model.apply(docs.select("doc_id", "text"), "score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def spelling_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of all documents with their neighbours, commoner form and root."""
+    return spelling.spelling_variants(_read(spark, data_dir, "documents"))

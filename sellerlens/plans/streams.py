@@ -5,10 +5,19 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sellerlens.session import checkpoint_root
-from sellerlens.sources.tables import table_path
-from sellerlens.streaming import stock_stream
+from sellerlens.sources.tables import read_table, table_path
+from sellerlens.streaming import finance_lines, stock_stream
+
+
+#: Batches in which a stock history is filled when its job starts from nothing.
+HISTORY_BATCHES = 4
+
+
+def _new_root(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
 def wb_stock_daily_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -18,6 +27,31 @@ def wb_stock_daily_stream(spark: SparkSession, data_dir: str, root: str | None =
     again to resume. Without one, a new folder under the session's checkpoint
     folder is used, so the whole table is read as fresh input.
     """
-    root = root or f"{checkpoint_root(spark)}/wb_stock_daily_stream/{uuid.uuid4().hex}"
+    root = root or _new_root(spark, "wb_stock_daily_stream")
     source = table_path(data_dir, "wb_stock_snapshots")
     return stock_stream.run_to_end(spark, source, stock_stream.StockStreamPaths(root))
+
+
+def finance_lines_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Land WB finance lines and OZ accruals, each id once; per channel and month: landed
+    lines, copies and the amounts of both. Pass the same ``root`` again to go on from there."""
+    root = root or _new_root(spark, "finance_lines")
+    tables = {"WB": "wb_finance", "OZ": "oz_ledger"}
+    wb, oz = (finance_lines.land_lines(spark, table_path(data_dir, tables[s.channel]), f"{root}/{s.channel}", s)
+              for s in finance_lines.line_sources())
+    return wb.unionByName(oz)
+
+
+def wb_stock_history_compaction(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Bring the stock history under ``root`` up to date with the snapshot files, merge its
+    closed months and return what each month holds, read back from the merged history."""
+    paths = stock_stream.StockStreamPaths(root or _new_root(spark, "wb_stock_history"))
+    source = table_path(data_dir, "wb_stock_snapshots")
+    snapshots = read_table(spark, data_dir, "wb_stock_snapshots")
+    files = len(snapshots.inputFiles())
+    if files < HISTORY_BATCHES and root is None:  # a table of few files is small; deal it out so that it comes in several batches
+        source, files = f"{paths.root}/incoming", HISTORY_BATCHES
+        snapshots.repartition(files).write.parquet(source)
+    stock_stream.run_to_end(spark, source, paths, max_files_per_trigger=-(-files // HISTORY_BATCHES))
+    stock_stream.merge_closed_months(spark, paths)
+    return stock_stream.history_months(spark, paths)

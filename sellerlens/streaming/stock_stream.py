@@ -1,30 +1,29 @@
 """Keep the daily WB stock table current while snapshot files arrive.
 
-A file stream of snapshot rows feeds ``foreachBatch``. Each micro-batch is
-reduced to per-minute partials (see ``operators.stock.snapshot_partials``) and
-written to a partials table partitioned by (month, batch). The months a batch
-touches are then rebuilt from all partials of those months and replace their
-partitions of the output table. Late rows for any day are accepted: they only
-cause that day's month to be rebuilt, and a later row can move the day's last
-collection run. Month partitions keep the file count low while bounding the work
-of one batch by the months it touches, not by the whole history.
-
-Exactly once: the stream's checkpoint replays an unfinished batch with the same id
-and the same files; both writes overwrite only the partitions that batch owns, so
-a replay rewrites identical partials and rebuilds the same days. Nothing is kept
-in executor memory between batches, so a lost executor only costs a task retry.
+A file stream of snapshot rows feeds ``foreachBatch``. Each micro-batch is reduced to
+per-minute partials (see ``operators.stock.snapshot_partials``), which join the stock
+history, a table in parts split by month. The months a batch touches are then rebuilt from
+the history and replace their partitions of the output table. Late rows for any day are
+accepted: they only cause that day's month to be rebuilt, and a later row can move the
+day's last collection run.
+
+``merge_closed_months`` turns the partials of past months into one file set each, while the
+stream goes on or between its runs; late rows add new partials, which the next merge takes in.
+
+Exactly once: the stream's checkpoint replays an unfinished batch with the same id and the
+same files; a replay rewrites identical partials and rebuilds the same months. Nothing is
+kept in executor memory between batches, so a lost executor only costs a task retry.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sellerlens.operators import stock
 from sellerlens.sources.schemas import WB_STOCK_SNAPSHOTS
+from sellerlens.streaming.parts import PartTable, file_stream
 
 OUTPUT_COLUMNS = ["day", "nm_id", "subject", "organization", "warehouse_name", "quantity", "quantity_full",
                   "in_way_from_client", "in_way_to_client", "effective_stock"]
@@ -35,17 +34,17 @@ OUTPUT_SCHEMA = (
 PARTIALS_SCHEMA = (
     "nm_id bigint, minute timestamp_ntz, subject string, organization_id int, warehouse_name string, "
     "latest_in_minute timestamp_ntz, quantity bigint, quantity_full bigint, in_way_from_client bigint, "
-    f"in_way_to_client bigint, effective_stock {stock.EXACT}, day date, month date, batch_id bigint"
+    f"in_way_to_client bigint, effective_stock {stock.EXACT}, day date, month date"
 )
 
 
 class StockStreamPaths:
-    """Where one stream keeps its checkpoint, partials and output, under a root folder."""
+    """Where one stream keeps its checkpoint, history and output, under a root folder."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.checkpoint = f"{self.root}/checkpoint"
-        self.partials = f"{self.root}/partials"
+        self.history = f"{self.root}/history"
         self.output = f"{self.root}/daily"
 
 
@@ -57,18 +56,44 @@ def _month(day: str = "day"):
     return F.trunc(F.col(day), "month")
 
 
+def stock_history(spark: SparkSession, paths: StockStreamPaths) -> PartTable:
+    """The per-minute partials of all snapshots that the stream has read."""
+    return PartTable(spark, paths.history, PARTIALS_SCHEMA, "month")
+
+
+def daily_from_history(partials: DataFrame) -> DataFrame:
+    """Daily stock rows with their month, from whole months of the history."""
+    return stock.daily_from_partials(stock.merge_partials(partials)).withColumn("month", _month())
+
+
+def merge_closed_months(spark: SparkSession, paths: StockStreamPaths) -> list[str]:
+    """Merge the partials of every month before the latest one into one file set; returns
+    the months that had something to merge. Running it again changes nothing."""
+    history = stock_history(spark, paths)
+    closed = sorted(history.folders())[:-1]
+    return history.merge(closed, lambda rows: stock.merge_partials(rows).withColumn("month", _month()))
+
+
+def history_months(spark: SparkSession, paths: StockStreamPaths) -> DataFrame:
+    """One row per month of the history: whether it is closed, its number of daily stock rows
+    and the sums of their units, 0 where there are none."""
+    history = stock_history(spark, paths)
+    names = sorted(history.folders())
+    months = spark.createDataFrame([(m, m != names[-1]) for m in names], "month string, closed boolean").withColumn("month", F.col("month").cast("date"))
+    units = ["quantity", "quantity_full", "effective_stock"]
+    sums = daily_from_history(history.read()).groupBy("month").agg(F.count("*").alias("daily_rows"), *[F.sum(c).alias(c) for c in units])
+    return months.join(sums, "month", "left").fillna(0, ["daily_rows", *units])
+
+
 def process_batch(spark: SparkSession, paths: StockStreamPaths, batch: DataFrame, batch_id: int) -> None:
-    """Fold one micro-batch of snapshot rows into the partials and the daily table."""
-    parts = stock.snapshot_partials(batch).withColumns(
-        {"month": _month(), "batch_id": F.lit(batch_id).cast("bigint")}
-    )
-    _write_partitions(parts, paths.partials, ["month", "batch_id"])
-    # Rebuild the touched months from every batch's partials of those months; the
-    # semi join on the partition column lets the reader prune other months' files.
-    all_parts = spark.read.schema(PARTIALS_SCHEMA).parquet(paths.partials)
-    touched = all_parts.filter(F.col("batch_id") == batch_id).select("month").distinct()
-    months = all_parts.join(F.broadcast(touched), "month", "left_semi").drop("batch_id", "month")
-    daily = stock.daily_from_partials(stock.merge_partials(months)).withColumn("month", _month())
+    """Fold one micro-batch of snapshot rows into the history and the daily table."""
+    history = stock_history(spark, paths)
+    history.write(stock.snapshot_partials(batch).withColumn("month", _month()), batch_id)
+    months = history.keys_of(batch_id)
+    if not months:
+        return
+    daily = daily_from_history(history.read(months))
+    touched = spark.createDataFrame([(m,) for m in months], "month string").select(F.col("month").cast("date"))
     # A row with only its month replaces a month that late rows left without stock.
     daily = daily.select(*OUTPUT_COLUMNS, "month").unionByName(touched, allowMissingColumns=True)
     _write_partitions(daily, paths.output, ["month"])
@@ -77,13 +102,7 @@ def process_batch(spark: SparkSession, paths: StockStreamPaths, batch: DataFrame
 def start(spark: SparkSession, source: str, paths: StockStreamPaths, available_now: bool = True,
           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream over the snapshot files at ``source`` (a folder or one file)."""
-    reader = spark.readStream.schema(WB_STOCK_SNAPSHOTS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(source):
-        reader = reader.option("pathGlobFilter", os.path.basename(source))
-        source = os.path.dirname(source)
-    stream = reader.parquet(source)
+    stream = file_stream(spark, source, WB_STOCK_SNAPSHOTS, max_files_per_trigger)
     writer = (
         stream.writeStream.foreachBatch(lambda df, bid: process_batch(spark, paths, df, bid))
         .option("checkpointLocation", paths.checkpoint)

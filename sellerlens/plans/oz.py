@@ -10,6 +10,7 @@ from sellerlens.functions.rules import OZ_TAX_RATES, PACKAGING_COST
 from sellerlens.operators import allocation, ledger, marketing, stock
 from sellerlens.periods import CURRENT, Period
 from sellerlens.sources import api_pages
+from sellerlens.sources.sinks import staged
 from sellerlens.sources.tables import Tables
 
 ARTICLE_MEASURES = [
@@ -79,6 +80,11 @@ def oz_unit_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _reallocated(t: Tables, period: Period) -> DataFrame:
+    # Pools, totals and shares come from the same rows, so they are written first.
+    return allocation.reallocate_pools(staged(article_rollup_rows(t, period), "oz_article_rows"))
+
+
 def article_rollup_rows(t: Tables, period: Period) -> DataFrame:
     """OZ measures, stock and ads per (seller article, organisation) before pools.
 
@@ -119,7 +125,7 @@ def oz_article_rollup(spark: SparkSession, data_dir: str, period: Period = CURRE
 
 def oz_pool_reallocation(spark: SparkSession, data_dir: str, period: Period = CURRENT) -> DataFrame:
     """Five OZ cost pools spread over articles by revenue or average-stock share."""
-    rows = allocation.reallocate_pools(article_rollup_rows(Tables(spark, data_dir), period))
+    rows = _reallocated(Tables(spark, data_dir), period)
     return rows.select("article", "organization", "revenue_op", "average_stock", "reviews", "storage",
                        "other_services", "return_logistics", "inbound_logistics")
 
@@ -136,7 +142,7 @@ def oz_order_value(spark: SparkSession, data_dir: str, period: Period = CURRENT)
 def colour_rollup_rows(t: Tables, period: Period) -> DataFrame:
     """Reallocated article rows summed per (colour article, organisation); the
     colour article is the article cut at its last hyphen; ``нет`` is dropped."""
-    rows = allocation.reallocate_pools(article_rollup_rows(t, period))
+    rows = _reallocated(t, period)
     return (
         rows.withColumn("colour_article", parent_article("article"))
         .groupBy("colour_article", "organization")

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellerlens.operators import default_risk
 from sellerlens.operators import scoring as S
-from sellerlens.plans.publish import new_output
+from sellerlens.plans.publish import materialize, new_output
 from sellerlens.sources.schemas import RULES
-from sellerlens.sources.sinks import overwrite_table
+from sellerlens.sources.sinks import overwrite_table, staged
 from sellerlens.sources.tables import Tables
 
 TARGET = "dpd_20_75"
@@ -105,6 +107,18 @@ def target_correlations(spark: SparkSession, data_dir: str, k: int = 15) -> Data
     )
 
 
+def default_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, test_from: dt.date = default_risk.TEST_FROM) -> DataFrame:
+    """Learn delinquency from the rules of issued loans and score every application. Writes the
+    weights, the scores and the quality on later loans; returns the written scores."""
+    t, out_dir = Tables(spark, data_dir), out_dir or new_output(spark)
+    rows = staged(default_risk.labelled_applications(t.applications, t.loan_outcomes, test_from), "risk_rows")  # read in every step of the fit
+    model = default_risk.fit_risk_model(rows.filter("sample = 'train'"))
+    scored = materialize(model.score(rows), f"{out_dir}/default_risk_scores")
+    overwrite_table(model.weights(spark), f"{out_dir}/default_risk_weights")
+    overwrite_table(default_risk.later_quality(scored), f"{out_dir}/default_risk_quality")
+    return scored
+
+
 def rule_screening_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All 170 rules screened for all, first-loan and repeat-loan applications.
 

@@ -5,17 +5,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sellerlens.session import checkpoint_root
-from sellerlens.sources.tables import read_table, table_path
+from sellerlens.sources.tables import table_path
 from sellerlens.streaming import finance_lines, stock_stream
 
 
-#: Batches in which a stock history is filled when its job starts from nothing.
-HISTORY_BATCHES = 4
-
-
 def _new_root(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
 
@@ -42,16 +37,11 @@ def finance_lines_ingest(spark: SparkSession, data_dir: str, root: str | None =
     return wb.unionByName(oz)
 
 
-def wb_stock_history_compaction(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def wb_stock_history_compaction(spark: SparkSession, data_dir: str, root: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Bring the stock history under ``root`` up to date with the snapshot files, merge its
     closed months and return what each month holds, read back from the merged history."""
     paths = stock_stream.StockStreamPaths(root or _new_root(spark, "wb_stock_history"))
-    source = table_path(data_dir, "wb_stock_snapshots")
-    snapshots = read_table(spark, data_dir, "wb_stock_snapshots")
-    files = len(snapshots.inputFiles())
-    if files < HISTORY_BATCHES and root is None:  # a table of few files is small; deal it out so that it comes in several batches
-        source, files = f"{paths.root}/incoming", HISTORY_BATCHES
-        snapshots.repartition(files).write.parquet(source)
-    stock_stream.run_to_end(spark, source, paths, max_files_per_trigger=-(-files // HISTORY_BATCHES))
+    stock_stream.run_to_end(spark, table_path(data_dir, "wb_stock_snapshots"), paths, max_files_per_trigger)
     stock_stream.merge_closed_months(spark, paths)
     return stock_stream.history_months(spark, paths)

@@ -3,15 +3,17 @@ reconciliation and duplicate-article checks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlens.functions.columns import tax_rate
 from sellerlens.functions.rules import OZ_TAX_RATES, WB_TAX_RATES
 from sellerlens.operators import finance, ledger
+from sellerlens.operators.ordering import numbered
 from sellerlens.periods import CURRENT, PAST, Period
 from sellerlens.plans.oz import OZ_REPORT_COLUMNS, oz_report_rows
-from sellerlens.plans.wb import WB_REPORT_COLUMNS, wb_report_rows
+from sellerlens.plans.wb import WB_REPORT_COLUMNS, wb_report_rows, with_unit_costs
+from sellerlens.sources.sinks import staged
 from sellerlens.sources.tables import Tables
 
 SUMMARY_MEASURES = ["revenue_our_price", "revenue_netto", "net_units", "tax", "expenses", "ads"]
@@ -121,20 +123,19 @@ def duplicates(report: DataFrame, channel: str, article: str, columns: list[str]
 
     Rows of an article are ordered by organisation, then sku as text, then every other
     column, NULLs last. Articles are counted first with a partial aggregate and only
-    articles that occur more than once reach the window, so unique articles (the
-    usual case) never go through the sort.
+    articles that occur more than once are ordered, so unique articles (the usual case)
+    never go through the sort. An article may hold most rows, as NULL can.
     """
     sku = F.col("sku").cast("string") if "sku" in columns else F.lit("")
     rest = [c for c in columns if c not in (article, "organization", "sku", "channel")]
     order = [F.col("organization").asc_nulls_last(), sku.asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in rest]]
-    w = Window.partitionBy(article).orderBy(*order)
     repeated = report.groupBy(article).count().filter(F.col("count") > 1).select(F.col(article).alias("_a"))
     candidates = report.join(repeated, report[article].eqNullSafe(repeated["_a"]), "left_semi")
     return (
-        candidates.withColumn("occurrence", F.row_number().over(w))
+        numbered(candidates, [article], order, "occurrence")
         .filter(F.col("occurrence") > 1)
         .select(F.lit(channel).alias("channel"), F.col(article).alias("article"), "organization",
-                sku.alias("sku"), "occurrence")
+                sku.alias("sku"), F.col("occurrence").cast("int").alias("occurrence"))
     )
 
 
@@ -163,3 +164,51 @@ def margins(summary: DataFrame) -> DataFrame:
 def channel_margin_report(spark: SparkSession, data_dir: str, period: Period = CURRENT) -> DataFrame:
     """Margin after expenses, ads and tax per article for both channels."""
     return margins(summary_rows(Tables(spark, data_dir), period))
+
+
+#: Articles that hold this share of a channel's revenue are A, then B up to the second; the rest is C.
+ABC_SHARES = (0.8, 0.95)
+
+
+def classify_articles(articles: DataFrame) -> DataFrame:
+    """``articles`` (channel, article, revenue_netto) with ``rank`` and ``abc_class``.
+
+    A channel's articles are ranked from 1 by net revenue in whole kopecks, the largest first,
+    equal ones in the order of their names, NULL last. The class depends on the share of the
+    channel's positive revenue that the articles ranked above hold: A below the first limit,
+    B below the second, else C. Articles without positive revenue are C.
+    """
+    kopecks, exact = F.round("revenue_netto", 2), "decimal(38,6)"
+    rows = articles.withColumns({"_kopecks": kopecks, "_positive": F.greatest(F.coalesce("revenue_netto", F.lit(0.0)), F.lit(0.0)).cast(exact)})
+    rows = numbered(rows, ["channel"], [F.col("_kopecks").desc_nulls_last(), F.col("article").asc_nulls_last()], "rank", {"_upto": "_positive"})
+    totals = articles.groupBy(F.col("channel").alias("_channel")).agg(
+        F.sum(F.greatest(F.coalesce("revenue_netto", F.lit(0.0)), F.lit(0.0)).cast(exact)).alias("_total"))
+    above = (F.col("_upto") - F.col("_positive")).cast("double") / F.col("_total").cast("double")
+    a, b = ABC_SHARES
+    abc = F.when(~F.coalesce(F.col("_kopecks") > 0, F.lit(False)), "C").when(above < a, "A").when(above < b, "B").otherwise("C")
+    return rows.join(F.broadcast(totals), rows.channel == F.col("_channel")).select(  # one row per channel
+        *articles.columns, F.col("rank").cast("int").alias("rank"), abc.alias("abc_class"))
+
+
+def abc_rows(wb: DataFrame, oz: DataFrame, wb_unit_costs: DataFrame, oz_unit_costs: DataFrame) -> DataFrame:
+    """Both channel reports summed per article, with cost of goods, profit, rank and class."""
+    c = F.col
+    measures = ["revenue_our_price", "revenue_netto", "net_units", "tax", "expenses", "ads"]
+    goods = with_unit_costs(wb, wb_unit_costs).groupBy("channel", "article").agg(F.sum(c("sales_with_return") * c("cost")).alias("_goods"))
+    unit = oz_unit_costs.groupBy(c("colour_article").alias("article")).agg(
+        F.avg(F.coalesce("cost", F.lit(0.0)) + F.coalesce("marking_fee", F.lit(0.0))).alias("_unit"))
+    goods = goods.withColumn("_unit", F.lit(None).cast("double")).unionByName(unit.select(F.lit("OZ").alias("channel"), "article", F.lit(None).cast("double").alias("_goods"), "_unit"))
+    sums = summarize(wb, oz).groupBy("channel", "article").agg(*[F.sum(m).alias(m) for m in measures])
+    same = (sums.channel == goods.channel) & sums.article.eqNullSafe(goods.article)
+    cost = F.coalesce("_goods", c("net_units") * c("_unit"), F.lit(0.0))
+    rows = sums.join(goods, same, "left").select(sums.channel, sums.article, *measures, cost.alias("goods_cost"))
+    profit = c("revenue_our_price") - c("expenses") - c("ads") - c("tax") - c("goods_cost")
+    rows = staged(rows.select("channel", "article", "revenue_our_price", "revenue_netto", "net_units", "goods_cost", profit.alias("profit")), "abc_articles")
+    return classify_articles(rows)
+
+
+def abc_classification_report(spark: SparkSession, data_dir: str, period: Period = CURRENT) -> DataFrame:
+    """Articles of both channels classed A, B or C by revenue, with profit after cost of goods."""
+    t = Tables(spark, data_dir)
+    wb = staged(wb_report_rows(t, period), "wb_report")  # summed and costed
+    return abc_rows(wb, oz_report_rows(t, period), t.wb_unit_costs, t.oz_unit_costs)

@@ -10,6 +10,7 @@ from sellerlens.functions.rules import NO_MANAGER
 from sellerlens.operators import allocation, catalog, finance, marketing, stock
 from sellerlens.periods import CURRENT, Period
 from sellerlens.sources import api_pages
+from sellerlens.sources.sinks import staged
 from sellerlens.sources.tables import Tables
 
 # Intake fees are the actual charges for periods shorter than this many days and
@@ -318,7 +319,8 @@ def wb_report_rows(t: Tables, period: Period, daily: DataFrame | None = None) ->
         z("log_sales").alias("sales_logistics"),
         z(intake).alias("intake"), z("external_total").alias("external_ads"),
     )
-    rows = allocation.penalty_allocation(rows)
+    # The penalty pool and the totals come from these very rows, so they are written first.
+    rows = allocation.penalty_allocation(staged(rows, "wb_report_rows"))
     return rows.select(
         F.lit("WB").alias("channel"),
         *[F.col(c).cast("string").alias(c) if c == "sku" else F.col(c) for c in WB_REPORT_COLUMNS[1:]],
@@ -330,6 +332,27 @@ def wb_unit_economics_report(spark: SparkSession, data_dir: str, period: Period
     return wb_report_rows(Tables(spark, data_dir), period)
 
 
+def with_unit_costs(report: DataFrame, unit_costs: DataFrame) -> DataFrame:
+    """``report`` with purchase price, packaging, unit cost and retail prices per product.
+
+    Every amount is the mean over the product's rows in the cost sheet, a missing amount
+    counting as 0; products that are not in the sheet get 0, and the sheet adds no rows.
+    """
+    cost = unit_costs.groupBy(F.col("nm_id").cast("string").alias("_sku")).agg(
+        F.avg(z("purchase_price")).alias("purchase_price"), F.avg(z("packaging") + z("marking_fee")).alias("package_full"),
+        F.avg(z("rrp")).alias("rrp"), F.avg(z("mrp")).alias("mrp"))
+    price, package = z("purchase_price"), z("package_full")
+    return report.join(cost, report.sku == cost["_sku"], "left").select(
+        *report.columns, price.alias("purchase_price"), package.alias("package_full"), (price + package).alias("cost"),
+        z("rrp").alias("rrp"), z("mrp").alias("mrp"))
+
+
+def wb_report_costs(spark: SparkSession, data_dir: str, period: Period = CURRENT) -> DataFrame:
+    """The WB channel report with the unit costs and retail prices of the cost sheet."""
+    t = Tables(spark, data_dir)
+    return with_unit_costs(wb_report_rows(t, period), t.wb_unit_costs)
+
+
 def stock_cover(report: DataFrame, period: Period) -> DataFrame:
     """Days the closing stock lasts at the period's average daily net sales; NULL
     when nothing was sold net."""

@@ -60,6 +60,10 @@ OZ_STOCK = _schema(
     ("free_to_sell_amount", _L), ("reserved_amount", _L),
 )
 
+WB_UNIT_COSTS = _schema(
+    ("nm_id", _L), ("purchase_price", _D), ("packaging", _D), ("marking_fee", _D), ("rrp", _D), ("mrp", _D),
+)
+
 OZ_UNIT_COSTS = _schema(
     ("seller_article", _S), ("colour_article", _S), ("oz_sku", _L), ("manager", _S), ("cost", _D),
     ("marking_fee", _D),
@@ -98,6 +102,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "oz_ledger": OZ_LEDGER,
     "oz_stock": OZ_STOCK,
     "oz_unit_costs": OZ_UNIT_COSTS,
+    "wb_unit_costs": WB_UNIT_COSTS,
     "supplier_products": SUPPLIER_PRODUCTS,
     "market_articles": MARKET_ARTICLES,
     "counterparties": COUNTERPARTIES,

@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlens.periods import Period
+from sellerlens.session import checkpoint_root
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a folder of its own below the checkpoint folder and read back:
+    for rows that a job needs several times, and so that a lost executor costs a re-read."""
+    path = f"{checkpoint_root(df.sparkSession)}/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stamp_period(df: DataFrame, period: Period, run_date: dt.date | None = None) -> DataFrame:
     """Add the period bounds, a period partition key and the run date to every row."""
     return df.withColumns(

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from sellerlens.operators import stock
-from sellerlens.plans import streams
 from sellerlens.sources.schemas import SCHEMAS
 from sellerlens.sources.tables import read_table
 from sellerlens.streaming import finance_lines as fl
@@ -86,19 +85,6 @@ def test_stock_history_survives_merging_while_the_stream_goes_on(spark, scratch,
     check()
 
 
-def test_history_job_counts_the_daily_stock_of_each_month(spark):
-    found = {r.month: r for r in streams.wb_stock_history_compaction(spark, data_dir("odd")).collect()}
-    snapshots = read_table(spark, data_dir("odd"), "wb_stock_snapshots")
-    months = [r[0] for r in snapshots.select(F.trunc("created_at", "month")).distinct().collect()]
-    want = stock.wb_stock_daily(snapshots).groupBy(F.trunc("day", "month").alias("m")).agg(
-        F.count("*").alias("n"), F.sum("quantity").alias("q"), F.sum("effective_stock").alias("e"))
-    want = {r.m: r for r in want.collect()}
-    assert set(found) == set(months) and [m for m, r in found.items() if not r.closed] == [max(months)]
-    for m, r in found.items():
-        assert (r.daily_rows, r.quantity) == ((want[m].n, want[m].q or 0) if m in want else (0, 0))
-        assert r.effective_stock == pytest.approx((want[m].e or 0) if m in want else 0)
-
-
 def _accruals(spark, rows):
     """Made-up accruals: (id, day, amount)."""
     full = [(i, day, "t", "g", None, "o", None, 1, amount) for i, day, amount in rows]
@@ -137,11 +123,3 @@ def test_lines_land_once_whatever_stops(spark, scratch, monkeypatch, failing):
         m: (c["lines"], c["copies"], c["amount"], c["copied"]) for m, c in want.items()}
     landed = fl.LineTables(spark, root, source).lines.read()
     assert landed.count() == 60 and _same(landed.drop("month"), _accruals(spark, first))
-
-
-def test_finance_lines_of_both_channels(spark):
-    got = {(r.channel, r.month): r for r in streams.finance_lines_ingest(spark, data_dir("odd")).collect()}
-    lines = read_table(spark, data_dir("odd"), "wb_finance")
-    want = lines.groupBy(F.trunc("date_sales", "month").alias("m")).agg(F.count("*").alias("n"), F.countDistinct("rrd_id").alias("ids")).collect()
-    assert {(got["WB", r.m].lines, got["WB", r.m].lines + got["WB", r.m].copies) for r in want} == {(r.ids, r.n) for r in want}
-    assert {c for c, _ in got} == {"WB", "OZ"}

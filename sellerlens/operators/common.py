@@ -36,12 +36,11 @@ def union_all(frames: Sequence[DataFrame], allow_missing: bool = False) -> DataF
 
 
 def normalize_key(c: Column | str) -> Column:
-    """A numeric or text key as trimmed text; numbers go through a long first so
-    ``123.0`` becomes ``"123"``."""
+    """A numeric or text key as trimmed text; a whole number written with a decimal point
+    loses it, so ``123.0`` becomes ``"123"``, while ``123.5`` and ``007`` stay."""
     c = F.col(c) if isinstance(c, str) else c
-    as_long = c.cast("string").try_cast("double").try_cast("long")
     text = F.regexp_replace(c.cast("string"), r"(?U)^\s+|\s+$", "")
-    return F.coalesce(as_long.cast("string"), text)
+    return F.regexp_replace(text, r"^(-?\d+)\.0*$", "$1")
 
 
 def date_parts(c: Column | str) -> dict[str, Column]:

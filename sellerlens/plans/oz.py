@@ -105,7 +105,11 @@ def article_rollup_rows(t: Tables, period: Period) -> DataFrame:
         .distinct()
     )
     j = base.join(closing, "article", "full").withColumn("sku", F.coalesce("sku", F.lit(0).cast("bigint")))
-    j = j.join(avg, "article", "left").join(ads, "sku", "full")
+    # Most rows can have sku 0. A full join would put them in one task; a left join lets Spark
+    # split them, and the spend of skus without a row follows on its own.
+    j = staged(j, "oz_articles")
+    only_ads = ads.join(j.select("sku").distinct(), "sku", "left_anti")
+    j = j.join(avg, "article", "left").join(ads, "sku", "left").unionByName(only_ads, allowMissingColumns=True)
     j = j.join(cat, j.article == cat.cat_article, "left")
     return (
         j.select(

@@ -31,19 +31,34 @@ def _fields(item: Column, endpoint: str) -> Column:
     return F.struct(*[F.try_variant_get(item, f"$.{name}", kind).alias(name) for name, kind in ITEM_FIELDS[endpoint].items()])
 
 
-def parse_body(pages: DataFrame, endpoint: str) -> DataFrame:
-    """Pages of one endpoint with their container in column ``items``: an array of rows, or
-    one row for a product detail; NULL when the body is not valid."""
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """``pages`` with a struct ``parsed``: the container of the page's endpoint, an array of rows
+    or one row for a product detail, in a field of the endpoint's name, NULL when the body is
+    not valid; and the ``product_id`` at the body's top level. Every body is parsed once, so
+    write the result where several tables are made of it."""
     # Inside brackets, text after the closing brace makes the whole invalid or a second element.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    alone = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    body = F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
-    p = pages.filter(F.col("endpoint") == endpoint).withColumn("j", body)
-    if endpoint == "oz_product_info":
-        found = F.try_variant_get("j", CONTAINERS[endpoint], "variant")
-        return p.withColumn("items", F.when(F.schema_of_variant(found).startswith("OBJECT"), _fields(found, endpoint)))
-    found = F.try_variant_get("j", CONTAINERS[endpoint], "array<variant>")
-    return p.withColumn("items", F.transform(found, lambda x: _fields(x, endpoint)))
+    p = pages.withColumn("_body", F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]"))))
+    p = p.withColumn("_body", F.when(F.try_variant_get("_body", "$[1]", "variant").isNull(), F.try_variant_get("_body", "$[0]", "variant")))
+
+    def container(endpoint: str) -> Column:
+        if endpoint == "oz_product_info":
+            found = F.try_variant_get("_body", CONTAINERS[endpoint], "variant")
+            items = F.when(F.schema_of_variant(found).startswith("OBJECT"), _fields(found, endpoint))
+        else:
+            items = F.transform(F.try_variant_get("_body", CONTAINERS[endpoint], "array<variant>"), lambda x: _fields(x, endpoint))
+        return F.when(F.col("endpoint") == endpoint, items).alias(endpoint)
+
+    product = F.try_variant_get("_body", "$.product_id", "bigint").alias("product_id")
+    return p.withColumn("parsed", F.struct(*[container(e) for e in CONTAINERS], product)).drop("_body")
+
+
+def _parsed(pages: DataFrame) -> DataFrame:
+    return pages if "parsed" in pages.columns else parse_pages(pages)
+
+
+def parse_body(pages: DataFrame, endpoint: str) -> DataFrame:
+    """Pages of one endpoint, parsed before or not, with their container in column ``items``."""
+    return _parsed(pages.filter(F.col("endpoint") == endpoint)).withColumn("items", F.col(f"parsed.{endpoint}"))
 
 
 def flatten_wb_cards(pages: DataFrame) -> DataFrame:
@@ -105,7 +120,7 @@ def oz_detail_pages(pages: DataFrame) -> DataFrame:
     and ``result`` is an object.
     """
     p = parse_body(pages, "oz_product_info")
-    pid = F.coalesce(F.try_variant_get("j", "$.product_id", "bigint"), F.get_json_object("body", "$.product_id").try_cast("bigint"))
+    pid = F.coalesce("parsed.product_id", F.get_json_object("body", "$.product_id").try_cast("bigint"))
     return p.select("organization_id", pid.alias("product_id"), "page_id", F.col("items.name").alias("name"),
                     F.col("items.sku").alias("sku")).filter(F.col("product_id").isNotNull())
 
@@ -131,22 +146,7 @@ def page_status(pages: DataFrame) -> DataFrame:
     """Per page: ``ok`` when the body is valid JSON of its endpoint's shape, else
     ``quarantined``; ``items`` is the list length of ok list pages, 1 for an ok product
     detail, 0 otherwise. Unknown endpoints are quarantined."""
-    parts = []
-    for endpoint in CONTAINERS:
-        p = parse_body(pages, endpoint)
-        ok = F.col("items").isNotNull()
-        n = F.lit(1) if endpoint == "oz_product_info" else F.size("items")
-        parts.append(
-            p.select(
-                "page_id", "endpoint",
-                F.when(ok, F.lit("ok")).otherwise(F.lit("quarantined")).alias("status"),
-                F.when(ok, n).otherwise(F.lit(0)).cast("int").alias("items"),
-            )
-        )
-    others = pages.filter(~F.coalesce(F.col("endpoint").isin(*CONTAINERS), F.lit(False))).select(
-        "page_id", "endpoint", F.lit("quarantined").alias("status"), F.lit(0).alias("items")
-    )
-    out = parts[0]
-    for p in parts[1:] + [others]:
-        out = out.unionByName(p)
-    return out
+    of_endpoint = lambda value: F.coalesce(*[F.when(F.col(f"parsed.{e}").isNotNull(), value(e)) for e in CONTAINERS])
+    n = of_endpoint(lambda e: F.lit(1) if e == "oz_product_info" else F.size(f"parsed.{e}"))
+    return _parsed(pages).select("page_id", "endpoint", F.when(n.isNull(), "quarantined").otherwise("ok").alias("status"),
+                                 F.coalesce(n, F.lit(0)).cast("int").alias("items"))

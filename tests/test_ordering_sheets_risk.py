@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from sellerlens.operators import default_risk, ordering
 from sellerlens.operators.ordering import numbered
-from sellerlens.plans import scoring
+from sellerlens.periods import CURRENT
+from sellerlens.plans import oz, scoring
 from sellerlens.plans.summary import classify_articles, duplicates
 from sellerlens.sources.schemas import RULES
 from sellerlens.sources.sheets import SHEETS, load_sheet, load_sheet_exports
@@ -110,3 +111,20 @@ def test_risk_model_without_both_labels(spark):
                                  "application_id long, sample string, label int, " + ", ".join(f"{r} int" for r in RULES))
     model = default_risk.fit_risk_model(rows.filter("sample = 'train'"))
     assert [r.probability for r in model.score(rows).collect()] == [None, None] and model.weights(spark).count() == 0
+
+
+def test_one_sku_on_most_rows_is_split(spark, tmp_path):
+    """Copies of stock-only articles, all with sku 0, change no other article."""
+    source = data_dir("sf0.001")
+    for name in ("oz_ledger", "marketing_spend", "api_pages"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    real = spark.read.parquet(f"{source}/oz_stock.parquet")
+    # Made-up articles that were never sold.
+    idle = spark.range(20_000).select(F.concat(F.lit("idle-"), "id").alias("item_code"), F.lit(CURRENT.date_to).cast("timestamp_ntz").alias("created_at"),
+                                      F.lit(12).alias("organization_id"), *[F.lit(1).cast("bigint").alias(c) for c in real.columns[3:]])
+    real.unionByName(idle).write.parquet(f"{tmp_path}/oz_stock.parquet")
+    found, want = oz.oz_article_rollup(spark, str(tmp_path)), oz.oz_article_rollup(spark, source)
+    new = found.filter(F.col("article").startswith("idle-"))
+    assert (new.count(), new.agg(F.sum("closing_stock")).first()[0]) == (20_000, 60_000)
+    rest = found.filter(~F.col("article").startswith("idle-"))
+    assert rest.count() == want.count() and rest.agg(F.sum("internal_ads")).first() == want.agg(F.sum("internal_ads")).first()

@@ -88,9 +88,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest doc_id, once if
-    it is repeated. Rows without doc_id can't be told apart by name and all stay."""
-    found = near_duplicates(docs, shingle_words, max_bits)
-    kept = found.filter("doc_id = component_id").select("doc_id").distinct()
-    named = docs.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi")
-    return named.select(*docs.columns).unionByName(docs.filter("doc_id IS NULL"))
+    """``docs`` with one row of each component: the one with the smallest doc_id, an id before
+    none. Rows count as the same document only if both doc_id and text are equal, so different
+    texts under one id are judged each on its own."""
+    name = F.xxhash64("doc_id", "text").alias("_near_duplicate_row")
+    found = near_duplicates(docs.select(name, "text").withColumnRenamed("_near_duplicate_row", "doc_id"), shingle_words, max_bits)
+    named = found.select(F.col("doc_id").alias("_near_duplicate_row"), "component_id").distinct().join(docs.select(name, "doc_id").distinct(), "_near_duplicate_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_near_duplicate_row"))["_near_duplicate_row"]
+    kept = named.groupBy("component_id").agg(first.alias("_near_duplicate_row")).select("_near_duplicate_row")
+    return docs.withColumn("_near_duplicate_row", name).join(kept, "_near_duplicate_row", "left_semi").dropDuplicates(["_near_duplicate_row"]).select(*docs.columns)

@@ -55,6 +55,20 @@ def subwords(word: str) -> list[int]:
     return [zlib.crc32(g.encode()) >> (32 - BUCKET_BITS) for g in grams]
 
 
+_known: dict = {}
+
+
+def _remembered(model: ToxicityModel) -> dict:
+    """The word values that this worker has computed for ``model``, also in earlier tasks."""
+    import zlib
+
+    name = zlib.crc32(model.values.tobytes())
+    if name not in _known:
+        _known.clear()
+        _known[name] = {}
+    return _known[name]
+
+
 @dataclass
 class ToxicityModel:
     """What each n-gram bucket adds to the toxic side, and the bias towards it."""
@@ -87,7 +101,7 @@ class ToxicityModel:
         ship_package(docs.sparkSession)
 
         def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            known: dict = {}
+            known = _remembered(self)
             for texts in batches:
                 yield pd.Series([self.score(t, known) for t in texts], dtype=float)
 

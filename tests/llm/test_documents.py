@@ -135,6 +135,13 @@ def test_near_duplicates_match_all_pairs(spark, docs, empty):
     assert simhash.without_near_duplicates(empty).count() == 0
 
 
+def test_two_texts_under_one_id_are_judged_each(spark):
+    other = "a wholly different account of ships and harbours in the north " * 3
+    docs = spark.createDataFrame([(1, STORY), (5, STORY), (5, other), (5, other), (None, STORY), (None, "alone here")], "doc_id long, text string")
+    kept = simhash.without_near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, STORY), (5, other), (0, "alone here")])
+
+
 def test_quality_counts_and_verdicts(spark, empty):
     good = "every river finds its slow way down to some distant sea past fields where people work and sing until night falls".split()
     draw = np.random.default_rng(3)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,11 +49,9 @@ def word_weights(text: str | None):
 
 def subwords(word: str) -> list[int]:
     """Buckets of the word and of its character n-grams of length 3 to 5, ends marked."""
-    import zlib
-
     marked = f"<{word}>"
-    grams = {marked, *(marked[i:i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1))}
-    return [zlib.crc32(g.encode()) >> (32 - BUCKET_BITS) for g in grams]
+    grams = dict.fromkeys([marked, *[marked[i:i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1)]])
+    return [crc32(g.encode()) >> (32 - BUCKET_BITS) for g in grams]
 
 
 _known: dict = {}
@@ -60,9 +59,7 @@ _known: dict = {}
 
 def _remembered(model: ToxicityModel) -> dict:
     """The word values that this worker has computed for ``model``, also in earlier tasks."""
-    import zlib
-
-    name = zlib.crc32(model.values.tobytes())
+    name = model.bias, sum(model.values)
     if name not in _known:
         _known.clear()
         _known[name] = {}
@@ -73,9 +70,13 @@ def _remembered(model: ToxicityModel) -> dict:
 class ToxicityModel:
     """What each n-gram bucket adds to the toxic side, and the bias towards it."""
 
-    values: object
+    values: list[float]
     bias: float
 
+    def word_value(self, word: str) -> float:
+        buckets = subwords(word)
+        return sum(map(self.values.__getitem__, buckets)) / len(buckets)
+
     def score(self, text: str | None, known: dict | None = None) -> float:
         """Probability of the toxic class; a text without words has what the bias gives.
         ``known`` keeps the values of words for the next texts."""
@@ -87,7 +88,7 @@ class ToxicityModel:
             known.clear()
         for w in words:
             if w not in known:
-                known[w] = float(self.values[subwords(w)].mean())
+                known[w] = self.word_value(w)
         value = np.fromiter(map(known.__getitem__, words), float, len(words)) @ weights / (weights.sum() + NEUTRAL_WORDS)
         return float(1 / (1 + np.exp(-np.clip(value + self.bias, -700, 700))))
 
@@ -123,7 +124,7 @@ def train(words, text, weight, toxic, steps: int = STEPS) -> ToxicityModel:
     rate = (toxic.sum() + 0.5) / (len(toxic) + 1)
     bias = np.array([np.log(rate / (1 - rate))])
     if not 0 < toxic.sum() < len(toxic):  # nothing to tell apart
-        return ToxicityModel(np.zeros(size), float(bias[0]))
+        return ToxicityModel([0.0] * size, float(bias[0]))
     share = weight / (np.bincount(text, weight, len(toxic)) + NEUTRAL_WORDS)[text]
     code = words.indices.to_numpy()
     common = np.bincount(code) > 1
@@ -150,7 +151,7 @@ def train(words, text, weight, toxic, steps: int = STEPS) -> ToxicityModel:
             means[k] += 0.1 * (g - means[k])
             squares[k] += 0.01 * ((g * g).mean() - squares[k])
             p -= 0.005 * means[k] / (1 - 0.9 ** step) / (np.sqrt(squares[k] / (1 - 0.99 ** step)) + 1e-12)
-    return ToxicityModel(_SCALE * (vectors @ softmax), float(bias[0]))
+    return ToxicityModel((_SCALE * (vectors @ softmax)).tolist(), float(bias[0]))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:

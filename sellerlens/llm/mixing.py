@@ -1,12 +1,13 @@
 """Mix text sources to target weights, word for word, without moving any text.
 
 The documents of a source lie end to end as one stream of words, cut into blocks of
-fixed length. The mix is a row of output shards of equally many slots. For every shard
-the number of slots of each source is drawn from the multinomial of the target shares,
-with one uniform number from each of equal strata, which keeps the draw's expectation
-and removes most of its spread. The k-th slot of a source takes the k-th block of a
-pseudorandom permutation of that source's blocks; each pass over the source has a
-permutation of its own. Blocks and slots then meet by index.
+fixed length. A source needs its target divided by its mean block length in slots, and the
+mix is a row of output shards of equally many slots. For every shard the number of slots of
+each source is drawn from the multinomial of those needs. What chance gave a source beyond
+its need, evenly spaced slots of it, then goes to the sources that got too few. The k-th
+slot of a source takes the k-th block of a pseudorandom permutation of that source's
+blocks; each pass over the source has a permutation of its own. Blocks and slots then meet
+by index.
 
 All steps are DataFrame functions. A source of any size is spread over many groups:
 prefix sums run in hashed buckets of a few thousand documents.
@@ -25,8 +26,9 @@ SHARD_SLOTS = 1024
 #: A document is taken at most so many times.
 MAX_REPEATS = 3
 BUCKET_ROWS = 4000
-#: Slots that one task lays out.
+#: Slots that one task lays out, and shards whose draws are counted together.
 TASK_SLOTS = 100_000
+RANGE_SHARDS = 64
 _ROUNDS = 20
 
 
@@ -65,11 +67,54 @@ def permuted(x: Column, n: Column, *key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), x.cast("long"), swap)
 
 
-def _below(edge: Column, slots: Column, shard: Column, seed: int) -> Column:
-    """How many of a shard's stratified uniform draws lie below ``edge``."""
-    whole = F.floor(edge * slots)
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), shard, whole), 11) * F.lit(2.0 ** -53)
-    return whole + (uniform < edge * slots - whole).cast("long")
+def _drawn(low: Column, high: Column, slots: Column, shard: Column, seed: int) -> Column:
+    """Of one uniform draw for each of a shard's ``slots``, how many lie below ``low`` (``before``)
+    and how many from there to ``high`` (``n``)."""
+    def count(done: Column, slot: Column) -> Column:
+        uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), shard, slot), 11) * F.lit(2.0 ** -53)
+        return F.struct((done["before"] + (uniform < low).cast("long")).alias("before"),
+                        (done["n"] + ((uniform >= low) & (uniform < high)).cast("long")).alias("n"))
+
+    none = F.struct(F.lit(0).cast("long").alias("before"), F.lit(0).cast("long").alias("n"))
+    return F.aggregate(F.sequence(F.lit(1).cast("long"), slots), none, count)
+
+
+def _slots(sources: DataFrame, total: int, seed: int) -> DataFrame:
+    """(key, blocks, shard, slot, rank): ``total`` slots dealt to ``sources`` (key, blocks, need),
+    each of which gets exactly its ``need``, ranked from 0."""
+    by_key = Window.orderBy("key")
+    shares = sources.filter("need > 0").withColumn("high", F.sum("need").over(by_key) / F.lit(float(max(total, 1))))
+    shares = shares.withColumn("low", F.coalesce(F.lag("high").over(by_key), F.lit(0.0)))
+    shards = -(-total // SHARD_SLOTS)
+    ranges = -(-shards // RANGE_SHARDS)
+    drawn = shares.select("key", "low", "high", F.explode(F.sequence(F.lit(0), F.lit(max(ranges, 1) - 1))).alias("range"))
+    first = F.col("range").cast("long") * RANGE_SHARDS
+    drawn = drawn.repartition(1 + total // TASK_SLOTS, "key", "range").select("key", "low", "high", "range", F.explode(
+        F.sequence(first, F.least(first + RANGE_SHARDS, F.lit(max(shards, 1))) - 1)).alias("shard"))
+    here = F.least(F.lit(SHARD_SLOTS), F.lit(total) - F.col("shard") * SHARD_SLOTS)
+    drawn = staged(drawn.select("key", "range", "shard", _drawn(F.col("low"), F.col("high"), here, F.col("shard"), seed).alias("d"))
+                   .select("key", "range", "shard", "d.*").filter("n > 0"), "draws")
+
+    sums = drawn.groupBy("key", "range").agg(F.sum("n").alias("slots"))
+    heads = sums.select("key", "range", (F.sum("slots").over(Window.partitionBy("key").orderBy("range")) - F.col("slots")).alias("head"))
+    got = shares.join(drawn.groupBy("key").agg(F.sum("n").alias("got")), "key", "left").select(
+        "key", "blocks", "need", F.coalesce("got", F.lit(0)).alias("got"))
+    over, short = (F.greatest(x, F.lit(0)) for x in (F.col("got") - F.col("need"), F.col("need") - F.col("got")))
+    got = staged(got.select("*", over.alias("over"), (F.sum(over).over(by_key) - over).alias("over_head"),
+                            (F.sum(short).over(by_key) - short).alias("short_head")), "draw-totals")
+
+    inside = F.sum("n").over(Window.partitionBy("key", "range").orderBy("shard")) - F.col("n")
+    dealt = drawn.withColumn("inside", inside).join(heads, ["key", "range"]).join(got, "key")
+    dealt = dealt.repartition(1 + total // TASK_SLOTS, "key", "shard").select(
+        "key", "blocks", "shard", "before", "got", "over", "over_head", (F.col("head") + F.col("inside")).alias("taken"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("at"))
+    dealt = dealt.withColumn("rank", F.col("taken") + F.col("at")).withColumn("slot", F.col("before") + F.col("at"))
+    dealt = dealt.withColumn("given", F.expr("rank * over div got")).withColumn("gives", F.expr("(rank + 1) * over div got > given"))
+    kept = dealt.filter("NOT gives").select("key", "blocks", "shard", "slot", (F.col("rank") - F.col("given")).alias("rank"))
+    free = dealt.filter("gives").select((F.col("over_head") + F.col("given")).alias("free"), "shard", "slot")
+    missing = got.filter("need > got").select("key", "blocks", "got", "short_head", F.explode(F.expr("sequence(got, need - 1)")).alias("rank"))
+    missing = missing.select("key", "blocks", "rank", (F.col("short_head") + F.col("rank") - F.col("got")).alias("free"))
+    return kept.unionByName(missing.join(free.hint("merge"), "free").select("key", "blocks", "shard", "slot", "rank"))
 
 
 def mixed_pieces(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame]:
@@ -77,7 +122,7 @@ def mixed_pieces(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame]:
 
     ``documents`` has one row per row of ``docs``: row, doc_id, size, source_size, target
     and document, a hash of its columns. ``pieces`` has one row per stretch of a document
-    that a slot takes: row, shard, slot (within the source and shard), epoch, start (words
+    that a slot takes: row, shard, slot (within the shard), epoch, start (words
     of the document before it), words. Null and wordless texts have size 0 and no pieces;
     repeated rows count once each; an empty table gives empty results.
     """
@@ -86,13 +131,10 @@ def mixed_pieces(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame]:
                                document_hash(docs).alias("document")), "sizes").withColumn("key", key)
     by_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     targets = source_targets(by_source.select("source", "source_size"))
-    edges = Window.orderBy(F.asc_nulls_last("source"))
-    share = F.sum("target").over(edges) / F.greatest(F.sum("target").over(Window.partitionBy(F.lit(0))), F.lit(1e-9))
-    targets = targets.withColumn("high", F.when(F.lead(F.lit(1)).over(edges).isNull(), 1.0).otherwise(share))
-    targets = targets.withColumn("low", F.coalesce(F.lag("high").over(edges), F.lit(0.0)))
-    targets = staged(targets.withColumn("key", key).withColumn("blocks", F.ceil(F.col("source_size") / BLOCK_WORDS)), "targets")
-    total = targets.agg(F.sum("source_size"), F.sum("blocks")).first()
-    slots = round((total[0] or 0) / BLOCK_WORDS) or min(total[1] or 0, 1)
+    blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
+    need = F.when(F.col("source_size") > 0, F.round(F.col("target") * blocks / F.col("source_size"))).otherwise(0)
+    targets = staged(targets.withColumns({"key": key, "blocks": blocks, "need": need.cast("long")}), "targets")
+    slots = targets.agg(F.sum("need")).first()[0] or 0
     buckets = 1 + sized.count() // BUCKET_ROWS
 
     # Where each document starts in its source's stream: within its bucket, then the bucket.
@@ -112,16 +154,8 @@ def mixed_pieces(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     cut = cut.select("row", "key", "block", start.alias("start"),
                      (F.least((F.col("block") + 1) * BLOCK_WORDS - F.col("first"), F.col("size")) - start).alias("words"))
 
-    shards = -(-slots // SHARD_SLOTS)
-    drawn = targets.filter("blocks > 0").select("key", "blocks", "low", "high", F.explode(
-        F.sequence(F.lit(0), F.lit(max(shards, 1) - 1))).alias("shard"))
-    here = F.least(F.lit(SHARD_SLOTS), F.lit(slots) - F.col("shard") * SHARD_SLOTS)
-    drawn = drawn.withColumn("n", _below(F.col("high"), here, F.col("shard"), seed) - _below(F.col("low"), here, F.col("shard"), seed))
-    taken = F.sum("n").over(Window.partitionBy("key").orderBy("shard")) - F.col("n")
-    drawn = drawn.withColumn("taken", taken).filter("n > 0").repartition(1 + slots // TASK_SLOTS, "key", "shard").select(
-        "key", "blocks", "shard", "taken", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("slot"))
-    rank = F.col("taken") + F.col("slot")
-    drawn = drawn.withColumn("epoch", F.floor(rank / F.col("blocks"))).filter(F.col("epoch") < MAX_REPEATS).select(
+    rank = F.col("rank")
+    drawn = _slots(targets, slots, seed).withColumn("epoch", F.floor(rank / F.col("blocks"))).select(
         "key", "shard", "slot", "epoch",
         permuted(rank % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("key"), F.col("epoch")).alias("block"))
     # Spark takes the slots for as small as the draws they come from, and would broadcast them.
@@ -129,8 +163,8 @@ def mixed_pieces(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame]:
 
 
 def document_hash(docs: DataFrame) -> Column:
-    """One number per distinct content of the document columns present in ``docs``."""
-    return F.xxhash64(*[docs[c] for c in ("doc_id", "text", "source", "lang") if c in docs.columns])
+    """One number per distinct row of ``docs``. The hash passes over nulls, so their places are hashed too."""
+    return F.xxhash64(*[docs[c] for c in docs.columns], *[docs[c].isNull() for c in docs.columns])
 
 
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:

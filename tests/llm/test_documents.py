@@ -183,6 +183,22 @@ def test_mix_meets_targets(spark, docs, empty):
     assert mixing.mixed_documents(empty).count() == 0
 
 
+def test_small_sources_come_near_their_targets(spark):
+    sizes = {"a": 30_000, "b": 10, "c": 20, "d": 70, "e": 200, "f": 1}
+    rows = [(k, "w " * (n // 2), s, None, 0, 0) for k, (s, n) in enumerate(sizes.items())]
+    rows += [(10 + k, "w " * (n - n // 2), s, None, 0, 0) for k, (s, n) in enumerate(sizes.items())]
+    documents, pieces = mixing.mixed_pieces(spark.createDataFrame(rows, SCHEMA))
+    taken = documents.join(pieces, "row").groupBy("key").agg(F.sum("words").alias("taken"), F.first("target").alias("target")).collect()
+    assert {r.key[1:]: r.taken for r in taken if r.key != "=a"} == {s: 3 * n for s, n in sizes.items() if s != "a"}
+    assert all(abs(r.taken - r.target) <= mixing.BLOCK_WORDS for r in taken)
+    assert pieces.select("shard", "slot").distinct().count() == pieces.select("shard", "slot", "epoch").distinct().count()
+
+
+def test_rows_that_differ_in_any_column_keep_their_values(spark):
+    rows = spark.createDataFrame([(1, "same words here", "a", url) for url in ("x", "y")], "doc_id long, text string, source string, url string")
+    assert {r.url for r in mixing.mixed_documents(rows).collect()} == {"x", "y"}
+
+
 def test_target_above_three_times_the_size_is_shared_again(spark):
     sizes = spark.createDataFrame([("a", 1000), ("b", 10), ("c", 20), (None, 0)], "source string, source_size long")
     assert {r.source: r.target for r in mixing.source_targets(sizes).collect()} == {"a": 940.0, "b": 30.0, "c": 60.0, None: 0.0}

@@ -6,12 +6,18 @@ boilerplate has no fixed names, but it recurs: every element's subtree is hashed
 counts each hash per host over different articles, and subtrees that recur in enough of
 them are deleted from all pages of that host. Copies of one article share its headline and
 count once, and paragraphs of a marked article never count, so shared passages stay.
+
+Menus and adverts change their words from page to page, so subtrees also have a shape: the
+hash of their elements and classes without the text. Shapes count only where they can't be
+the story: outside a marked article, or for subtrees that are mostly links.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,41 +29,55 @@ from sellerlens.session import ship_package
 MIN_ARTICLES = 8
 
 _RAW = "script|style|noscript|template|textarea|svg|iframe|title"
+#: A tag that nothing closes takes the rest of the page, so every position is read once.
 _TAGS = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+|[^>]*)>|<[!?/][^>]*>", re.S | re.I)
+    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+|[^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
                     "time tt u var".split())
 _DROPPED = frozenset("head nav footer aside form button select dialog menu object audio video canvas".split())
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote table tbody thead tr td th figure figcaption ul ol li dl dt dd".split()) | _INLINE
+_BLOCK_PROSE = _PROSE - _INLINE
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _BOILERPLATE = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner sidebar side complementary nav navbar navigation "
     "menu breadcrumb breadcrumbs footer contentinfo masthead cookie cookies consent notice notices popup modal newsletter subscribe signup "
     "comment comments commentlist disqus reply replies share sharing social related recommended pagination pager search login".split())
+#: Parts of compound names ("comments-area", "site-footer") that mark boilerplate too.
+_PARTS = frozenset("comment comments footer cookie cookies".split())
 _CLOSES = {"li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr", "table"), "td": ("td th", "tr table"),
            "th": ("td th", "tr table"), "option": ("option", "select")}
 
 
+class _Element:
+    """An open element: ``first`` is the number of blocks before it."""
+
+    __slots__ = ("name", "dropped", "article", "parts", "shape", "first")
+
+    def __init__(self, name: str, dropped: bool, article: bool, shape: str, first: int):
+        self.name, self.dropped, self.article, self.first = name, dropped, article, first
+        self.parts, self.shape = [name], [shape]
+
+
 class Page:
-    """Text blocks of one page and the subtrees that hold them.
+    """Text blocks of one page and the subtrees that hold them, in time linear in the page.
 
-    ``blocks``: [text, dropped]. ``subtrees``: (hash, first block, end block), without those
-    that hold or belong to article prose.
+    ``blocks``: the texts. ``subtrees``: (hash, first block, end block) of contents and shapes,
+    without those that hold the article or belong to its prose. With ``by_name`` false, only
+    templates delete anything.
     """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, by_name: bool = True):
         import xxhash
 
         self._hash = xxhash.xxh64_intdigest
         self.blocks, self.subtrees, self.headline, self._title = [], [], "", ""
-        self._heading = None  # block of the headline
+        self._heading, self._marked = None, False  # block of the headline, and whether an article element holds it
         self._text, self._linked = [], 0
-        # [name, dropped by its name, in article, parts of the hash, first block]
-        self._open = [["", False, False, [], 0]]
-        self._named = []  # (first block, end block) of elements to drop unless they hold the article
-        at = 0
+        self._links, self._menus = [], []  # characters of links per block, ranges of bare links
+        self._open, self._where, self._prose = [_Element("", False, False, "", 0)], defaultdict(list), 0
+        self._named, self._shapes, at = [], [], 0
         for m in _TAGS.finditer(html):
             self._add(html[at:m.start()])
             at = m.end()
@@ -74,39 +94,48 @@ class Page:
         self._block()
         while len(self._open) > 1:
             self._pop()
-        for first, end in self._named:
-            if not self._holds_article(first, end):
-                for k in range(first, end):
-                    self.blocks[k][1] = True
-        self.subtrees = [x for x in self.subtrees if not all(b[1] for b in self.blocks[x[1]:x[2]])]
+        self._lengths = list(accumulate(map(len, self.blocks), initial=0))
+        self._links = list(accumulate(self._links, initial=0))
+        self._dropped = self._menus + [x for x in self._named if not self._holds_article(*x)] if by_name else []
+        self.subtrees = [x for x in self.subtrees if not self._holds_article(*x[1:])] + [x for x in self._shapes if self._beside_article(*x[1:])]
 
     def article(self) -> str:
         """What copies of one article share: its headline, else the title and the longest block."""
-        return self.headline or self._title + max((b[0] for b in self.blocks), key=len, default="")
+        return self.headline or self._title + max(self.blocks, key=len, default="")
+
+    def _share(self, sums: list[int], first: int, end: int) -> int:
+        return sums[end] - sums[first]
 
     def _holds_article(self, first: int, end: int) -> bool:
         """Whether the blocks are the headline with text below it, or without one most of the page."""
         if self._heading is not None:
             return first <= self._heading < end - 1
-        return 2 * sum(len(b[0]) for b in self.blocks[first:end]) > sum(len(b[0]) for b in self.blocks)
+        return 2 * self._share(self._lengths, first, end) > self._lengths[-1]
+
+    def _beside_article(self, first: int, end: int) -> bool:
+        """Whether the blocks, which lie in no article element, can't be the story whatever they say."""
+        length = self._share(self._lengths, first, end)
+        if self._holds_article(first, end) or self._heading is not None and first <= self._heading < end:
+            return False
+        return 2 * self._share(self._links, first, end) > length or self._marked and 2 * length <= self._lengths[-1]
 
     def _add(self, raw: str) -> None:
         if raw:
             text = unescape(raw)
             self._text.append(text)
-            if any(x[0] == "a" for x in self._open[-4:]):
+            if self._where["a"]:
                 self._linked += len(text.strip())
 
     def _block(self) -> None:
         text = " ".join("".join(self._text).split())
-        top = self._open[-1]
         if text:
-            # Bare links outside prose are a menu.
-            menu = 2 * self._linked > len(text) and not any(x[2] or x[0] in _PROSE - _INLINE for x in self._open)
-            self.blocks.append([text, menu])
-            top[3].append(text)
-            if not self.headline and any(x[0] == "h1" for x in self._open):
-                self.headline, self._heading = text, len(self.blocks) - 1
+            if 2 * self._linked > len(text) and not self._prose:  # bare links outside prose are a menu
+                self._menus.append((len(self.blocks), len(self.blocks) + 1))
+            self.blocks.append(text)
+            self._links.append(self._linked)
+            self._open[-1].parts.append(text)
+            if not self.headline and self._where["h1"]:
+                self.headline, self._heading, self._marked = text, len(self.blocks) - 1, self._open[-1].article
         self._text, self._linked = [], 0
 
     def _start(self, name: str, attributes: str) -> None:
@@ -119,49 +148,59 @@ class Page:
         if name not in _INLINE:
             self._block()
             self._close_implied(name)
-        top = self._open[-1]
-        article = top[2] or name in ("article", "main")
-        names = {w for m in _NAMES.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split()}
-        dropped = (name in _DROPPED or (name == "header" and not article)
-                   or (name not in ("html", "body", "main", "article") and not names.isdisjoint(_BOILERPLATE)))
-        self._open.append([name, dropped, article, [name], len(self.blocks)])
+        names = {w for m in _NAMES.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split()} if attributes else set()
+        parts = [re.split("[-_]+", w) for w in names]
+        remark = name == "article" and any(x[0] == "comment" for x in parts)
+        article = self._open[-1].article or (name in ("article", "main") and not remark)
+        dropped = (remark or name in _DROPPED or (name == "header" and not article) or (name not in ("html", "body", "main", "article") and (
+            not names.isdisjoint(_BOILERPLATE) or any(x[0] not in ("has", "no", "with") and not _PARTS.isdisjoint(x) for x in parts))))
+        self._where[name].append(len(self._open))
+        self._prose += article or name in _BLOCK_PROSE
+        shape = "" if article else " ".join([name, *sorted(re.sub("[0-9]+", "", w) for w in names)])
+        self._open.append(_Element(name, dropped, article, shape, len(self.blocks)))
+
+    def _innermost(self, names: str) -> int:
+        return max((self._where[n][-1] for n in names.split() if self._where[n]), default=0)
 
     def _close_implied(self, name: str) -> None:
         closed, within = _CLOSES.get(name, ("p", "body article section div td li blockquote"))
-        names = [x[0] for x in self._open]
-        for k in range(len(names) - 1, 0, -1):
-            if names[k] in within.split():
-                return
-            if names[k] in closed.split():
-                while len(self._open) > k:
-                    self._pop()
-                return
+        at = self._innermost(closed)
+        if at > self._innermost(within):
+            while len(self._open) > at:
+                self._pop()
 
     def _end(self, name: str) -> None:
         if name not in _INLINE:
             self._block()
-        if any(x[0] == name for x in self._open):
-            while self._open[-1][0] != name:
+        if self._where[name]:
+            at = self._where[name][-1]
+            while len(self._open) > at:
                 self._pop()
-            self._pop()
 
     def _pop(self) -> None:
-        name, dropped, article, parts, first = self._open.pop()
-        end = len(self.blocks)
-        digest = self._hash("\x00".join(parts))
-        self._open[-1][3].append(str(digest))
-        if dropped and end > first:
-            self._named.append((first, end))
-        if end > first and name not in ("html", "body", "main", "article") and not (article and name in _PROSE):
-            self.subtrees.append((digest - (digest >> 63 << 64), first, end))
+        x, end = self._open.pop(), len(self.blocks)
+        self._where[x.name].pop()
+        self._prose -= x.article or x.name in _BLOCK_PROSE
+        digest = self._hash("\x00".join(x.parts))
+        self._open[-1].parts.append(str(digest))
+        if x.dropped and end > x.first:
+            self._named.append((x.first, end))
+        listed = end > x.first and x.name not in ("html", "body", "main", "article")
+        if listed and not (x.article and x.name in _PROSE):
+            self.subtrees.append((digest - (digest >> 63 << 64), x.first, end))
+        if not x.article:
+            shape = self._hash("\x01".join(x.shape))
+            self._open[-1].shape.append(str(shape))
+            if listed:
+                self._shapes.append((shape - (shape >> 63 << 64), x.first, end))
 
     def text(self, template: set[int]) -> str:
         """The blocks that neither their element's name nor ``template`` drops."""
-        for digest, first, end in self.subtrees:
-            if digest in template:
-                for k in range(first, end):
-                    self.blocks[k][1] = True
-        return "\n".join(b[0] for b in self.blocks if not b[1])
+        steps = [0] * (len(self.blocks) + 1)
+        for first, end in self._dropped + [x[1:] for x in self.subtrees if x[0] in template]:
+            steps[first] += 1
+            steps[end] -= 1
+        return "\n".join(b for b, drops in zip(self.blocks, accumulate(steps)) if not drops)
 
 
 def url_host(url: Column) -> Column:
@@ -202,12 +241,14 @@ def template_subtrees(subtrees: DataFrame) -> DataFrame:
     return staged(seen.groupBy("host", "subtree").count().filter(F.col("count") >= MIN_ARTICLES).select("host", "subtree"), "templates")
 
 
-def main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
-    """``pages`` (url, html and any other columns) with a column ``text``.
+def main_text(pages: DataFrame, templates: DataFrame | None = None, by_name: bool = True) -> DataFrame:
+    """``pages`` (url, html and any other columns) with a column ``text``, which replaces one of
+    that name.
 
     Blocks are joined by a line feed, white space inside one is a single space. A null or
     empty page gives an empty text; pages without a host form a host of their own; repeated
-    rows stay. ``templates`` defaults to those of the same pages.
+    rows stay; an empty table gives an empty result. ``templates`` defaults to those of the same
+    pages. Without ``by_name`` only they decide what goes.
     """
     subtrees = page_subtrees(pages)
     templates = template_subtrees(subtrees) if templates is None else templates
@@ -215,7 +256,7 @@ def main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame
 
     @F.pandas_udf("string")
     def extract(html, template):
-        return html.combine(template, lambda h, t: Page(h or "").text(set() if t is None else set(t)))
+        return html.combine(template, lambda h, t: Page(h or "", by_name).text(set() if t is None else set(t)))
 
     ready = pages.withColumn("_page", _page_key()).join(repeated.withColumnRenamed("page", "_page"), "_page", "left")
     return ready.withColumn("text", extract(F.col("html").cast("string"), "_template")).drop("_page", "_template")

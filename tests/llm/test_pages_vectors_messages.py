@@ -1,5 +1,7 @@
 """Page, URL, vector and conversation operators on small rows made up for the tests."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -45,6 +47,32 @@ def test_story_beside_marked_teasers_and_linked_paragraphs_stay():
     assert page_text.Page(html).text(set()) == "Head\nStory\nA linked paragraph\nTeaser"
 
 
+@pytest.mark.parametrize("element", ["article class='comment'", "div class='comment-list'", "section id='comments-area'", "div class='site-footer'",
+                                     "div class='cookie-banner'"])
+def test_compound_names_beside_the_article_go(element):
+    html = f"<article><h1>Head</h1><p>Story</p></article><{element}><p>Other words</p></{element.split()[0]}>"
+    assert page_text.Page(html).text(set()) == "Head\nStory"
+
+
+def test_counts_alone_delete_menus_and_adverts_with_changing_words(spark):
+    rows = [(k, "http://a.example/", f"<nav><ul><li><a href='/{k}'>Topic {k}</a></li><li><a href='/'>More {k}</a></li></ul></nav><div class=offer>Buy {k}</div>"
+             f"<article><h1>Story {k}</h1><p>Own words {k}</p><p>Shared passage</p></article><div class=deep><a href='/'><b><i><u><s>Link {k}</s></u></i></b></a></div>")
+            for k in range(12)]
+    rows += [(100 + k, "http://plain.example/", f"<div class=top><a href='/'>Menu {k}</a></div><div class=s><h1>Story {k}</h1></div><div class=s><p>Part one {k}</p></div>"
+              f"<div class=s><p>Part two {k}</p></div>") for k in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in page_text.main_text(pages, by_name=False).collect()}
+    assert found == {k: f"Story {k}\nOwn words {k}\nShared passage" for k in range(12)} | {100 + k: f"Story {k}\nPart one {k}\nPart two {k}" for k in range(12)}
+    assert page_text.main_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>", "<div class=ad>x", "</", "<li><div>", "<script ", "<!-- ", "<p title='"])
+def test_long_broken_pages_take_linear_time(piece):
+    start = time.process_time()
+    page_text.Page(piece * (1_000_000 // len(piece))).text(set())
+    assert time.process_time() - start < 20
+
+
 def test_url_rules_and_patterns(spark):
     urls = {"HTTP://Www.A.NET/x?y": ("www.a.net", "/x", "net/", "block"), "http://example.net/en/a#b": ("example.net", "/en/a", "example.net/en/", "allow"),
             "http://sub.example.com/de/": ("sub.example.com", "/de/", "example.com/de/", "block"), "http://a.net": ("a.net", "", None, "allow"),

@@ -133,3 +133,37 @@ def test_conversations_without_quotations(spark):
     got = {(r.conv_id, r.turn): (r.text, r.answers, r.thread, r.depth) for r in found}
     assert len(found) == len(rows) and got[1, 2] == ("Thanks a lot for that!", 1, 0, 2) and got[1, 1] == (second, 0, 0, 1)
     assert got[1, 3][1:] == (0, 0, 1) and got[1, 4] == ("ok", None, 4, 0) and got[2, 0] == ("Other thread", None, 0, 0) and got[3, None][0] == ""
+
+
+def answers(spark, *texts):
+    rows = spark.createDataFrame([(1, k, "user", t) for k, t in enumerate(texts)], "conv_id long, turn int, role string, text string")
+    return {r.turn: (r.answers, r.text) for r in quotations.unquoted_conversations(rows).collect()}
+
+
+def test_short_wrapped_and_repeated_passages_find_their_source(spark):
+    long = "This question is long enough to be wrapped by a mail program on its way."
+    found = answers(spark, "Lunch?", "Something else", "> Lunch?\nYes", long, "No", f"On Monday, Ann wrote:\n\n> {long[:30]}\n> {long[30:]}\n\nI see", long,
+                    f"> {long}\nAgain", "> ok\nok", "She wrote:\nnothing")
+    assert {k: a for k, (a, _) in found.items()} == {0: None, 1: None, 2: 0, 3: None, 4: None, 5: 3, 6: None, 7: 6, 8: None, 9: None}
+    assert found[5][1] == "I see" and found[9][1] == "She wrote:\nnothing"
+
+
+def test_answers_match_a_search_through_all_earlier_messages(spark, monkeypatch):
+    monkeypatch.setattr(quotations, "STRETCH_TURNS", 7)
+    draw = np.random.default_rng(3)
+    said, texts, want = [], [], {}
+    phrases = ["yes", "no", "the first long enough phrase", "another phrase of many letters", "a third phrase to be repeated"]
+    for turn in range(60):
+        own = str(draw.choice(phrases))
+        quoted = str(draw.choice(phrases)) if draw.random() < 0.6 else None
+        want[turn] = max((k for k, t in enumerate(said) if t == quoted), default=None)
+        texts.append((f"> {quoted}\n" if quoted else "") + own)
+        said.append(own)
+    assert {k: a for k, (a, _) in answers(spark, *texts).items()} == want
+
+
+def test_one_long_message_and_an_empty_table(spark):
+    found = answers(spark, "word and word\n" * 50_000, "> word and word\n" * 50_000 + "fine")
+    assert found[1] == (0, "fine")
+    none = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
+    assert quotations.unquoted_conversations(none).count() == 0

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlens.operators import default_risk
+from sellerlens.operators import default_risk, drift
+from sellerlens.operators import risk_segments as segments
 from sellerlens.operators import scoring as S
 from sellerlens.plans.publish import materialize, new_output
 from sellerlens.sources.schemas import RULES
@@ -119,6 +120,17 @@ def default_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     return scored
 
 
+def application_drift_report(spark: SparkSession, data_dir: str, test_from: dt.date = default_risk.TEST_FROM) -> DataFrame:
+    """How far the score and every rule moved, month by month, from the applications the risk model learned from."""
+    return drift.application_drift(Tables(spark, data_dir).applications, test_from)
+
+
+def risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of decision rules that part issued loans into low and high delinquency."""
+    t = Tables(spark, data_dir)
+    return segments.risk_segments(staged(default_risk.labelled_applications(t.applications, t.loan_outcomes), "risk_rows"))  # read once per level
+
+
 def rule_screening_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All 170 rules screened for all, first-loan and repeat-loan applications.
 

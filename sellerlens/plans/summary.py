@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sellerlens.functions.columns import tax_rate
 from sellerlens.functions.rules import OZ_TAX_RATES, WB_TAX_RATES
-from sellerlens.operators import finance, ledger
+from sellerlens.operators import finance, ledger, suppliers
 from sellerlens.operators.ordering import numbered
 from sellerlens.periods import CURRENT, PAST, Period
 from sellerlens.plans.oz import OZ_REPORT_COLUMNS, oz_report_rows
@@ -212,3 +212,11 @@ def abc_classification_report(spark: SparkSession, data_dir: str, period: Period
     t = Tables(spark, data_dir)
     wb = staged(wb_report_rows(t, period), "wb_report")  # summed and costed
     return abc_rows(wb, oz_report_rows(t, period), t.wb_unit_costs, t.oz_unit_costs)
+
+
+def supplier_results_report(spark: SparkSession, data_dir: str, period: Period = CURRENT) -> DataFrame:
+    """What each supplier's goods earned on both channels: units, revenue and cost of goods."""
+    t = Tables(spark, data_dir)
+    return suppliers.supplier_results(
+        finance.finance_rollup(t.wb_finance, period), ledger.ledger_measures(t.oz_ledger, period, ledger.REVENUE_MEASURES),
+        suppliers.sku_suppliers(t.market_articles, t.supplier_products, t.counterparties), suppliers.unit_costs(t.wb_unit_costs, t.oz_unit_costs))

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from functools import lru_cache
 from html import unescape
 from itertools import accumulate
 
@@ -50,6 +51,18 @@ _CLOSES = {"li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"),
            "th": ("td th", "tr table"), "option": ("option", "select")}
 
 
+@lru_cache(maxsize=10_000)
+def _traits(name: str, names: str) -> tuple[bool, bool, str]:
+    """Whether an element of these classes, ids and roles is boilerplate, whether it marks the
+    article, and its part of a shape."""
+    words = set(names.split())
+    parts = [re.split("[-_]+", w) for w in words]
+    remark = name == "article" and any(x[0] == "comment" for x in parts)
+    named = not words.isdisjoint(_BOILERPLATE) or any(x[0] not in ("has", "no", "with") and not _PARTS.isdisjoint(x) for x in parts)
+    dropped = remark or name in _DROPPED or (named and name not in ("html", "body", "main", "article"))
+    return dropped, name in ("article", "main") and not remark, " ".join([name, *sorted(re.sub("[0-9]+", "", w) for w in words)])
+
+
 class _Element:
     """An open element: ``first`` is the number of blocks before it."""
 
@@ -148,15 +161,12 @@ class Page:
         if name not in _INLINE:
             self._block()
             self._close_implied(name)
-        names = {w for m in _NAMES.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split()} if attributes else set()
-        parts = [re.split("[-_]+", w) for w in names]
-        remark = name == "article" and any(x[0] == "comment" for x in parts)
-        article = self._open[-1].article or (name in ("article", "main") and not remark)
-        dropped = (remark or name in _DROPPED or (name == "header" and not article) or (name not in ("html", "body", "main", "article") and (
-            not names.isdisjoint(_BOILERPLATE) or any(x[0] not in ("has", "no", "with") and not _PARTS.isdisjoint(x) for x in parts))))
+        names = " ".join(m[1] or m[2] or m[3] or "" for m in _NAMES.finditer(attributes)) if attributes else ""
+        dropped, marks, shape = _traits(name, names.lower())
+        article = self._open[-1].article or marks
+        dropped = dropped or (name == "header" and not article)
         self._where[name].append(len(self._open))
         self._prose += article or name in _BLOCK_PROSE
-        shape = "" if article else " ".join([name, *sorted(re.sub("[0-9]+", "", w) for w in names)])
         self._open.append(_Element(name, dropped, article, shape, len(self.blocks)))
 
     def _innermost(self, names: str) -> int:
@@ -165,7 +175,7 @@ class Page:
     def _close_implied(self, name: str) -> None:
         closed, within = _CLOSES.get(name, ("p", "body article section div td li blockquote"))
         at = self._innermost(closed)
-        if at > self._innermost(within):
+        if at and at > self._innermost(within):
             while len(self._open) > at:
                 self._pop()
 

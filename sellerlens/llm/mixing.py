@@ -68,15 +68,9 @@ def permuted(x: Column, n: Column, *key: Column) -> Column:
 
 
 def _drawn(low: Column, high: Column, slots: Column, shard: Column, seed: int) -> Column:
-    """Of one uniform draw for each of a shard's ``slots``, how many lie below ``low`` (``before``)
-    and how many from there to ``high`` (``n``)."""
-    def count(done: Column, slot: Column) -> Column:
-        uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), shard, slot), 11) * F.lit(2.0 ** -53)
-        return F.struct((done["before"] + (uniform < low).cast("long")).alias("before"),
-                        (done["n"] + ((uniform >= low) & (uniform < high)).cast("long")).alias("n"))
-
-    none = F.struct(F.lit(0).cast("long").alias("before"), F.lit(0).cast("long").alias("n"))
-    return F.aggregate(F.sequence(F.lit(1).cast("long"), slots), none, count)
+    """Of one uniform draw for each of a shard's ``slots``, how many lie from ``low`` to ``high``."""
+    draws = F.transform(F.sequence(F.lit(1).cast("long"), slots), lambda slot: F.shiftrightunsigned(F.xxhash64(F.lit(seed), shard, slot), 11) * F.lit(2.0 ** -53))
+    return F.size(F.filter(draws, lambda uniform: (uniform >= low) & (uniform < high))).cast("long")
 
 
 def _slots(sources: DataFrame, total: int, seed: int) -> DataFrame:
@@ -92,8 +86,8 @@ def _slots(sources: DataFrame, total: int, seed: int) -> DataFrame:
     drawn = drawn.repartition(1 + total // TASK_SLOTS, "key", "range").select("key", "low", "high", "range", F.explode(
         F.sequence(first, F.least(first + RANGE_SHARDS, F.lit(max(shards, 1))) - 1)).alias("shard"))
     here = F.least(F.lit(SHARD_SLOTS), F.lit(total) - F.col("shard") * SHARD_SLOTS)
-    drawn = staged(drawn.select("key", "range", "shard", _drawn(F.col("low"), F.col("high"), here, F.col("shard"), seed).alias("d"))
-                   .select("key", "range", "shard", "d.*").filter("n > 0"), "draws")
+    # Written before it is filtered: Spark would draw once for the filter and again for the result.
+    drawn = staged(drawn.select("key", "range", "shard", _drawn(F.col("low"), F.col("high"), here, F.col("shard"), seed).alias("n")), "draws").filter("n > 0")
 
     sums = drawn.groupBy("key", "range").agg(F.sum("n").alias("slots"))
     heads = sums.select("key", "range", (F.sum("slots").over(Window.partitionBy("key").orderBy("range")) - F.col("slots")).alias("head"))
@@ -104,7 +98,8 @@ def _slots(sources: DataFrame, total: int, seed: int) -> DataFrame:
                             (F.sum(short).over(by_key) - short).alias("short_head")), "draw-totals")
 
     inside = F.sum("n").over(Window.partitionBy("key", "range").orderBy("shard")) - F.col("n")
-    dealt = drawn.withColumn("inside", inside).join(heads, ["key", "range"]).join(got, "key")
+    before = F.sum("n").over(Window.partitionBy("shard").orderBy("key")) - F.col("n")  # slots of other sources
+    dealt = drawn.withColumns({"inside": inside, "before": before}).join(heads, ["key", "range"]).join(got, "key")
     dealt = dealt.repartition(1 + total // TASK_SLOTS, "key", "shard").select(
         "key", "blocks", "shard", "before", "got", "over", "over_head", (F.col("head") + F.col("inside")).alias("taken"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("at"))

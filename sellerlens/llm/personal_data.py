@@ -15,6 +15,8 @@ All steps are DataFrame functions. Positions count code points; ends are exclusi
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +33,19 @@ PATTERNS = {
 KINDS = [*PATTERNS, "identifier"]
 #: A run of six or more such characters with a digit or an @ in it.
 IDENTIFIER = r"(?<![A-Za-z0-9@._%+-])(?=[A-Za-z._%+-]*+[0-9@])[A-Za-z0-9@._%+-]{6,}+"
-_BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-SPANS = "array<struct<start:int,stop:int,value:string,before:string,after:string>>"
+#: A run of digits that is at most 255; nothing follows the zeros of 0.
+_BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]?)?"
+SPANS = "array<struct<start:int,stop:int,value:string>>"
+TOKEN = "struct<start:int,stop:int,value:string,before:string,after:string>"
+TOKENS = f"array<{TOKEN}>"
 #: A context needs trust in so many different tokens, and this score, to mark tokens.
 MIN_SEEDS, MIN_SCORE = 5, 0.8
 #: Scores have settled when none moves further than this in a round.
-SETTLED, MAX_ROUNDS = 0.05, 20
+SETTLED = 0.05
+#: What holds the two words after a token, and, read backwards, those before it.
+_NEXT, _LAST = r"^[\s\"')>.,;:]*+\S*+\s*+\S*+", r"^[\s\"'(<]*+\S*+\s*+\S*+"
 #: The last two words before a token and the first two after it.
-_LEFT = r"(?:([^\s0-9]++)\s++)?([^\s0-9]++)[\s\"'(<]*+$"
+_LEFT = r"(?<![^\s0-9])(?:([^\s0-9]++)\s++)?([^\s0-9]++)[\s\"'(<]*+$"
 _RIGHT = r"^[\s\"')>.,;:]*+([^\s0-9]++)(?:\s++([^\s0-9]++))?"
 
 
@@ -56,18 +63,61 @@ def _tests(value: Column) -> dict[str, Column]:
             "phone": F.length(digits).between(10, 15), "identifier": F.lit(True)}
 
 
-def _spans(matches: Column, gaps: Column) -> Column:
-    """Positions of ``matches`` from the texts between them, with the ends of the texts around each."""
-    def step(done: Column, x: Column) -> Column:
-        start = done["at"] + F.length(x["gap"])
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often lambdas in ``use`` read it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(items: Column, begin: Column, results: str, step: Callable[[Column, Column], tuple[Column, Column]],
+             finish: Callable[[Column], Column] | None = None) -> Column:
+    """Go through the array ``items`` in order. ``step(state, item)`` gives the next state and an
+    array of type ``results`` to put out, ``finish(state)`` one more at the end.
+
+    Results gather in blocks of about the root of their number, because every addition to an
+    array copies it; one long array would take quadratic time.
+    """
+    def gathered(state: Column, out: Column) -> Column:
+        return F.struct(state.alias("state"), out.alias("out"))
+
+    def one(done: Column, item: Column) -> Column:
+        state, new = step(done["state"], item)
+        return gathered(state, F.concat(done["out"], new))
+
+    def over(items: Column) -> Column:
+        size = F.greatest(F.ceil(F.sqrt(F.size(items))).cast("int"), F.lit(1))
+
+        def block(done: Column, first: Column) -> Column:
+            return F.aggregate(F.slice(items, first, size), gathered(done["state"], F.array().cast(results)), one,
+                               lambda b: gathered(b["state"], F.concat(done["out"], F.array(b["out"]))))
+
+        def ended(done: Column) -> Column:
+            out = F.flatten(done["out"])
+            return F.concat(out, finish(done["state"])) if finish else out
+
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), size)
+        return F.aggregate(firsts, gathered(begin, F.array().cast(f"array<{results}>")), block, ended)
+
+    return _bound(items, over)
+
+
+def _spans(matches: Column, gaps: Column, words: bool) -> Column:
+    """Positions of ``matches`` from the texts between them, if wanted with the words around each."""
+    def step(at: Column, x: Column) -> tuple[Column, Column]:
+        start = at + F.length(x["gap"])
         stop = start + F.length(x["match"])
-        one = F.struct(start.alias("start"), stop.alias("stop"), x["match"].alias("value"),
-                       F.right(x["gap"], F.lit(80)).alias("before"), F.left(x["next"], F.lit(80)).alias("after"))
-        return F.struct(stop.alias("at"), F.concat(done["spans"], F.array(one)).alias("spans"))
+        around = [F.reverse(F.regexp_extract(F.reverse(x["gap"]), _LAST, 0)).alias("before"),
+                  F.regexp_extract(x["next"], _NEXT, 0).alias("after")] if words else []
+        return stop, F.array(F.struct(start.alias("start"), stop.alias("stop"), x["match"].alias("value"), *around))
+
+    def placed(gaps: Column) -> Column:
+        sides = [gaps, F.slice(gaps, 2, F.size(gaps))] if words else [gaps]
+        pairs = F.zip_with(matches, sides[0], lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
+        if words:
+            pairs = F.zip_with(pairs, sides[1], lambda p, n: F.struct(p["match"].alias("match"), p["gap"].alias("gap"), n.alias("next")))
+        pairs = F.slice(pairs, 1, F.size(gaps) - 1)  # there is one gap more than matches
+        return _running(pairs, F.lit(0), TOKENS if words else SPANS, step)
 
-    around = F.zip_with(F.slice(gaps, 1, F.size(matches)), F.slice(gaps, 2, F.size(matches)), lambda g, n: F.struct(g.alias("gap"), n.alias("next")))
-    pairs = F.zip_with(matches, around, lambda m, g: F.struct(m.alias("match"), g["gap"].alias("gap"), g["next"].alias("next")))
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")), step, lambda done: done["spans"])
+    return _bound(gaps, placed)
 
 
 def found_spans(docs: DataFrame) -> DataFrame:
@@ -79,8 +129,31 @@ def found_spans(docs: DataFrame) -> DataFrame:
     none = F.array().cast("array<string>")
     found = docs.withColumns({f"_{k}": F.when(might.get(k, F.lit(True)), F.regexp_extract_all(text, F.lit(p), F.lit(0))).otherwise(none)
                               for k, p in patterns.items()})
-    return found.withColumns({k: F.when(F.size(f"_{k}") > 0, F.filter(_spans(F.col(f"_{k}"), F.split(text, p, -1)), _valid(k)))
-                              .otherwise(F.array().cast(SPANS)) for k, p in patterns.items()}).drop(*[f"_{k}" for k in patterns])
+    return found.withColumns({k: F.when(F.size(f"_{k}") > 0, F.filter(_spans(F.col(f"_{k}"), F.split(text, p, -1), k == "identifier"), _valid(k)))
+                              .otherwise(F.array().cast(TOKENS if k == "identifier" else SPANS)) for k, p in patterns.items()}).drop(*[f"_{k}" for k in patterns])
+
+
+def _with_seeds(tokens: Column, base: Column) -> Column:
+    """``tokens`` in their order, each with whether a span of ``base`` overlaps it."""
+    tokens = F.transform(tokens, lambda t: F.struct(t["start"].alias("start"), t["stop"].alias("stop"), t.alias("token")))
+    base = F.transform(base, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), F.lit(None).cast(TOKEN).alias("token")))
+    none = F.array().cast(f"array<struct<token:{TOKEN},seed:boolean>>")
+
+    def state(until: Column, token: Column, seed: Column) -> Column:
+        return F.struct(until.alias("until"), token.alias("token"), seed.alias("seed"))
+
+    def put_out(s: Column) -> Column:
+        return F.when(s["token"].isNotNull(), F.array(F.struct(s["token"].alias("token"), s["seed"].alias("seed")))).otherwise(none)
+
+    def step(s: Column, x: Column) -> tuple[Column, Column]:
+        # A token waits until the next one starts, as spans that overlap it may start inside it.
+        inside = s["seed"] | F.coalesce(x["start"] < s["token"]["stop"], F.lit(False))
+        isnew = x["token"].isNotNull()
+        return (F.when(isnew, state(s["until"], x["token"], s["until"] > x["start"]))
+                .otherwise(state(F.greatest(s["until"], x["stop"]), s["token"], inside)), F.when(isnew, put_out(s)).otherwise(none))
+
+    begin = state(F.lit(0), F.lit(None).cast(TOKEN), F.lit(False))
+    return _running(F.array_sort(F.concat(tokens, base)), begin, f"array<struct<token:{TOKEN},seed:boolean>>", step, put_out)
 
 
 def contexts_of(token: Column) -> Column:
@@ -99,7 +172,8 @@ def learned_contexts(tokens: DataFrame) -> DataFrame:
     A context's score is the mean trust in its different tokens, with one untrusted token
     added, so that rare contexts score low. Trust is 1 for seeds and for tokens in a context
     that passes, else the mean score of the token's contexts on the other side; tokens
-    without such a score say nothing.
+    without such a score say nothing. More trust never lowers a score, so scores only rise
+    from round to round and must settle.
     """
     pairs = staged(tokens.groupBy("context", "value").agg(F.max("seed").alias("seed")), "contexts")
     common = pairs.groupBy("context").agg(F.count("*").alias("n"), F.count_if("seed").cast("double").alias("trusted")).filter(F.col("n") >= MIN_SEEDS)
@@ -107,7 +181,8 @@ def learned_contexts(tokens: DataFrame) -> DataFrame:
     pairs = staged(pairs.join(scores.select("context"), "context"), "contexts")
     passes = (F.col("trusted") >= MIN_SEEDS) & (F.col("score") >= MIN_SCORE)
     left = F.col("context").startswith("<")
-    for _ in range(MAX_ROUNDS):
+    settled = False
+    while not settled:
         scored = pairs.join(scores, "context")
         views = scored.groupBy("value").agg(F.avg(F.when(left, F.col("score"))).alias("by_left"), F.avg(F.when(~left, F.col("score"))).alias("by_right"),
                                             F.max(F.col("seed") | passes).alias("sure"))
@@ -117,8 +192,6 @@ def learned_contexts(tokens: DataFrame) -> DataFrame:
         scores = staged(judged.select("context", "trusted", (F.col("trusted") / (F.col("n") + 1)).alias("score"), "last"), "context-scores")
         settled = scores.filter(F.abs(F.col("score") - F.col("last")) > SETTLED).isEmpty()
         scores = scores.drop("last")
-        if settled:
-            break
     return scores.filter(passes).select("context")
 
 
@@ -133,9 +206,9 @@ def personal_data(docs: DataFrame) -> DataFrame:
     # Numbers are written with their rows: a later read may split the files in other ways.
     rows = staged(found_spans(docs).drop("text").withColumn("_row", F.monotonically_increasing_id()), "personal-data")
     base = F.concat(*[F.col(k) for k in PATTERNS])
-    tokens = rows.filter(F.size("identifier") > 0).select("_row", F.explode("identifier").alias("t"), base.alias("base"))
-    seed = F.exists("base", lambda s: (s["start"] < F.col("t.stop")) & (s["stop"] > F.col("t.start")))
-    tokens = staged(tokens.select("_row", "t", seed.alias("seed"), contexts_of(F.col("t")).alias("contexts")), "identifiers")
+    tokens = rows.filter(F.size("identifier") > 0).select("_row", F.explode(_with_seeds(F.col("identifier"), base)).alias("t"))
+    span = F.struct("t.token.start", "t.token.stop", "t.token.value")
+    tokens = staged(tokens.select("_row", span.alias("t"), "t.seed", contexts_of(F.col("t.token")).alias("contexts")), "identifiers")
     placed = tokens.withColumn("context", F.explode("contexts"))
     contexts = learned_contexts(placed.select("context", F.col("t.value").alias("value"), "seed"))
     added = placed.filter("NOT seed").join(contexts, "context").groupBy("_row").agg(F.collect_set("t").alias("added"))
@@ -157,6 +230,10 @@ def span_text(kinds: list[str]) -> Column:
     return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["stop"].cast("string"))), ",")
 
 
+#: Texts are cut in blocks of so many code points to mask them.
+BLOCK = 1024
+
+
 def masked(docs: DataFrame) -> DataFrame:
     """``docs`` with every found span of its text replaced by its kind in brackets; of spans
     that overlap, the first and longest names the mask. ``n_chars`` follows the text."""
@@ -164,14 +241,21 @@ def masked(docs: DataFrame) -> DataFrame:
     spans = _labelled(KINDS, lambda s, n: (s["start"], (-s["stop"]).alias("until")))
     spans = found.groupBy("_document").agg(F.first(F.array_sort(spans)).alias("_spans")).filter(F.size("_spans") > 0)
 
-    def step(done: Column, s: Column) -> Column:
-        start, stop = s["start"], -s["until"]
-        piece = F.concat(F.substring(F.col("text"), done["at"] + 1, start - done["at"]), F.lit("["), s["kind"], F.lit("]"))
-        return F.when(start < done["at"], F.struct(F.greatest(done["at"], stop).alias("at"), done["out"].alias("out"))).otherwise(
-            F.struct(stop.alias("at"), F.concat(done["out"], F.array(piece)).alias("out")))
+    def replaced(blocks: Column) -> Column:
+        def cut(start: Column, stop: Column) -> Column:
+            """Part of the text, from the blocks that hold it: counting from the text's start takes longer each time."""
+            first = F.floor(start / BLOCK).cast("int")
+            held = F.array_join(F.slice(blocks, first + 1, F.floor(stop / BLOCK).cast("int") - first + 1), "")
+            return F.substring(held, start - first * BLOCK + 1, stop - start)
+
+        def step(at: Column, s: Column) -> tuple[Column, Column]:
+            start, stop = s["start"], -s["until"]
+            piece = F.concat(cut(at, start), F.lit("["), s["kind"], F.lit("]"))
+            return F.greatest(at, stop), F.when(start < at, F.array().cast("array<string>")).otherwise(F.array(piece))
+
+        return F.array_join(_running(F.col("_spans"), F.lit(0), "array<string>", step, lambda at: F.array(cut(at, F.length("text")))), "")
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    text = F.aggregate("_spans", begin, step, lambda done: F.concat(F.array_join(done["out"], ""), F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
+    text = _bound(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)), replaced)
     out = docs.withColumn("_document", F.xxhash64(*docs.columns)).join(spans, "_document", "left")
     out = out.withColumn("text", F.when(F.col("_spans").isNotNull(), text).otherwise(F.col("text")))
     if "n_chars" in docs.columns:

@@ -210,7 +210,7 @@ def test_permutation_is_one_to_one(spark, n):
 
 
 #: Made-up personal data.
-TRICKY = ["a@b.c_d@e.f x@y@z.com", "1.2.3.4.5.6.7.8.9 1.2.3.4 300.1.1.1", "\U0001F600 é +1 (743) 555-3824 x 0000255.1.1.01",
+TRICKY = ["a@b.c_d@e.f x@y@z.com", "1.2.3.4.5.6.7.8.9 1.2.3.4 300.1.1.1 10.0.0.1 0.00.256.1 000.0.010.255", "\U0001F600 é +1 (743) 555-3824 x 0000255.1.1.01",
           "4111 1111 1111 1111 1 4111-1111-1111-1111", "a" * 9000, "1" * 9000, "1." * 5000, "a.b." * 2000 + "@x.com", None, "", "+1+49 1234567890"]
 
 
@@ -234,6 +234,35 @@ def test_fixed_kinds_match_plain_search(spark):
     assert [r.spans for r in found] == [plain_spans(r.text) for r in found] and len(found) == len(TRICKY)
 
 
+def plain_mask(text):
+    spans = sorted((int(a), -int(b), kind) for kind, a, b in (x.split(":") for x in plain_spans(text).split(",") if x))
+    out, at = [], 0
+    for start, until, kind in spans:
+        if start >= at:
+            out += [text[at:start], f"[{kind}]"]
+        at = max(at, -until)
+    return "".join(out) + text[at:]
+
+
+def test_masks_match_plain_replacement(spark):
+    # Made-up personal data: many finds in one text, at block borders and with overlaps.
+    many = " \U0001F600 ".join(f"mail u{k}@mail.org or +49 {k:09d} from 10.0.{k % 250}.1" for k in range(1500))
+    texts = [*TRICKY, many, "é" * 1023 + " a@b.org", "x" * 1024 + "@b.org" + " y" * 2000, "+4111 1111 1111 1111 1.2.3.4@x.org"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in personal_data.masked(rows).collect()}
+    assert [got[k] for k in range(len(texts))] == [t and plain_mask(t) for t in texts]
+
+
+def test_tokens_that_a_fixed_find_overlaps_are_seeds(spark):
+    spans = [(0, 3), (5, 12), (14, 20), (20, 26), (30, 40)]
+    base = [(33, 35), (2, 4), (12, 14), (19, 20), (36, 50)]
+    row = ([(a, b, "t", "", "") for a, b in spans], [(a, b, "s") for a, b in base])
+    for tokens, fixed, want in [(*row, [any(a < d and c < b for c, d in base) for a, b in spans]), ([], row[1], []), (row[0], [], [False] * 5)]:
+        df = spark.createDataFrame([(tokens, fixed)], f"tokens {personal_data.TOKENS}, base {personal_data.SPANS}")
+        got = df.select(personal_data._with_seeds(F.col("tokens"), F.col("base")).alias("x")).head().x
+        assert [x.seed for x in got] == want and [x.token.start for x in got] == [t[0] for t in tokens]
+
+
 def test_contexts_find_unseen_identifiers(spark, docs):
     rows = [(k, f"Some words. My account number is {f'u{k}@mail.org' if k % 5 else f'ZX{k * 7919:06d}'} thanks", None, None, 0, 0) for k in range(60)]
     rows += [(100 + k, f"Part catalogue item code AB{k:05d} is sold out", None, None, 0, 0) for k in range(60)]

@@ -36,18 +36,19 @@ def _derived_terms() -> dict[str, F.Column]:
 
 
 def finance_rollup(finance: DataFrame, period: Period) -> DataFrame:
-    """26 finance measures per (organisation label, sku) over lines dated in the period.
+    """26 finance measures per (organisation label, sku) over lines dated in the period."""
+    return rollup_lines(finance.filter(period.contains("date_sales")), "organization_id", "sku")
+
+
+def rollup_lines(lines: DataFrame, *keys: str) -> DataFrame:
+    """The 26 finance measures of ``lines`` per ``keys``.
 
     Row-level terms are NULL when an operand is NULL and ``sum`` skips them, so a
     measure with no complete line is NULL. Partial aggregation runs map-side; only one
     row per key and map task is shuffled.
     """
     terms = {m: F.col(m) for m in WB_FINANCE_MEASURES} | _derived_terms()
-    return (
-        finance.filter(period.contains("date_sales"))
-        .groupBy("organization_id", "sku")
-        .agg(*[F.sum(terms[m]).alias(m) for m in ROLLUP_MEASURES])
-    )
+    return lines.groupBy(*keys).agg(*[F.sum(terms[m]).alias(m) for m in ROLLUP_MEASURES])
 
 
 def taxes(rows: DataFrame, org: str, revenue: F.Column, rates=WB_TAX_RATES) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlens.operators import baselines, models, series as S, smoothing
+from sellerlens.operators import baselines, drivers, models, series as S, smoothing
 from sellerlens.sources.tables import Tables
 
 HOLDOUT = 48
@@ -26,6 +26,11 @@ def sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.sales_metrics(Tables(spark, data_dir).daily_sales)
 
 
+def demand_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How price and advertising move daily net units, per subcategory."""
+    return drivers.demand_drivers(Tables(spark, data_dir).daily_sales)
+
+
 def stock_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-product stock rolled forward by daily movements, floored at zero."""
     return S.stock_rollforward(Tables(spark, data_dir).daily_sales)

@@ -2,16 +2,16 @@
 
 A file stream of snapshot rows feeds ``foreachBatch``. Each micro-batch is reduced to
 per-minute partials (see ``operators.stock.snapshot_partials``), which join the stock
-history, a table in parts split by month. The months a batch touches are then rebuilt from
+history, a table in parts split by month. The days a batch touches are then rebuilt from
 the history and replace their partitions of the output table. Late rows for any day are
-accepted: they only cause that day's month to be rebuilt, and a later row can move the
-day's last collection run.
+accepted: they only cause that day to be rebuilt, and a later row can move the day's last
+collection run.
 
 ``merge_closed_months`` turns the partials of past months into one file set each, while the
 stream goes on or between its runs; late rows add new partials, which the next merge takes in.
 
 Exactly once: the stream's checkpoint replays an unfinished batch with the same id and the
-same files; a replay rewrites identical partials and rebuilds the same months. Nothing is
+same files; a replay rewrites identical partials and rebuilds the same days. Nothing is
 kept in executor memory between batches, so a lost executor only costs a task retry.
 """
 
@@ -29,7 +29,7 @@ OUTPUT_COLUMNS = ["day", "nm_id", "subject", "organization", "warehouse_name", "
                   "in_way_from_client", "in_way_to_client", "effective_stock"]
 OUTPUT_SCHEMA = (
     "day date, nm_id bigint, subject string, organization string, warehouse_name string, quantity bigint, "
-    "quantity_full bigint, in_way_from_client bigint, in_way_to_client bigint, effective_stock double, month date"
+    "quantity_full bigint, in_way_from_client bigint, in_way_to_client bigint, effective_stock double, emptied boolean"
 )
 PARTIALS_SCHEMA = (
     "nm_id bigint, minute timestamp_ntz, subject string, organization_id int, warehouse_name string, "
@@ -92,11 +92,12 @@ def process_batch(spark: SparkSession, paths: StockStreamPaths, batch: DataFrame
     months = history.keys_of(batch_id)
     if not months:
         return
-    daily = daily_from_history(history.read(months))
-    touched = spark.createDataFrame([(m,) for m in months], "month string").select(F.col("month").cast("date"))
-    # A row with only its month replaces a month that late rows left without stock.
-    daily = daily.select(*OUTPUT_COLUMNS, "month").unionByName(touched, allowMissingColumns=True)
-    _write_partitions(daily, paths.output, ["month"])
+    days = [r.day for r in history.read_batch(batch_id).select("day").distinct().collect()]  # at most the days of the calendar
+    daily = daily_from_history(history.read(months).filter(F.col("day").isin(days)))
+    # A row with only its day replaces a day that late rows left without stock.
+    touched = spark.createDataFrame([(d, True) for d in days], "day date, emptied boolean")
+    daily = daily.select(*OUTPUT_COLUMNS).unionByName(touched, allowMissingColumns=True)
+    _write_partitions(daily.hint("rebalance", F.col("day")), paths.output, ["day"])
 
 
 def start(spark: SparkSession, source: str, paths: StockStreamPaths, available_now: bool = True,
@@ -113,7 +114,7 @@ def start(spark: SparkSession, source: str, paths: StockStreamPaths, available_n
 
 def read_daily(spark: SparkSession, paths: StockStreamPaths) -> DataFrame:
     """The daily stock table the stream maintains, in its column order."""
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(paths.output).filter("day IS NOT NULL").select(*OUTPUT_COLUMNS)
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(paths.output).filter("emptied IS NULL").select(*OUTPUT_COLUMNS)
 
 
 def run_to_end(spark: SparkSession, source: str, paths: StockStreamPaths,

@@ -64,7 +64,7 @@ def _rows(spark, rows):
         *[F.col(f.name).cast(f.dataType) for f in SCHEMAS["wb_stock_snapshots"]])
 
 
-def test_a_late_row_can_empty_a_month(spark, scratch):
+def test_a_late_row_can_empty_a_day(spark, scratch):
     paths = ss.StockStreamPaths(os.path.join(scratch, "stream"))
     ss.process_batch(spark, paths, _rows(spark, [("2024-03-05T10:00:00", "A", 5)]), 0)
     assert ss.read_daily(spark, paths).count() == 1
@@ -72,6 +72,16 @@ def test_a_late_row_can_empty_a_month(spark, scratch):
     assert ss.read_daily(spark, paths).count() == 0
 
 
+def test_late_rows_leave_other_days_alone(spark, scratch):
+    paths = ss.StockStreamPaths(os.path.join(scratch, "stream"))
+    files = lambda day: set(os.listdir(os.path.join(paths.output, f"day={day}")))
+    ss.process_batch(spark, paths, _rows(spark, [("2024-03-05T10:00:00", "A", 5), ("2024-03-06T10:00:00", "A", 6)]), 0)
+    before = files("2024-03-05"), files("2024-03-06")
+    ss.process_batch(spark, paths, _rows(spark, [("2024-03-05T12:00:00", "A", 4)]), 1)
+    assert files("2024-03-05") != before[0] and files("2024-03-06") == before[1]
+    assert sorted((str(r.day), r.quantity) for r in ss.read_daily(spark, paths).collect()) == [("2024-03-05", 4), ("2024-03-06", 6)]
+
+
 def test_clock_changes_do_not_move_runs(spark):
     rows = _rows(spark, [("2024-03-31T02:59:00", "A", 7), ("2024-03-31T03:01:00", "A", 5)])
     spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")

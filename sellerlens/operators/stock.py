@@ -59,13 +59,12 @@ def snapshot_partials(snapshots: DataFrame, transit_weight: float = TRANSIT_WEIG
     eff = (F.col("quantity") + F.col("in_way_from_client") + F.lit(Decimal(str(transit_weight))) * F.col("in_way_to_client")).cast(EXACT)
     return (
         snapshots.select(
-            "nm_id", "subject", "organization_id", "warehouse_name", "created_at", *_QTY,
+            "nm_id", "subject", "organization_id", "warehouse_name", *_QTY,
             F.to_date("created_at").alias("day"), F.expr("created_at - make_dt_interval(0, 0, 0, extract(SECOND FROM created_at))").alias("minute"),
             eff.alias("eff"),
         )
         .groupBy(*PARTIAL_KEYS)
         .agg(
-            F.max("created_at").alias("latest_in_minute"),
             *[F.sum(c).alias(c) for c in _QTY],
             F.sum("eff").cast(EXACT).alias("effective_stock"),
         )
@@ -76,9 +75,8 @@ PARTIAL_KEYS = ["nm_id", "day", "minute", "subject", "organization_id", "warehou
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:
-    """Combine partials with equal keys (sums of sums, max of maxima)."""
+    """Combine partials with equal keys (sums of sums)."""
     return partials.groupBy(*PARTIAL_KEYS).agg(
-        F.max("latest_in_minute").alias("latest_in_minute"),
         *[F.sum(c).alias(c) for c in _QTY],
         F.sum("effective_stock").cast(EXACT).alias("effective_stock"),
     )
@@ -89,8 +87,8 @@ def daily_from_partials(partials: DataFrame, excluded_warehouse: str = EXCLUDED_
     last run, drop the excluded warehouse, label organisations and sum."""
     w = Window.partitionBy("nm_id", "day")
     kept = (
-        partials.withColumn("_latest", F.max("latest_in_minute").over(w))
-        .filter(_same_run(F.col("latest_in_minute"), F.col("_latest")))
+        partials.withColumn("_latest", F.max("minute").over(w))
+        .filter(_same_run(F.col("minute"), F.col("_latest")))
         .filter(~F.col("warehouse_name").eqNullSafe(F.lit(excluded_warehouse)))
     )
     return (

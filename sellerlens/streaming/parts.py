@@ -46,7 +46,7 @@ class PartTable:
         self.spark, self.root, self.schema, self.key = spark, root.rstrip("/"), schema, key
 
     def _write(self, rows: DataFrame, part: str) -> None:
-        rows.write.mode("overwrite").partitionBy(self.key).parquet(f"{self.root}/part={part}")
+        rows.write.mode("overwrite").option("compression", "zstd").partitionBy(self.key).parquet(f"{self.root}/part={part}")
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Write or replace the part of one batch."""
@@ -101,13 +101,16 @@ class PartTable:
         paths = [p for k in wanted for p in folders[k]]
         return self._load(paths) if paths else self.spark.createDataFrame([], self.schema)
 
-    def merge(self, keys: Iterable[str], combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> list[str]:
+    def merge(self, keys: Iterable[str], combine: Callable[[DataFrame], DataFrame] | None = None) -> list[str]:
         """Merge the folders of each of ``keys`` that has batches no merge holds yet; returns
-        those keys. ``combine`` may add up rows of equal identity."""
+        those keys. ``combine`` may add up rows of equal identity and leaves each key's rows
+        in few partitions; without it, rows are only brought together by key."""
         last, folders = max((batch for _, batch, *_ in self._folders()), default=0), self.folders()
         keys = [k for k in keys if any(not _PART.search(p)[2] for p in folders.get(k, []))]
         if keys:
             merges = [int(_PART.search(p)[2] or 0) for p in list_paths(self.spark, f"{self.root}/part=*")]
+            rows = self.read(keys)
             # Partitions near the advised size: large keys are split, small ones share a task.
-            self._write(combine(self.read(keys)).hint("rebalance", F.col(self.key)), f"{last}m{max(merges) + 1}")
+            rows = combine(rows) if combine else rows.hint("rebalance", F.col(self.key))
+            self._write(rows, f"{last}m{max(merges) + 1}")
         return keys

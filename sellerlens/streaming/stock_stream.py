@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sellerlens.operators import stock
 from sellerlens.sources.schemas import WB_STOCK_SNAPSHOTS
-from sellerlens.streaming.parts import PartTable, file_stream
+from sellerlens.streaming.parts import PartTable, file_stream, list_paths
 
 OUTPUT_COLUMNS = ["day", "nm_id", "subject", "organization", "warehouse_name", "quantity", "quantity_full",
                   "in_way_from_client", "in_way_to_client", "effective_stock"]
@@ -33,7 +33,7 @@ OUTPUT_SCHEMA = (
 )
 PARTIALS_SCHEMA = (
     "nm_id bigint, minute timestamp_ntz, subject string, organization_id int, warehouse_name string, "
-    "latest_in_minute timestamp_ntz, quantity bigint, quantity_full bigint, in_way_from_client bigint, "
+    "quantity bigint, quantity_full bigint, in_way_from_client bigint, "
     f"in_way_to_client bigint, effective_stock {stock.EXACT}, day date, month date"
 )
 
@@ -49,13 +49,26 @@ class StockStreamPaths:
 
 
 def _write_partitions(df: DataFrame, path: str, parts: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd").partitionBy(*parts).parquet(path))
 
 
 def _month(day: str = "day"):
     return F.trunc(F.col(day), "month")
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Rows in ranges of day and product: the one shuffle that runs, sums and files by day or
+    month need, since a product's day lies in one range and a day's ranges are neighbours."""
+    return rows.repartitionByRange("day", "nm_id")
+
+
+def _in_order(partials: DataFrame) -> DataFrame:
+    """Partials with their month, sorted so that neighbours share most values: files and later
+    shuffles of their rows compress better."""
+    return partials.withColumn("month", _month()).sortWithinPartitions(
+        "month", "day", "subject", "organization_id", "warehouse_name", "minute", "nm_id")
+
+
 def stock_history(spark: SparkSession, paths: StockStreamPaths) -> PartTable:
     """The per-minute partials of all snapshots that the stream has read."""
     return PartTable(spark, paths.history, PARTIALS_SCHEMA, "month")
@@ -63,7 +76,7 @@ def stock_history(spark: SparkSession, paths: StockStreamPaths) -> PartTable:
 
 def daily_from_history(partials: DataFrame) -> DataFrame:
     """Daily stock rows with their month, from whole months of the history."""
-    return stock.daily_from_partials(stock.merge_partials(partials)).withColumn("month", _month())
+    return stock.daily_from_partials(_by_day(partials)).withColumn("month", _month())
 
 
 def merge_closed_months(spark: SparkSession, paths: StockStreamPaths) -> list[str]:
@@ -71,7 +84,7 @@ def merge_closed_months(spark: SparkSession, paths: StockStreamPaths) -> list[st
     the months that had something to merge. Running it again changes nothing."""
     history = stock_history(spark, paths)
     closed = sorted(history.folders())[:-1]
-    return history.merge(closed, lambda rows: stock.merge_partials(rows).withColumn("month", _month()))
+    return history.merge(closed, lambda rows: _in_order(stock.merge_partials(_by_day(rows))))
 
 
 def history_months(spark: SparkSession, paths: StockStreamPaths) -> DataFrame:
@@ -85,19 +98,30 @@ def history_months(spark: SparkSession, paths: StockStreamPaths) -> DataFrame:
     return months.join(sums, "month", "left").fillna(0, ["daily_rows", *units])
 
 
+def _replace_days(spark: SparkSession, paths: StockStreamPaths, daily: DataFrame, days: list) -> None:
+    """Replace the output of ``days`` by the rows of ``daily``."""
+    files = f"{paths.output}/day={{{','.join(str(d) for d in days)}}}/*"
+    before = list_paths(spark, files)
+    _write_partitions(daily, paths.output, ["day"])
+    # Files still there belong to days that late rows left without stock: a row with only its day replaces them.
+    kept = {p.rsplit("/", 2)[1] for p in set(before).intersection(list_paths(spark, files))}
+    emptied = [(d, True) for d in days if f"day={d}" in kept]
+    if emptied:
+        rows = spark.createDataFrame(emptied, "day date, emptied boolean")
+        _write_partitions(rows.select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name not in rows.columns else f.name
+                                        for f in daily.schema]), paths.output, ["day"])
+
+
 def process_batch(spark: SparkSession, paths: StockStreamPaths, batch: DataFrame, batch_id: int) -> None:
     """Fold one micro-batch of snapshot rows into the history and the daily table."""
     history = stock_history(spark, paths)
-    history.write(stock.snapshot_partials(batch).withColumn("month", _month()), batch_id)
+    history.write(_in_order(stock.snapshot_partials(batch)), batch_id)
     months = history.keys_of(batch_id)
     if not months:
         return
     days = [r.day for r in history.read_batch(batch_id).select("day").distinct().collect()]  # at most the days of the calendar
     daily = daily_from_history(history.read(months).filter(F.col("day").isin(days)))
-    # A row with only its day replaces a day that late rows left without stock.
-    touched = spark.createDataFrame([(d, True) for d in days], "day date, emptied boolean")
-    daily = daily.select(*OUTPUT_COLUMNS).unionByName(touched, allowMissingColumns=True)
-    _write_partitions(daily.hint("rebalance", F.col("day")), paths.output, ["day"])
+    _replace_days(spark, paths, daily.select(*OUTPUT_COLUMNS, F.lit(None).cast("boolean").alias("emptied")), days)
 
 
 def start(spark: SparkSession, source: str, paths: StockStreamPaths, available_now: bool = True,

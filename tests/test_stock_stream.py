@@ -11,6 +11,7 @@ from sellerlens.operators import stock
 from sellerlens.sources.schemas import SCHEMAS
 from sellerlens.sources.tables import read_table
 from sellerlens.streaming import stock_stream as ss
+from sellerlens.streaming.parts import PartTable
 from tests.conftest import data_dir
 
 
@@ -90,3 +91,17 @@ def test_clock_changes_do_not_move_runs(spark):
         assert [r.quantity for r in stock.wb_stock_daily(rows).collect()] == [5]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_history_is_shuffled_once_for_daily_rows_and_for_merging(spark, scratch, monkeypatch):
+    paths = ss.StockStreamPaths(os.path.join(scratch, "stream"))
+    for n, day in enumerate(["2024-03-05", "2024-03-05", "2024-04-05"]):
+        ss.process_batch(spark, paths, _rows(spark, [(f"{day}T10:00:00", "A", 5 + n)]), n)
+    history = ss.stock_history(spark, paths)
+    shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+    assert shuffles(ss.daily_from_history(history.read())) == 1
+    plans, write = [], PartTable._write
+    monkeypatch.setattr(PartTable, "_write", lambda self, rows, part: (plans.append(shuffles(rows)), write(self, rows, part)))
+    assert ss.merge_closed_months(spark, paths) == ["2024-03-01"] and plans == [1]
+    assert [(str(r.month), r.closed, r.daily_rows, r.quantity) for r in ss.history_months(spark, paths).orderBy("month").collect()] == [
+        ("2024-03-01", True, 1, 11), ("2024-04-01", False, 1, 7)]

@@ -56,6 +56,13 @@ def test_pieces_give_the_ids_of_whole_texts():
     assert [f for f, t in zip(found, texts) if f != ids_of(t, 0)[:-1].tobytes()] == []
 
 
+def test_any_white_space_between_words_keeps_the_ids_of_the_whole_text():
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()] + ["\0"]
+    texts = [f"one{a}{b}two three\nfour{a}" for a in spaces for b in ["", " ", "\n", a]]
+    found = tokens.encode_texts(texts, default_tokenizer())
+    assert [t for f, t in zip(found, texts) if f != ids_of(t, 0)[:-1].tobytes()] == []
+
+
 def test_token_files_round_trip(spark, docs, empty):
     path = new_folder(spark, "files")
     token_files.write_token_files(docs, path, default_tokenizer())

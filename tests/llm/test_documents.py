@@ -63,6 +63,22 @@ def test_any_white_space_between_words_keeps_the_ids_of_the_whole_text():
     assert [t for f, t in zip(found, texts) if f != ids_of(t, 0)[:-1].tobytes()] == []
 
 
+def test_marks_and_digits_after_a_word_keep_the_ids_of_the_whole_text():
+    draw = np.random.default_rng(3)
+    parts = [*"aZ\xe9\xd7\xf7\xaa\xb5\u02c1\u02c2\u0301\u03a9\u0434\u0482\u4e2d\U0001F600_-.,!@[`{~/:0\xb2\x7f\x1f", "'s", "'", "the", "ll", " the", " a", " \xdf"]
+    texts = [" " + "".join(draw.choice(parts, draw.integers(1, 9))) for _ in range(5000)]
+    found = tokens.encode_texts(texts, default_tokenizer())
+    assert [t for f, t in zip(found, texts) if f != ids_of(t, 0)[:-1].tobytes()] == []
+
+
+def test_a_word_is_tokenized_once_whatever_marks_follow_it(monkeypatch):
+    asked, encode = [], tokens._encode_words
+    monkeypatch.setattr(tokens, "_encode_words", lambda words, *more: asked.extend(words) or encode(words, *more))
+    for text in ["see riverbankish, riverbankish.", "see riverbankish! riverbankish riverbankish-like"]:
+        assert tokens.encode_texts([text], default_tokenizer()) == [ids_of(text, 0)[:-1].tobytes()]
+    assert asked.count(" riverbankish") == 1 and not any("," in w or "." in w for w in asked)
+
+
 def test_token_files_round_trip(spark, docs, empty):
     path = new_folder(spark, "files")
     token_files.write_token_files(docs, path, default_tokenizer())
